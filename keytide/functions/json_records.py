@@ -50,7 +50,7 @@ EPOCH_MILLIS = Kind(
 )
 
 # Java before 19 prints surplus digits for some doubles in exponent form (2e23 comes out as
-# 1.9999999999999998E23), so those take the fewest of 15, 16 or 17 digits that read back exactly.
+# 1.9999999999999998E23), so those go to the shortest-digits printer of Spark's JSON library.
 NUMBER = Kind(
     pattern=r"(-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?)",
     from_match="double({0})",
@@ -58,13 +58,10 @@ NUMBER = Kind(
         CASE WHEN schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
               AND abs(try_cast({0} AS double)) < double('Infinity')
              THEN try_cast({0} AS double) END""",
-    to_text=r"""
-        CASE WHEN NOT contains(string({0}), 'E') THEN string({0})
-             ELSE regexp_replace(
-                 CASE WHEN double(format_string('%.14e', {0})) = {0} THEN format_string('%.14e', {0})
-                      WHEN double(format_string('%.15e', {0})) = {0} THEN format_string('%.15e', {0})
-                      ELSE format_string('%.16e', {0}) END,
-                 r'(\.\d+?)0*e\+?(-?)0*(\d+)', '$1E$2$3') END""",
+    to_text="""
+        if(contains(string({0}), 'E'),
+           java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {0}, true),
+           string({0}))""",
 )
 
 
@@ -110,26 +107,29 @@ def print_object(column: str, members: Sequence[Member]) -> Column:
 
 
 def _parse_any_spelling(text: str, members: Sequence[Member]) -> str:
-    """Parse ``[<text>,{"seal":<hash of text>}]``.
+    """Parse ``{"sealed":[<text>,{"seal":<hash of text>}]}``.
 
-    The seal comes out as the second of two elements only if the text is exactly one JSON value.
-    Members are read as variants, which keep their JSON type. ``transform`` over a one-element
-    array names the parsed document, so that it is parsed once however often it is inspected.
+    The seal comes out as the second of two elements only if the text is exactly one JSON value, and
+    ``damage`` shows errors that the parser stepped over. Members are read as variants, which keep
+    their JSON type. ``transform`` over a one-element array names the parsed document, so that it is
+    parsed once however often it is inspected.
     """
     fields = ", ".join(f"`{member.name}`: variant" for member in members)
     document = f"""
-        from_json(concat('[', {text}, ',{{"seal":', string(xxhash64({text})), '}}]'),
-                  'array<struct<{fields}, seal: variant>>',
-                  map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    found = [f"get(parsed, 0).`{member.name}`" for member in members]
+        from_json(concat('{{"sealed":[', {text}, ',{{"seal":', string(xxhash64({text})), '}}]}}'),
+                  'sealed array<struct<{fields}, seal: variant>>, damage string',
+                  map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'damage'))"""
+    is_object = f"""
+        parsed.damage IS NULL AND size(parsed.sealed) = 2 AND get(parsed.sealed, 0) IS NOT NULL
+        AND try_cast(get(parsed.sealed, 1).seal AS bigint) = xxhash64({text})"""
+    found = [f"get(parsed.sealed, 0).`{member.name}`" for member in members]
     values = [member.kind.from_variant.format(raw) for member, raw in zip(members, found)]
     missing = " OR ".join(f"{raw} IS NULL OR is_variant_null({raw})" for raw in found)
     mistyped = " OR ".join(f"({value}) IS NULL" for value in values)
     return f"""
         transform(array({document}), parsed ->
-            CASE WHEN (size(parsed) = 2 AND get(parsed, 0) IS NOT NULL
-                       AND try_cast(get(parsed, 1).seal AS bigint) = xxhash64({text})) IS NOT TRUE
-                      THEN {_refused("not_object")}
+            CASE WHEN ({is_object}) IS NOT TRUE THEN {_refused("not_object")}
                  WHEN {missing} THEN {_refused("missing_member")}
                  WHEN {mistyped} THEN {_refused("wrong_type")}
                  ELSE {_accepted(members, values)} END)[0]"""

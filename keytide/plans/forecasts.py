@@ -59,21 +59,20 @@ def demand_forecast(
 ) -> DataFrame:
     """Each product's forecast demand in the week from ``cutoff``, beside the actual demand.
 
-    Demand is the sum of positive order quantities. The model is a linear blend fitted towards least
-    absolute error, by weighting a second least-squares fit with the first one's residuals. Without
-    any history to learn from, the forecast is last week's demand.
+    Demand is the sum of positive order quantities. The forecast is the product's median week plus a
+    learned linear correction, fitted towards least absolute error by weighting a second
+    least-squares fit with the first one's residuals. Without history there is no correction.
     """
     examples = Scratch(spark).keep(_demand_examples(Logs(spark, data_dir).clean(ORDER), cutoff))
     training = _with_feature_vector(examples.where("week < 0 AND mean > 0"), _DEMAND_FEATURES)
-    forecast = F.col("last_week")
-    if not training.where("actual > 0").isEmpty():
-        regression = LinearRegression(
-            labelCol="actual", weightCol="weight", fitIntercept=False, solver="normal"
-        )
+    forecast = F.col("median")
+    if not training.isEmpty():
+        labelled = training.withColumn("label", F.expr("actual - median"))
+        regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
         expected_error = F.col("mean")
         for _ in range(2):
-            weighted = training.withColumn("weight", 1 / F.greatest(expected_error, F.lit(1.0)))
-            forecast = _linear_score(regression.fit(weighted), _DEMAND_FEATURES)
+            weighted = labelled.withColumn("weight", 1 / F.greatest(expected_error, F.lit(1.0)))
+            forecast = F.col("median") + _linear_score(regression.fit(weighted), _DEMAND_FEATURES)
             expected_error = F.abs(F.col("actual") - forecast)
     return examples.where("week = 0").select(
         *KEY, "last_week", "actual", F.greatest(forecast, F.lit(0.0)).alias("forecast")

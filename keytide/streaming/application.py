@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from keytide.errors import InvalidRecordError
 from keytide.scratch import cached, new_folder, shared_folder
 from keytide.sources.stored_table import BatchId
 
@@ -59,14 +61,22 @@ class Application:
         is named after the id, by which another thread can find it in ``spark.streams`` and stop it.
         """
         spark = stream.sparkSession
+        refusals: list[InvalidRecordError] = []
+        idle = True
 
         def process(batch: DataFrame, number: int) -> None:
+            nonlocal idle
+            idle = False
             with cached(batch):
                 # Stateful operators commit as their output is read, so read all of it exactly
                 # once, even if the sinks have this batch already.
                 if mode == "update":
                     batch.count()
-                handle(batch, BatchId(self.id, number))
+                try:
+                    handle(batch, BatchId(self.id, number))
+                except InvalidRecordError as refusal:
+                    refusals.append(refusal)
+                    raise
 
         writer = stream.writeStream.queryName(self.id).outputMode(mode).foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.home(spark)}/query")
@@ -76,8 +86,15 @@ class Application:
             query = writer.start()
         try:
             query.awaitTermination()
+        except StreamingQueryException as failure:
+            if refusals:
+                raise refusals[0] from failure
+            raise
         finally:
             query.stop()
+        if idle:
+            # An application that has had no input yet leaves empty outputs, not missing ones.
+            process(spark.createDataFrame([], stream.schema), -1)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """What the jobs in ``changelogs`` append, stated in DuckDB SQL."""
 
+from keytide.plans.availability_sql import CUMULATIVE_CHANGELOG
 from keytide.plans.folds_sql import ALLOCATION_STEPS
 from keytide.plans.joins_sql import OUTER_UPDATES
 from keytide.plans.rules_sql import cumulative_steps
@@ -7,6 +8,8 @@ from keytide.sources.logs_sql import LOGS
 
 JOIN_UPDATES = OUTER_UPDATES
 
+CUMULATIVE_UPDATES = CUMULATIVE_CHANGELOG
+
 SHORTAGE_ALERTS = f"""
 WITH {LOGS}
 SELECT side, seq, product_key, arrived_at, if(quantity < 0, 'short', 'recovered') AS alert, quantity

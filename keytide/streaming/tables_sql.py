@@ -15,6 +15,11 @@ SELECT depot_id, product_key, product, quantity
 FROM {last_value_steps("changes", "depot_id, product_key")}
 WHERE is_final AND product IS NOT NULL"""
 
+AVAILABILITY_WITH_POSITIONS = f"""
+WITH {LOGS}
+SELECT product_key, product, stock_seq, order_seq, quantity
+FROM {last_value_steps("changes")} WHERE is_final AND product IS NOT NULL"""
+
 AVAILABILITY_FROM_SAVED_TABLES = f"""
 WITH {LOGS},
 newest AS (
