@@ -22,25 +22,27 @@ class Kind(NamedTuple):
     """How one type of member is read and written, as SQL templates over ``{0}``."""
 
     pattern: str
-    """Regular expression for the usual spelling, with one group. Every match is a valid value."""
-    from_match: str
-    """The value, from the text of that group."""
+    """Regular expression for the usual spelling. Every match is a valid value."""
+    from_usual: str
+    """The value, from the rest of a record that continues with such a match."""
     from_variant: str
     """The value, from any JSON value; null if it has another type or is out of range."""
     to_text: str
     """The JSON text of a value."""
 
 
+_LEADING_NUMBER = "substring_index(substring_index({0}, ',', 1), '}}', 1)"
+
 TEXT = Kind(
-    pattern=r'"([^"\\\x00-\x1f]*+)"',
-    from_match="{0}",
+    pattern=r'"[^"\\\x00-\x1f]*+"',
+    from_usual="""substring_index(substr({0}, 2), '"', 1)""",
     from_variant="CASE WHEN schema_of_variant({0}) = 'STRING' THEN string({0}) END",
     to_text="btrim(to_json(array({0})), '[]')",
 )
 
 EPOCH_MILLIS = Kind(
-    pattern=r"(0|[1-9]\d{0,13})",
-    from_match="timestamp_millis(bigint({0}))",
+    pattern=r"(?:0|[1-9]\d{0,13})",
+    from_usual=f"timestamp_millis(bigint({_LEADING_NUMBER}))",
     from_variant=f"""
         CASE WHEN schema_of_variant({{0}}) = 'BIGINT'
               AND try_cast({{0}} AS bigint) >= {FIRST_MILLISECOND}
@@ -52,8 +54,8 @@ EPOCH_MILLIS = Kind(
 # Java before 19 prints surplus digits for some doubles in exponent form (2e23 comes out as
 # 1.9999999999999998E23), so those go to the shortest-digits printer of Spark's JSON library.
 NUMBER = Kind(
-    pattern=r"(-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?)",
-    from_match="double({0})",
+    pattern=r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?",
+    from_usual=f"double({_LEADING_NUMBER})",
     from_variant="""
         CASE WHEN schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'
               AND abs(try_cast({0} AS double)) < double('Infinity')
@@ -77,24 +79,25 @@ def parse_object(column: str, members: Sequence[Member]) -> Column:
     """Parse a binary column into ``struct<fault, value>``; null bytes give null.
 
     ``fault`` is null for a good record. Otherwise it is the first that applies of ``empty``,
-    ``not_object``, ``missing_member`` and ``wrong_type``, and ``value`` is not to be used.
+    ``not_object``, ``missing_member`` and ``wrong_type``, and ``value`` is null.
 
     Producers nearly always write the members in order and without spaces. One regular expression
     recognises that spelling at a fraction of a JSON parser's cost; all else goes to the parser.
     """
     text = f"string({column})"
     usual = ",".join(f'"{member.name}":{member.kind.pattern}' for member in members)
-    pattern = rf"r'\A\{{{usual}\}}\z'"
-    matched = [
-        member.kind.from_match.format(f"regexp_extract({text}, {pattern}, {group})")
-        for group, member in enumerate(members, start=1)
+    usual_values = [
+        member.kind.from_usual.format(f"""substring_index({text}, '"{member.name}":', -1)""")
+        for member in members
     ]
-    return F.expr(f"""
+    # Going through a one-element array parses the document once, however often it is inspected.
+    return F.expr(rf"""
         CASE WHEN {column} IS NULL THEN NULL
              WHEN length({column}) = 0 THEN {_refused("empty")}
              WHEN NOT is_valid_utf8({text}) THEN {_refused("not_object")}
-             WHEN {text} RLIKE {pattern} THEN {_accepted(members, matched)}
-             ELSE {_parse_any_spelling(text, members)} END""")
+             WHEN {text} RLIKE r'\A\{{{usual}\}}\z' THEN {_accepted(members, usual_values)}
+             ELSE transform(array({_sealed_document(text, members)}),
+                            document -> {_judge_document("document", text, members)})[0] END""")
 
 
 def print_object(column: str, members: Sequence[Member]) -> Column:
@@ -106,33 +109,35 @@ def print_object(column: str, members: Sequence[Member]) -> Column:
     return F.expr(f"CASE WHEN {column} IS NOT NULL THEN concat('{{', {pairs}, '}}') END")
 
 
-def _parse_any_spelling(text: str, members: Sequence[Member]) -> str:
+def _sealed_document(text: str, members: Sequence[Member]) -> str:
     """Parse ``{"sealed":[<text>,{"seal":<hash of text>}]}``.
 
     The seal comes out as the second of two elements only if the text is exactly one JSON value, and
     ``damage`` shows errors that the parser stepped over. Members are read as variants, which keep
-    their JSON type. ``transform`` over a one-element array names the parsed document, so that it is
-    parsed once however often it is inspected.
+    their JSON type.
     """
     fields = ", ".join(f"`{member.name}`: variant" for member in members)
-    document = f"""
+    return f"""
         from_json(concat('{{"sealed":[', {text}, ',{{"seal":', string(xxhash64({text})), '}}]}}'),
                   'sealed array<struct<{fields}, seal: variant>>, damage string',
                   map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'damage'))"""
+
+
+def _judge_document(document: str, text: str, members: Sequence[Member]) -> str:
+    record, seal = (f"get({document}.sealed, {place})" for place in (0, 1))
     is_object = f"""
-        parsed.damage IS NULL AND size(parsed.sealed) = 2 AND get(parsed.sealed, 0) IS NOT NULL
-        AND try_cast(get(parsed.sealed, 1).seal AS bigint) = xxhash64({text})"""
-    found = [f"get(parsed.sealed, 0).`{member.name}`" for member in members]
+        {document}.damage IS NULL AND size({document}.sealed) = 2 AND {record} IS NOT NULL
+        AND try_cast({seal}.seal AS bigint) = xxhash64({text})"""
+    found = [f"{record}.`{member.name}`" for member in members]
     values = [member.kind.from_variant.format(raw) for member, raw in zip(members, found)]
     missing = " OR ".join(f"{raw} IS NULL OR is_variant_null({raw})" for raw in found)
     mistyped = " OR ".join(f"({value}) IS NULL" for value in values)
     return f"""
-        transform(array({document}), parsed ->
-            CASE WHEN ({is_object}) IS NOT TRUE THEN {_refused("not_object")}
-                 WHEN {missing} THEN {_refused("missing_member")}
-                 WHEN {mistyped} THEN {_refused("wrong_type")}
-                 ELSE {_accepted(members, values)} END)[0]"""
+        CASE WHEN ({is_object}) IS NOT TRUE THEN {_refused("not_object")}
+             WHEN {missing} THEN {_refused("missing_member")}
+             WHEN {mistyped} THEN {_refused("wrong_type")}
+             ELSE {_accepted(members, values)} END"""
 
 
 def _refused(fault: str) -> str:

@@ -26,14 +26,18 @@ class Aggregate(NamedTuple):
 Aggregates = Mapping[str, Aggregate]
 
 
-def latest(value: Column | str, by: Sequence[str], where: Column | None = None) -> Aggregate:
+def latest(
+    value: Column | str, by: Sequence[str], where: Column | None = None, *, sortable: bool = True
+) -> Aggregate:
     """``struct<rank, value>`` of the record that ranks highest on the ``by`` columns.
 
     A null ``value`` can win, so a tombstone hides older values instead of being skipped. Records
-    that fail ``where`` do not take part.
+    that fail ``where`` do not take part. Values that Spark cannot compare, such as maps, need
+    ``sortable=False``, which keeps and shuffles a second copy of the rank.
     """
     entry = F.struct(F.struct(*by).alias("rank"), _column(value).alias("value"))
-    return Aggregate(entry if where is None else F.when(where, entry), _highest_ranked)
+    term = entry if where is None else F.when(where, entry)
+    return Aggregate(term, F.max if sortable else _highest_ranked)
 
 
 def total(value: Column | str) -> Aggregate:

@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from keytide.operators.stretches import STRETCH, find_stretches
-from keytide.scratch import checkpointed
+from keytide.scratch import cached, checkpointed
 
 STATE = "state"
 
@@ -69,9 +70,10 @@ def fold_changelog(
     groups = list(keys)
     if stretches:
         groups.append(STRETCH)
-        rows = rows.withColumn(STRETCH, stretches.number)
+        rows = stretches.label(rows)
         needed = dict.fromkeys([*groups, *order, value, STATE])
-        starts = _settle(rows.where(stretches.is_hot).select(*needed), keys, order, value, fold)
+        with cached(rows.where(stretches.is_hot).select(*needed)) as hot:
+            starts = _settle(hot, keys, order, value, fold)
         rows = rows.unionByName(starts, allowMissingColumns=True)
     folded = _fold_groups(rows, groups, order, value, fold)
     return folded.where(F.isnotnull(order[0])).select(*records.columns, STATE)
@@ -94,11 +96,12 @@ def _fold_groups(
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = start
         for batch in batches:
-            given = iter(batch[STATE].filter(batch["_seeds"]).to_pylist())
-            flags = [batch[mark].to_numpy(zero_copy_only=False) for mark in ("_opens", "_seeds")]
+            is_seed = batch["_seeds"]
+            given = iter(_python_values(batch[STATE].filter(is_seed)))
+            values = iter(_python_values(batch[value].filter(pc.invert(is_seed))))
             states = []
-            for opens, seeds, item in zip(*flags, batch[value].to_pylist()):
-                state = next(given) if seeds else step(start if opens else state, item)
+            for opens, seeds in zip(_python_values(batch["_opens"]), _python_values(is_seed)):
+                state = next(given) if seeds else step(start if opens else state, next(values))
                 states.append(state)
             place = batch.schema.get_field_index(STATE)
             yield batch.set_column(place, STATE, pa.array(states, batch[STATE].type))
@@ -106,6 +109,16 @@ def _fold_groups(
     return marked.mapInArrow(walk, marked.schema)
 
 
+def _python_values(array: pa.Array) -> list:
+    """``array.to_pylist()``, by way of NumPy where that is lossless; it is several times faster."""
+    if array.null_count == 0 and pa.types.is_struct(array.type):
+        names = [field.name for field in array.type]
+        return [dict(zip(names, row)) for row in zip(*map(_python_values, array.flatten()))]
+    if array.null_count == 0 and array.type in (pa.bool_(), pa.int64(), pa.float64(), pa.string()):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    return array.to_pylist()
+
+
 def _settle(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: Fold
 ) -> DataFrame:

@@ -23,7 +23,7 @@ def lookup_join(
     stretches = find_stretches(records, keys, spread_by)
     if not stretches:
         return records.join(table, list(keys), "left")
-    spread = records.withColumn(STRETCH, stretches.number)
+    spread = stretches.label(records)
     copies = spread.where(stretches.is_hot).select(*keys, STRETCH).distinct()
     repeated = table.join(copies, list(keys), "left").fillna({STRETCH: 0})
     return spread.join(repeated, [*keys, STRETCH], "left").drop(STRETCH)

@@ -49,7 +49,7 @@ def changelog(
     groups = list(keys)
     if stretches:
         groups.append(STRETCH)
-        rows = rows.withColumn(STRETCH, stretches.number)
+        rows = stretches.label(rows)
         per_stretch = rows.where(stretches.is_hot).groupBy(*groups).agg(*_combined(aggregates))
         earlier = Window.partitionBy(*keys).orderBy(STRETCH)
         carried = per_stretch.select(*groups, *running(aggregates, earlier, up_to=-1))

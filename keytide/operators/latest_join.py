@@ -20,6 +20,8 @@ from keytide.operators.stretches import Stretches
 
 Joiner = Callable[[Column, Column], Column]
 
+_UNSORTABLE_TYPES = ("map<", "variant", "interval")
+
 _CONDITIONS: dict[str, Joiner] = {
     "inner": lambda left, right: F.isnotnull(left) & F.isnotnull(right),
     "left": lambda left, right: F.isnotnull(left),
@@ -28,9 +30,12 @@ _CONDITIONS: dict[str, Joiner] = {
 }
 
 
-def last_per_side(sides: Sequence[str], order: Sequence[str]) -> Aggregates:
+def last_per_side(sides: Sequence[str], order: Sequence[str], sortable: bool = True) -> Aggregates:
     """``held_<side>``: each side's last record in a merged log, tombstones included."""
-    return {f"held_{side}": latest(side, order, where=F.col(SIDE) == side) for side in sides}
+    return {
+        f"held_{side}": latest(side, order, where=F.col(SIDE) == side, sortable=sortable)
+        for side in sides
+    }
 
 
 @dataclass(frozen=True)
@@ -60,16 +65,16 @@ class LatestJoin:
     ) -> DataFrame:
         """At most one row per record: its own columns, ``side`` and both current values."""
         records = self.merge(left, right)
-        return self.results(
-            changelog(records, self.keys, self.arrival, self.state(), stretches=stretches)
-        )
+        state = self.state(records)
+        return self.results(changelog(records, self.keys, self.arrival, state, stretches=stretches))
 
     def table(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """At most one row per key: both final values.
 
         ``held_<side>.rank`` has the order columns of the record that decided that side.
         """
-        return self.results(snapshot(self.merge(left, right), self.keys, self.state()))
+        records = self.merge(left, right)
+        return self.results(snapshot(records, self.keys, self.state(records)))
 
     @property
     def arrival(self) -> tuple[str, ...]:
@@ -83,9 +88,11 @@ class LatestJoin:
             merged = merged.where(F.isnotnull(key))
         return merged
 
-    def state(self) -> Aggregates:
-        """What the join remembers about a key."""
-        return last_per_side(self.sides, self.order)
+    def state(self, records: DataFrame) -> Aggregates:
+        """What the join remembers about a key of the merged log."""
+        types = " ".join(records.schema[side].dataType.simpleString() for side in self.sides)
+        sortable = not any(name in types for name in _UNSORTABLE_TYPES)
+        return last_per_side(self.sides, self.order, sortable)
 
     def is_empty(self) -> Column:
         """True for a state in which neither side has a value."""

@@ -14,23 +14,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from keytide.scratch import cached
+from pyspark.sql.types import ArrayType, DataType
 
 STRETCH = "_stretch"
 
 MIN_ROWS_SETTING = "spark.keytide.minStretchRows"
 DEFAULT_MIN_ROWS = 25_000
 
-# Bounds the cut points embedded in a plan, and with them every per-stretch summary table.
-MAX_STRETCHES = 16_384
-
+# Several stretches per shuffle partition even out their placement by hash. The upper limit bounds
+# the sample, the cut points embedded in a plan and every table with a row per stretch.
 _STRETCHES_PER_PARTITION = 4
+_MOST_STRETCHES_WANTED = 8192
 _POINTS_PER_STRETCH = 25
-_STORED_BYTES_PER_ROW = 16
+
+# The row count is guessed from the stored size, and taken only if the guess is this far off.
+_STORED_BYTES_PER_ROW = 24
+_GUESS_TOLERANCE = 3
+
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -49,6 +51,10 @@ class Stretches:
     def __bool__(self) -> bool:
         return self.number is not None
 
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's stretch number as column ``STRETCH``."""
+        return rows.withColumn(STRETCH, self.number)
+
 
 def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Stretches:
     """Sample ``records`` once and cut every key that is large next to a shuffle partition.
@@ -58,49 +64,67 @@ def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     settings = records.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    if _estimated_bytes(records) < 2 * min_rows * _STORED_BYTES_PER_ROW:
+    guessed_rows = _stored_bytes(records) // _STORED_BYTES_PER_ROW
+    if guessed_rows < 2 * min_rows:
         return Stretches()
 
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * _STRETCHES_PER_PARTITION, MAX_STRETCHES)
+    wanted = min(partitions * _STRETCHES_PER_PARTITION, _MOST_STRETCHES_WANTED)
     step = min(_POINTS_PER_STRETCH, min_rows)
+    fewest_points, most_points = wanted * step // _GUESS_TOLERANCE, wanted * step * _GUESS_TOLERANCE
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
     point = F.struct(key_hash.alias("_key_hash"), *order)
+    points = records.select(point.alias("point"))
+
+    def cut(rows: int) -> Row:
+        sample = points.sample(step / max(min_rows, rows / wanted), seed=0)
+        return _pick_cuts(sample.limit(most_points), step, wanted)
 
-    with cached(records.select(point.alias("point")).sample(step / min_rows, seed=0)) as sample:
-        sizes = sample.groupBy("point._key_hash").count()
-        largest, points = sizes.agg(F.max("count"), F.sum("count")).first()
-        share = min(1.0, wanted * step / (points or 1))
-        if (largest or 0) * share < 2 * step:
-            return Stretches()
-        hashes, cuts_json = _pick_cuts(sample.sample(share, seed=1), step)
-    if not hashes:
+    found = cut(guessed_rows)
+    too_coarse = guessed_rows > wanted * min_rows and found.sampled < fewest_points
+    if too_coarse or found.sampled == most_points:
+        found = cut(records.count())
+    if not found.key_hashes:
         return Stretches()
 
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema[0].dataType), _JSON_OPTIONS)
-    is_hot = key_hash.isin(sorted(set(hashes)))
-    return Stretches(is_hot, F.when(is_hot, _cuts_passed(cuts, len(hashes), point)).otherwise(0))
+    cuts = F.from_json(F.lit(found.cuts), ArrayType(points.schema[0].dataType), _JSON_OPTIONS)
+    is_hot = key_hash.isin(sorted(set(found.key_hashes)))
+    passed = _cuts_passed(cuts, len(found.key_hashes), point)
+    return Stretches(is_hot, F.when(is_hot, passed).otherwise(0))
 
 
-def _estimated_bytes(records: DataFrame) -> int:
-    return int(records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _stored_bytes(records: DataFrame) -> int:
+    """The size that Spark reports for the inputs of ``records``; huge where it does not know."""
+    inputs = records._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
-def _pick_cuts(sample: DataFrame, step: int) -> tuple[list[int], str]:
-    """Every ``step``-th point of the sorted sample whose key also fills the step before it."""
-    points = sample.agg(F.sort_array(F.collect_list("point")).alias("points"))
+def _pick_cuts(sample: DataFrame, least_step: int, most_cuts: int) -> Row:
+    """Evenly spaced points of the sorted sample, where one key fills the whole step before them."""
+    points = sample.selectExpr(
+        "sort_array(collect_list(point)) AS points",
+        f"int(greatest({least_step}, ceil(count(*) / {most_cuts}))) AS step",
+    )
     cuts = points.selectExpr(
-        f"filter(points, (point, place) -> place % {step} = 0"
-        f" AND get(points, place - {step})._key_hash = point._key_hash) AS cuts"
+        "size(points) AS sampled",
+        "filter(points, (point, place) -> place % step = 0"
+        " AND get(points, place - step)._key_hash = point._key_hash) AS cuts",
     )
-    return tuple(cuts.select("cuts._key_hash", F.to_json("cuts", _JSON_OPTIONS)).first())
+    # As JSON, the cuts go back into a plan as one literal, whatever their number and types.
+    summary = cuts.select("sampled", "cuts._key_hash", F.to_json("cuts", _JSON_OPTIONS))
+    return summary.toDF("sampled", "key_hashes", "cuts").first()
 
 
 def _cuts_passed(cuts: Column, count: int, point: Column) -> Column:
     """How many of the sorted ``cuts`` lie at or before ``point``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+
+    def search(target: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(cuts, further) <= target, further).otherwise(passed)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+        return F.aggregate(strides, F.lit(0), advance)
 
-    strides = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    # Going through a one-element array builds the point once per row instead of once per step.
+    return F.transform(F.array(point), search)[0]

@@ -18,7 +18,10 @@ from keytide.sources.topics import RECORD_ID, read_topics
 HLL_PRECISION = 14
 
 # Quantile ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
+
+# One task merges the frequent-items sketches, so their number must not grow with the input.
+_MOST_SKETCHES = 4096
 
 
 def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def hot_keys_approx(
     tracked = max(reportable, math.ceil(3.5 / (error / 2)))
     logs = Logs(spark, data_dir)
     keys = merge_sides({side: logs.raw(side) for side in SIDES}).where("product_key IS NOT NULL")
-    sketch = keys.selectExpr(
+    sketch = keys.coalesce(_MOST_SKETCHES).selectExpr(
         f"approx_top_k(product_key, {reportable}, {tracked}) AS top", "count(*) AS total_records"
     )
     estimates = sketch.selectExpr("inline(top) AS (product_key, approx_records)", "total_records")

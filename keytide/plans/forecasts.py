@@ -92,7 +92,7 @@ def shortage_risk(
     risk = F.lit(0.5)
     if not training.isEmpty():
         labelled = training.withColumn("label", F.col("went_short").cast("double"))
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(labelled)
+        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-3).fit(labelled)
         risk = 1 / (1 + F.exp(-_linear_score(model, _RISK_FEATURES)))
     return examples.where("week = 0").select(*KEY, "quantity", "went_short", risk.alias("risk"))
 

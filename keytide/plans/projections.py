@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keytide.schemas import KEY, PROJECTION_TOPIC
 from keytide.sources.codec import PROJECTION
@@ -11,7 +10,7 @@ from keytide.sources.topic_folder import TopicFolder
 from keytide.sources.topics import TOPIC_ORDER
 
 # Projections are published in the arrival order of the records that caused them.
-CAUSE_ORDER = ("cause",)
+CAUSE_ORDER = ("record_ts", "cause_side", "cause_partition", "cause_offset")
 
 
 def projection_topic(spark: SparkSession, output: str) -> TopicFolder:
@@ -21,9 +20,4 @@ def projection_topic(spark: SparkSession, output: str) -> TopicFolder:
 
 def as_projection_log(projected: DataFrame) -> DataFrame:
     """Shape topic records that carry a ``projection`` for publishing under their own key."""
-    return projected.select(
-        *KEY,
-        "record_ts",
-        F.struct(*TOPIC_ORDER).alias("cause"),
-        F.col("projection").alias("payload"),
-    )
+    return projected.select(*KEY, *TOPIC_ORDER, "projection").toDF(*KEY, *CAUSE_ORDER, "payload")

@@ -25,7 +25,7 @@ from keytide.operators.aggregates import Aggregate, Aggregates, latest, total
 from keytide.operators.keyed import changelog, snapshot
 from keytide.operators.latest_join import last_per_side
 from keytide.operators.sides import keep_results
-from keytide.schemas import KEY, SIDES, STOCK
+from keytide.schemas import KEY, ORDER, SIDES, STOCK
 from keytide.sources.logs import LOG_ORDER
 
 
@@ -58,9 +58,17 @@ class Rule:
         return keep_results(states, self.projection(), "projection")
 
     def table(self, records: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-        """The current ``product`` and ``quantity`` of every key of a merged log that has stock."""
-        states = snapshot(records, keys, self.state(["seq"]))
-        return self.projected(states).select(*keys, "projection.*")
+        """The current ``product`` and ``quantity`` of every key of a merged log that has stock.
+
+        The sides are reduced apart, which lets a sum use hash aggregation instead of a sort. Both
+        come out partitioned by key, so joining them adds no shuffle.
+        """
+        state = self.state(["seq"])
+        stock, orders = (
+            snapshot(records.where(F.col("side") == side), keys, {held: state[held]})
+            for side, held in ((STOCK, "held_stock"), (ORDER, "held_order"))
+        )
+        return self.projected(stock.join(orders, list(keys), "left")).select(*keys, "projection.*")
 
     def updates(self, records: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
         """The ``product`` and ``quantity`` after every record that leaves its key with stock."""

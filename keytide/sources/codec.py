@@ -68,10 +68,10 @@ def encode(log: DataFrame, kind: str) -> DataFrame:
 
 
 def _parse_once(records: DataFrame, **parsers: Column) -> DataFrame:
-    """Add columns through a one-row generator.
+    """Add columns, and pass them through a one-row generator.
 
     The optimizer copies a projected expression into every filter that mentions it, which would
     parse a record many times over. It does not look through a generator.
     """
     row = F.struct(*(parser.alias(name) for name, parser in parsers.items()))
-    return records.select("*", F.inline(F.array(row)))
+    return records.withColumn("_row", row).selectExpr("* EXCEPT (_row)", "inline(array(_row))")

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from keytide.errors import InvalidRecordError
-from keytide.scratch import cached, new_folder, shared_folder
+from keytide.scratch import cached, is_single_machine, new_folder, shared_folder
 from keytide.sources.stored_table import BatchId
 
 Handler = Callable[[DataFrame, BatchId], None]
@@ -82,7 +82,7 @@ class Application:
         writer = writer.option("checkpointLocation", f"{self.home(spark)}/query")
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        with _default_settings(spark, _STATE_STORE_SETTINGS):
+        with _state_store_defaults(spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -98,8 +98,12 @@ class Application:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves unset; a query copies them when it starts."""
+    settings = dict(_STATE_STORE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark's default would open 200 state stores and commit each of them in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

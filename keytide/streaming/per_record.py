@@ -29,11 +29,17 @@ from keytide.streaming.application import Application, Handler
 
 
 class KeyedState:
-    """An application's per-key state, and the micro-batch handlers that advance it."""
+    """Per-key state of an application, and the micro-batch handlers that advance it.
 
-    def __init__(self, spark: SparkSession, app: Application, keys: Sequence[str]):
+    To chain stateful steps, give each its own ``name`` and call one's handler from another's
+    ``emit``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, app: Application, keys: Sequence[str], name: str = "main"
+    ):
         self.keys = tuple(keys)
-        self.table = KeyedTable(spark, f"{app.home(spark)}/state", keys)
+        self.table = KeyedTable(spark, f"{app.home(spark)}/state/{name}", keys)
 
     def changelog(
         self,
@@ -52,6 +58,22 @@ class KeyedState:
 
         return self._handler(advance)
 
+    def join(self, join: LatestJoin, emit: Handler) -> Handler:
+        """Take batches of ``join.merge(left, right)`` and pass the join's results to ``emit``.
+
+        A key with both sides deleted keeps no state.
+        """
+
+        def emit_results(states: DataFrame, batch: BatchId) -> None:
+            emit(join.results(states), batch)
+
+        def handle(records: DataFrame, batch: BatchId) -> None:
+            state = join.state(records)
+            advance = self.changelog(join.arrival, state, emit_results, forget=join.is_empty())
+            advance(records, batch)
+
+        return handle
+
     def fold(self, order: Sequence[str], value: str, fold: Fold, emit: Handler) -> Handler:
         """Pass each batch's records to ``emit`` with the fold's ``state`` after each."""
 
@@ -76,14 +98,6 @@ class KeyedState:
 def run_latest_join(
     join: LatestJoin, left: DataFrame, right: DataFrame, app: Application, emit: Handler
 ) -> None:
-    """Run a latest-value join on two streams and pass each micro-batch's results to ``emit``.
-
-    A key with both sides deleted keeps no state.
-    """
-    handle = KeyedState(left.sparkSession, app, join.keys).changelog(
-        join.arrival,
-        join.state(),
-        lambda states, batch: emit(join.results(states), batch),
-        forget=join.is_empty(),
-    )
-    app.run(join.merge(left, right), handle)
+    """Run a latest-value join on two streams and pass each micro-batch's results to ``emit``."""
+    state = KeyedState(left.sparkSession, app, join.keys)
+    app.run(join.merge(left, right), state.join(join, emit))

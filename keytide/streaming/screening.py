@@ -1,14 +1,29 @@
-"""Run a streaming aggregation of topic records together with its quarantine."""
+"""Keep redelivered and invalid topic records out of a streaming aggregation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import BatchId
 from keytide.streaming.application import Application, Handler
 
 
+def drop_redeliveries(records: DataFrame, window: str | None = None) -> DataFrame:
+    """Let each offset of one topic's stream through once, remembering it for ``window`` or for good.
+
+    The window runs from when a record is first read, not from its own timestamp, so an old record
+    is never discarded as late. Offsets spread evenly over the state stores whatever the keys are.
+    """
+    identity = ["topic_partition", "record_offset"]
+    if window is None:
+        return records.dropDuplicates(identity)
+    stamped = records.withColumn("_read_at", F.current_timestamp())
+    distinct = stamped.withWatermark("_read_at", window).dropDuplicatesWithinWatermark(identity)
+    return distinct.drop("_read_at")
+
+
 def run_screened(
     app: Application,
     states: DataFrame,

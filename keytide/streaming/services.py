@@ -5,6 +5,9 @@ Undecodable records go to ``<output>/quarantine``, or stop the service if it is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +33,28 @@ from keytide.sources.topics import (
 )
 from keytide.streaming.application import Application, Handler
 from keytide.streaming.per_record import KeyedState
-from keytide.streaming.screening import run_screened
+from keytide.streaming.screening import drop_redeliveries, run_screened
+
+Deduplicator = Callable[[DataFrame], DataFrame]
 
 
 def atp_cumulative_stream(
-    spark: SparkSession, data_dir: str, app: Application | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    app: Application | None = None,
+    *,
+    strict: bool = False,
+    redelivery_window: str | None = None,
 ) -> DataFrame:
     """Publish each product's newest reading minus all orders to ``<output>/projection-stream``.
 
     A key's updates within one micro-batch are coalesced. Returns each key's last projection.
+
+    A dump can repeat a row, and a sum would count it again, so the offsets of orders are remembered:
+    for good, or for a ``redelivery_window`` such as ``7 days``, which bounds that state.
     """
-    topic = _serve_folders(CUMULATIVE, spark, data_dir, app, strict)
+    distinct = partial(drop_redeliveries, window=redelivery_window)
+    topic = _serve_folders(CUMULATIVE, spark, data_dir, app, strict, distinct_orders=distinct)
     return topic.read_latest().select(*KEY, "payload.*")
 
 
@@ -76,7 +90,7 @@ def serve_broker(
         broker.publish(log, CAUSE_ORDER, PROJECTION_TOPIC, PROJECTION)
 
     topics = {side: broker.subscribe(spark, name) for side, name in TOPIC_NAMES.items()}
-    serve(rule, topics, app, Quarantine(spark, app.output, strict), publish, redeliveries=False)
+    serve(rule, topics, app, Quarantine(spark, app.output, strict), publish)
 
 
 def serve(
@@ -85,38 +99,39 @@ def serve(
     app: Application,
     quarantine: Quarantine,
     publish: Handler,
-    *,
-    redeliveries: bool,
+    distinct_orders: Deduplicator | None = None,
 ) -> None:
     """Apply a rule to two streams of raw records and pass each batch's projections to ``publish``.
 
-    ``redeliveries`` says whether a record can turn up again, as in a dump but not on a broker
-    subscription. Only a sum needs to know: it then remembers the offset of every order.
+    Last-value state is not affected by a redelivered record. A rule that sums needs
+    ``distinct_orders`` if its source can repeat one, which a broker subscription does not.
     """
     decoded = decode_topics(topics)
     if rule.tombstones is Tombstones.DELETE:
         _serve_each_record(rule, decoded, app, quarantine, publish)
         return
 
-    counted = decoded
-    if redeliveries and rule.sums_orders:
-        orders = topics[ORDER].dropDuplicates(["topic_partition", "record_offset"])
-        counted = decode_topics({**topics, ORDER: orders})
-    if rule.tombstones is Tombstones.REJECT:
-        decoded = _fault_tombstones(decoded)
+    rejects_tombstones = rule.tombstones is Tombstones.REJECT
+    rejected = rejected_records(_fault_tombstones(decoded) if rejects_tombstones else decoded)
+    if distinct_orders is not None:
+        decoded = decode_topics({**topics, ORDER: distinct_orders(topics[ORDER])})
 
     def publish_changed(states: DataFrame, batch: BatchId) -> None:
         changed = rule.projected(states).select(*KEY, "cause.*", "projection")
         publish(as_projection_log(changed), batch)
 
-    values = keyed_records(counted).where("record_value IS NOT NULL")
+    values = keyed_records(decoded).where("record_value IS NOT NULL")
     state = {**rule.state(TOPIC_ORDER), "cause": greatest(F.struct(*TOPIC_ORDER))}
-    states = snapshot(values, KEY, state)
-    run_screened(app, states, rejected_records(decoded), quarantine, publish_changed)
+    run_screened(app, snapshot(values, KEY, state), rejected, quarantine, publish_changed)
 
 
 def _serve_folders(
-    rule: Rule, spark: SparkSession, data_dir: str, app: Application | None, strict: bool
+    rule: Rule,
+    spark: SparkSession,
+    data_dir: str,
+    app: Application | None,
+    strict: bool,
+    distinct_orders: Deduplicator | None = None,
 ) -> TopicFolder:
     app = app or Application.one_off(spark, f"atp_{rule.name}_stream")
     topic = projection_topic(spark, app.output)
@@ -125,7 +140,7 @@ def _serve_folders(
         topic.append(log, CAUSE_ORDER, batch)
 
     quarantine = Quarantine(spark, app.output, strict)
-    serve(rule, stream_topics(spark, data_dir), app, quarantine, publish, redeliveries=True)
+    serve(rule, stream_topics(spark, data_dir), app, quarantine, publish, distinct_orders)
     return topic
 
 

@@ -28,9 +28,10 @@ def test_times_without_an_offset_are_utc():
 
 def test_a_batch_job_takes_its_options_and_stores_its_result(spark, small_dir, tmp_path):
     folders = ["--input", small_dir, "--output", str(tmp_path)]
-    assert cli.main(["atp_as_of", *folders, "--as-of", "2030-01-01"]) == 0
+    assert cli.main(["atp_as_of", *folders, "--as-of", "2024-03-15T02:00"]) == 0
     stored = StoredTable(spark, f"{tmp_path}/atp_as_of").read()
-    assert_matches_sql(stored, small_dir, availability_sql.SYMMETRIC_TABLE)
+    expected = availability_sql.SYMMETRIC_TABLE_AS_OF.replace("2024-04-01", "2024-03-15")
+    assert_matches_sql(stored, small_dir, expected)
 
 
 def test_a_strict_job_exits_with_a_one_line_error(spark, small_dir, tmp_path, capsys):

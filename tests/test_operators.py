@@ -14,7 +14,7 @@ from keytide.operators.fold import Fold, final_states, fold_changelog
 from keytide.operators.joins import lookup_join
 from keytide.operators.keyed import changelog, number_records, snapshot
 from keytide.operators.latest_join import LatestJoin
-from keytide.operators.stretches import MIN_ROWS_SETTING, find_stretches
+from keytide.operators.stretches import MIN_ROWS_SETTING, STRETCH, find_stretches
 from keytide.scratch import Scratch
 from tests.comparing import assert_rows, rows_of
 
@@ -45,10 +45,8 @@ def fold_in_python(rows, start, step):
 class TestStretches:
     @staticmethod
     def stretch_sizes(records, order):
-        stretches = find_stretches(records, ["key"], order)
-        spans = records.groupBy("key", stretches.number.alias("stretch")).agg(
-            F.count("*"), F.min("id"), F.max("id")
-        )
+        labelled = find_stretches(records, ["key"], order).label(records)
+        spans = labelled.groupBy("key", STRETCH).agg(F.count("*"), F.min("id"), F.max("id"))
         return sorted(rows_of(spans))
 
     def test_a_key_with_a_third_of_the_rows_is_cut_into_even_consecutive_stretches(self, spark):

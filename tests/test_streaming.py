@@ -8,10 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keytide.errors import InvalidRecordError
+from keytide.operators.aggregates import tally
 from keytide.operators.stretches import MIN_ROWS_SETTING
+from keytide.plans.joins import join_inputs, stock_order_join
+from keytide.plans.joins_sql import INNER_UPDATES
 from keytide.plans.topics_sql import UNDECODABLE_RECORDS
 from keytide.schemas import KEY
 from keytide.sources.keyed_table import KeyedTable
+from keytide.sources.logs import Logs
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import StoredTable
 from keytide.streaming import (
@@ -217,6 +221,32 @@ def test_a_following_service_runs_until_it_is_stopped(spark, inbox, app):
     assert_rows(results[0], [("jar", "jar", 5.0)])
 
 
+def test_a_redelivery_window_drops_copies_but_not_old_orders(spark, inbox, app):
+    ancient = {**jar_order(3), "record_ts": utc(2001, 1, 1)}
+    write_tables(inbox, {"stock_topic": [JAR_READING]})
+    for orders in ([jar_order(1), jar_order(2)], [jar_order(1), ancient]):
+        write_tables(inbox, {"order_topic": orders})
+        result = services.atp_cumulative_stream(spark, inbox, app, redelivery_window="1 hour")
+    assert_rows(result, [("jar", "jar", 3.0)])
+
+
+def test_stateful_steps_can_be_chained(spark, awkward_dir, inbox, app):
+    join = stock_order_join("inner")
+    counted = StoredTable(spark, app.output)
+
+    def store(rows, batch):
+        counted.append(rows.select("side", "seq", "match_no"), batch)
+
+    for part in deliveries():
+        counter = KeyedState(spark, app, KEY, "counter")
+        count = counter.changelog(join.arrival, {"match_no": tally()}, store)
+        logs = Logs(spark, write_tables(inbox, part), streaming=True)
+        app.run(join.merge(*join_inputs(logs)), KeyedState(spark, app, KEY).join(join, count))
+    match_no = "row_number() OVER (PARTITION BY product_key ORDER BY seq, side DESC) AS match_no"
+    expected = f"SELECT side, seq, {match_no} FROM ({INNER_UPDATES})"
+    assert_matches_sql(counted.read(), awkward_dir, expected)
+
+
 def test_an_application_without_input_leaves_an_empty_table(spark, inbox, app):
     assert tables.atp_symmetric_table_stream(spark, inbox, app).isEmpty()
     table = tables.atp_symmetric_table_stream(spark, write_tables(inbox, deliveries()[0]), app)
