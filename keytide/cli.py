@@ -1,4 +1,4 @@
-"""Run a job: ``keytide <job> --input <folder> --output <folder>``."""
+"""Run a batch or streaming job on a folder of input tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"keytide {options.job}")
     try:
         options.run(spark, options)
-    except (InvalidRecordError, SchemaMismatchError) as error:
+    except (FileNotFoundError, InvalidRecordError, SchemaMismatchError) as error:
         print(f"keytide {options.job}: {error}", file=sys.stderr)
         return 1
     return 0

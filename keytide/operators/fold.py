@@ -29,7 +29,7 @@ from keytide.scratch import cached, checkpointed
 
 STATE = "state"
 
-# After this many passes a guess is unlikely to pay off, and only sure stretches are folded.
+# After this many passes a guess is unlikely to pay off, so a stretch waits for the one before it.
 _GUESSING_PASSES = 4
 
 
@@ -140,16 +140,18 @@ def _settle(
             )
         )
 
+    is_unsettled = F.col("_follows") & ~F.col("seed").eqNullSafe(F.struct(STATE))
     known = checkpointed(outcomes(rows))
     for passes in itertools.count(1):
         linked = known.withColumns(
             {STATE: F.lag("ended").over(chain), "_follows": F.row_number().over(chain) > 1}
-        ).where("_follows")
-        starts = linked.select(*groups, STATE)
-        unsettled = linked.where(~F.col("seed").eqNullSafe(F.struct(STATE)))
+        )
+        starts = linked.where("_follows").select(*groups, STATE)
+        is_due = is_unsettled
         if passes >= _GUESSING_PASSES:
-            unsettled = unsettled.groupBy(*keys).agg(F.min(STRETCH).alias(STRETCH))
-        numbers = unsettled.agg(F.collect_set(STRETCH)).first()[0]
+            is_due &= ~F.lag(is_unsettled, default=False).over(chain)
+        due = linked.withColumn("_due", is_due).where("_due")
+        numbers = due.agg(F.collect_set(STRETCH)).first()[0]
         if not numbers:
             return starts
         again = F.col(STRETCH).isin(numbers)

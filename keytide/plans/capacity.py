@@ -52,18 +52,11 @@ def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = merge_sides(read_topics(spark, data_dir)).where("record_key IS NOT NULL")
     records = rows.select(*RECORD_ID, "record_key").distinct()
     placements = decode_keys(records.groupBy("record_key", "side", "topic_partition").count())
-    partition_lists = [
-        F.expr(
-            f"nullif(array_join(sort_array(collect_set(if(side = '{side}', topic_partition, NULL))),"
-            f" ','), '') AS {side}_partitions"
-        )
-        for side in SIDES
-    ]
     per_key = (
         placements.where("product_key IS NOT NULL")
         .groupBy(*KEY)
         .agg(
-            *partition_lists,
+            *(_partition_list(side).alias(f"{side}_partitions") for side in SIDES),
             F.expr("count(DISTINCT record_key) AS key_spellings"),
             F.expr("sum(count) AS records"),
             F.expr("min(topic_partition) < max(topic_partition) AS is_scattered"),
@@ -72,6 +65,12 @@ def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.where("is_scattered").drop("is_scattered")
 
 
+def _partition_list(side: str) -> Column:
+    """A side's distinct partition numbers as ascending, comma-separated text; null if none."""
+    numbers = F.collect_set(F.when(F.col("side") == side, F.col("topic_partition")))
+    return F.nullif(F.array_join(F.sort_array(numbers).cast("array<string>"), ","), F.lit(""))
+
+
 def hot_keys_approx(
     spark: SparkSession, data_dir: str, *, share: float = 0.005, error: float = 0.001
 ) -> DataFrame:

@@ -31,6 +31,8 @@ TRAINING_WEEKS = 4
 # How many weeks of a product's demand one example looks back on.
 HISTORY_WEEKS = 6
 
+_REWEIGHTED_FITS = 2
+
 # Each is a forecast in itself, over the weeks since the product's first order; the model blends
 # them. The median and the capped last week stop a promotion from being taken for the new normal.
 _DEMAND_FEATURES = {
@@ -60,8 +62,8 @@ def demand_forecast(
     """Each product's forecast demand in the week from ``cutoff``, beside the actual demand.
 
     Demand is the sum of positive order quantities. The forecast is the product's median week plus a
-    learned linear correction, fitted towards least absolute error by weighting a second
-    least-squares fit with the first one's residuals. Without history there is no correction.
+    learned linear correction. Reweighted least squares fits it towards least absolute error, so
+    that a freak order counts no more than any other miss. Without history nothing is corrected.
     """
     examples = Scratch(spark).keep(_demand_examples(Logs(spark, data_dir).clean(ORDER), cutoff))
     training = _with_feature_vector(examples.where("week < 0 AND mean > 0"), _DEMAND_FEATURES)
@@ -69,11 +71,10 @@ def demand_forecast(
     if not training.isEmpty():
         labelled = training.withColumn("label", F.expr("actual - median"))
         regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-        expected_error = F.col("mean")
-        for _ in range(2):
-            weighted = labelled.withColumn("weight", 1 / F.greatest(expected_error, F.lit(1.0)))
-            forecast = F.col("median") + _linear_score(regression.fit(weighted), _DEMAND_FEATURES)
-            expected_error = F.abs(F.col("actual") - forecast)
+        for _ in range(_REWEIGHTED_FITS):
+            miss = F.abs(F.col("actual") - forecast) + F.sqrt(1 + F.col("median"))
+            model = regression.fit(labelled.withColumn("weight", 1 / miss))
+            forecast = F.col("median") + _linear_score(model, _DEMAND_FEATURES)
     return examples.where("week = 0").select(
         *KEY, "last_week", "actual", F.greatest(forecast, F.lit(0.0)).alias("forecast")
     )

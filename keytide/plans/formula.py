@@ -22,7 +22,7 @@ def tag_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atp_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formula on every key of the saved tables, with its inputs; null where there is no stock."""
+    """The formula on every key of the saved tables, with its inputs; null without stock."""
     pairs = _opening_pairs(spark, data_dir)
     return pairs.withColumn("projection", project(pairs.stock, pairs.ordered)).selectExpr(
         *KEY, "stock.quantity AS stock_quantity", "ordered", "projection.*"

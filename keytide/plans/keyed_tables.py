@@ -146,7 +146,8 @@ def stock_version_history(
     output = output or new_folder(spark, "stock_version_history")
     records = Logs(spark, data_dir).clean(STOCK, tombstones=True)
     backwards = records.withColumn("countdown", F.bitwise_not("seq"))
-    closing = F.expr("struct(seq, arrived_at, if(payload IS NULL, 'deleted', 'replaced') AS status)")
+    status = F.expr("if(payload IS NULL, 'deleted', 'replaced')")
+    closing = F.struct("seq", "arrived_at", status.alias("status"))
     states = changelog(
         backwards, KEY, ["countdown"], {"closing": latest(closing, ["countdown"])}, before=True
     )

@@ -14,7 +14,7 @@ from keytide.sources.logs import LOG_ORDER, Logs
 
 
 def judge_shortage(states: DataFrame) -> DataFrame:
-    """Reduce a cumulative changelog with before-values to ``quantity``, ``was_short``, ``is_short``.
+    """``quantity``, ``was_short`` and ``is_short`` from a cumulative changelog with ``before``.
 
     A key is short while its availability is below zero, and never before its first reading.
     """

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keytide.sources.codec import encode
 
+# The connector's code for a timestamp that the broker set when it appended the record.
+_LOG_APPEND_TIME = 1
+
 
 @dataclass(frozen=True)
 class Broker:
     """A Kafka cluster.
 
     ``options`` go to Spark's connector, for example ``maxOffsetsPerTrigger`` or
-    ``kafka.security.protocol``. Arrival order is taken from the record timestamps, so the input
-    topics should be set to ``message.timestamp.type=LogAppendTime``.
+    ``kafka.security.protocol``.
     """
 
     servers: str
@@ -26,13 +28,17 @@ class Broker:
         """A topic as a stream of raw records.
 
         A new application starts from the earliest offsets; a restarted one from its checkpoint.
+
+        ``record_ts`` decides arrival order, so it is the record's timestamp only if the broker set
+        it. A producer's own timestamps can run backwards; such records take the time of their
+        micro-batch instead, which leaves them in offset order.
         """
         options = {"startingOffsets": "earliest", **self._connection(), "subscribe": topic}
         return self.load(spark, options).selectExpr(
             "offset AS record_offset",
             "topic",
             "partition AS topic_partition",
-            "timestamp AS record_ts",
+            f"if(timestampType = {_LOG_APPEND_TIME}, timestamp, current_timestamp()) AS record_ts",
             "key AS record_key",
             "value AS record_value",
         )

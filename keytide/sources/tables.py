@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keytide.errors import SchemaMismatchError
+from keytide.filesystem import FileSystem
 from keytide.schemas import TABLE_SCHEMAS
 from keytide.sources.stored_table import StoredTable
 
@@ -30,7 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: each micro-batch takes the files that appeared since the last."""
+    """The table as a stream: each micro-batch takes the files that appeared since the last.
+
+    The table may appear later, but ``data_dir`` must exist, or a typing error would pass for a
+    quiet day.
+    """
+    if not FileSystem(spark, data_dir).exists(data_dir):
+        raise FileNotFoundError(f"the input folder {data_dir} does not exist")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
     # A file is new if it has not been read, however old its modification time is.
     reader = reader.option("maxFileAge", "36500d")

@@ -48,7 +48,7 @@ class Application:
     def one_off(cls, spark: SparkSession, name: str) -> Application:
         """A new application with its output and checkpoint in a fresh shared folder."""
         folder = new_folder(spark, name)
-        return cls(name, f"{folder}/output", f"{folder}/checkpoints")
+        return cls(folder.rpartition("/")[2], f"{folder}/output", f"{folder}/checkpoints")
 
     def home(self, spark: SparkSession) -> str:
         """The folder for this application's positions and state."""

@@ -50,7 +50,7 @@ class KeyedState:
         before: bool = False,
         forget: Column | None = None,
     ) -> Handler:
-        """Pass each batch's changelog to ``emit``; keys whose state meets ``forget`` are dropped."""
+        """Pass each batch's changelog to ``emit``, and drop the states that meet ``forget``."""
 
         def advance(records: DataFrame, saved: DataFrame | None, batch: BatchId) -> None:
             emit(changelog(records, self.keys, order, aggregates, saved, before=before), batch)

@@ -11,7 +11,7 @@ from keytide.streaming.application import Application, Handler
 
 
 def drop_redeliveries(records: DataFrame, window: str | None = None) -> DataFrame:
-    """Let each offset of one topic's stream through once, remembering it for ``window`` or for good.
+    """Let each offset of one topic through once, remembering it for ``window`` or for good.
 
     The window runs from when a record is first read, not from its own timestamp, so an old record
     is never discarded as late. Offsets spread evenly over the state stores whatever the keys are.

@@ -50,7 +50,7 @@ def atp_cumulative_stream(
 
     A key's updates within one micro-batch are coalesced. Returns each key's last projection.
 
-    A dump can repeat a row, and a sum would count it again, so the offsets of orders are remembered:
+    A dump can repeat a row, and a sum would count it again, so orders' offsets are remembered:
     for good, or for a ``redelivery_window`` such as ``7 days``, which bounds that state.
     """
     distinct = partial(drop_redeliveries, window=redelivery_window)

@@ -114,7 +114,8 @@ def awkward_tables(seed: int = 7) -> Tables:
     for side, count in (("stock", 150), ("order", 300)):
         tables[f"{side}_log"] = _log(rng, side, count)
         tables[f"depot_{side}_log"] = [
-            {**row, "depot_id": rng.choice([1, 1, 1, 2, -3, None])} for row in _log(rng, side, count)
+            {**row, "depot_id": rng.choice([1, 1, 1, 2, -3, None])}
+            for row in _log(rng, side, count)
         ]
         tables[f"{side}_topic"] = _topic(rng, side, count)
     saved_keys = [key for key in _KEYS if key is not None] + [HOT_KEY, "never stocked"]

@@ -104,7 +104,7 @@ def test_strict_jobs_stop_on_an_undecodable_record(spark, awkward_dir, tmp_path,
 def test_merging_the_same_log_again_leaves_the_stock_table_unchanged(spark, awkward_dir, tmp_path):
     output = write_tables(tmp_path, {"stock_log": awkward_tables()["stock_log"]})
     actions = keyed_tables.merge_stock_table(spark, awkward_dir, output=output)
-    remaining = [(key, *reading) for key, action, *reading in rows_of(actions) if action != "deleted"]
+    remaining = [(key, *rest) for key, action, *rest in rows_of(actions) if action != "deleted"]
     check_schema(spark, output, "opening_stock")
     assert_rows(read_table(spark, output, "opening_stock"), remaining)
 

@@ -3,18 +3,23 @@
 import json
 from dataclasses import dataclass, field
 
-from keytide.plans.rules import SYMMETRIC
+import pytest
+from pyspark.sql import functions as F
+
+from keytide.plans.rules import CUMULATIVE, MERGED, SYMMETRIC
 from keytide.sources.broker import Broker
 from keytide.sources.tables import stream_table
 from keytide.streaming.application import Application
 from keytide.streaming.services import serve_broker
 from keytide.streaming.services_sql import ALL_SYMMETRIC_PROJECTIONS
 from tests.comparing import rows_of, run_sql
+from tests.tables import topic_row, utc, write_tables
 
 
 @dataclass(frozen=True)
 class RecordingBroker(Broker):
     data_dir: str = ""
+    sets_timestamps: bool = True
     connections: list = field(default_factory=list)
     sent: list = field(default_factory=list)
 
@@ -22,7 +27,8 @@ class RecordingBroker(Broker):
         self.connections.append(options)
         table = options["subscribe"].replace("-stream", "_topic")
         records = stream_table(spark, self.data_dir, table)
-        return records.toDF("offset", "topic", "partition", "timestamp", "key", "value")
+        records = records.toDF("offset", "topic", "partition", "timestamp", "key", "value")
+        return records.withColumn("timestampType", F.lit(int(self.sets_timestamps)))
 
     def save(self, messages, options):
         self.connections.append(options)
@@ -46,3 +52,22 @@ def test_projections_are_sent_as_json_in_order_per_key(spark, awkward_dir, tmp_p
         {**shared, "subscribe": "order-stream", "startingOffsets": "earliest"},
         {**shared, **reliable, "topic": "projection-stream"},
     ]
+
+
+@pytest.mark.parametrize(
+    "rule, quantities",
+    [(CUMULATIVE, [92, 85]), (MERGED, [95, 93]), (SYMMETRIC, [100, 97, 95, 93])],
+    ids=["cumulative", "merged", "symmetric"],
+)
+def test_offsets_decide_when_producers_clocks_run_backwards(spark, tmp_path, rule, quantities):
+    def record(side, offset, quantity):
+        value = json.dumps({"product": "jar", "checkedAt": 1, "quantity": quantity}).encode()
+        earlier_each_time = utc(2024, 3, 20 - offset)
+        return topic_row(side, offset, b'{"product":"jar"}', value, record_ts=earlier_each_time)
+
+    inbox = write_tables(tmp_path / "inbox", {"stock_topic": [record("stock", 0, 100)]})
+    broker = RecordingBroker("broker.invalid:9092", data_dir=inbox, sets_timestamps=False)
+    for orders in ([record("order", 0, 3), record("order", 1, 5)], [record("order", 2, 7)]):
+        write_tables(inbox, {"order_topic": orders})
+        serve_broker(spark, rule, broker, Application("live", str(tmp_path), str(tmp_path)))
+    assert [json.loads(value)["quantity"] for _, value in broker.sent] == quantities

@@ -35,7 +35,8 @@ def test_a_batch_job_takes_its_options_and_stores_its_result(spark, small_dir, t
 
 
 def test_a_strict_job_exits_with_a_one_line_error(spark, small_dir, tmp_path, capsys):
-    assert cli.main(["atp_merged", "--input", small_dir, "--output", str(tmp_path), "--strict"]) == 1
+    folders = ["--input", small_dir, "--output", str(tmp_path)]
+    assert cli.main(["atp_merged", *folders, "--strict"]) == 1
     (line,) = capsys.readouterr().err.splitlines()
     assert line.startswith("keytide atp_merged: strict mode refuses a record (tombstone)")
 

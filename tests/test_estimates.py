@@ -51,7 +51,8 @@ def test_hot_keys(spark, data_dir):
 
 def test_key_growth(spark, data_dir):
     keys_by_day = defaultdict(list)
-    for side, day, key in query(data_dir, "SELECT side, arrived_at::DATE, product_key FROM records"):
+    arrivals = query(data_dir, "SELECT side, arrived_at::DATE, product_key FROM records")
+    for side, day, key in arrivals:
         keys_by_day[side, day].append(key)
     report = sorted(rows_of(capacity.key_growth_approx(spark, data_dir)))
     assert [row[:2] for row in report] == sorted(keys_by_day)

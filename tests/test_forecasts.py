@@ -39,7 +39,7 @@ def predictions(result):
     return {row[0]: row[-1] for row in rows_of(result)}
 
 
-def test_the_demand_forecast_beats_the_naive_ones_without_looking_ahead(spark, medium_dir, past_dir):
+def test_the_demand_forecast_beats_naive_ones_without_looking_ahead(spark, medium_dir, past_dir):
     result = demand_forecast(spark, medium_dir)
     assert_matches_sql(result.drop("forecast"), medium_dir, WEEKLY_DEMAND)
 
@@ -50,6 +50,16 @@ def test_the_demand_forecast_beats_the_naive_ones_without_looking_ahead(spark, m
     assert predictions(demand_forecast(spark, past_dir)) == pytest.approx(predictions(result))
 
 
+def test_one_freak_order_does_not_spoil_the_other_forecasts(spark, medium_dir, tmp_path):
+    orders = read_rows(medium_dir, "order_log")
+    for seq, (day, quantity) in enumerate([(2, 5.0), (9, 3.0), (16, 1e12)]):
+        record = {"seq": -seq, "product_key": "freak", "arrived_at": utc(2024, 4, day)}
+        orders.append({**record, "payload": {"product": "freak", "quantity": quantity}})
+    disturbed = predictions(demand_forecast(spark, write_tables(tmp_path, {"order_log": orders})))
+    del disturbed["freak"]
+    assert disturbed == pytest.approx(predictions(demand_forecast(spark, medium_dir)), abs=1)
+
+
 def test_the_shortage_risk_ranks_products_without_looking_ahead(spark, medium_dir, past_dir):
     result = shortage_risk(spark, medium_dir)
     assert_matches_sql(result.drop("risk"), medium_dir, SHORTAGE_OUTCOMES)
@@ -72,8 +82,9 @@ def one_product(folder, days):
     """A product with ample stock that is ordered once on each of the given days in April."""
 
     def record(day, quantity):
-        payload = {"product": "jar", "checked_at": utc(2024, 4, day), "quantity": quantity}
-        return {"seq": day, "product_key": "jar", "arrived_at": utc(2024, 4, day), "payload": payload}
+        time = utc(2024, 4, day)
+        payload = {"product": "jar", "checked_at": time, "quantity": quantity}
+        return {"seq": day, "product_key": "jar", "arrived_at": time, "payload": payload}
 
     orders = [record(day, 4.0) for day in days]
     return write_tables(folder, {"stock_log": [record(days[0], 90.0)], "order_log": orders})

@@ -87,7 +87,8 @@ def test_topic_offsets_continue_over_batches_that_skip_partitions(spark, tmp_pat
             "named_struct('product', 'p', 'quantity', double(id)) AS payload",
         )
 
-    for number, part in enumerate([log(0, 40, 20), log(40, 45, 1), log(45, 45, 1), log(45, 90, 20)]):
+    parts = [log(0, 40, 20), log(40, 45, 1), log(45, 45, 1), log(45, 90, 20)]
+    for number, part in enumerate(parts):
         topic = TopicFolder(spark, str(tmp_path), "orders", "order", partitions=3)
         topic.append(part, ["id"], BatchId("app", number))
 

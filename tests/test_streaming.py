@@ -145,13 +145,15 @@ def test_a_restart_adds_nothing_and_a_new_id_starts_afresh(spark, awkward_dir, a
 
 
 def test_the_join_forgets_a_key_with_both_sides_deleted(spark, inbox, app):
+    day = utc(2024, 3, 4)
+
     def records(first_seq, **quantities):
         return [
             {
                 "seq": seq,
                 "product_key": key,
-                "arrived_at": utc(2024, 3, 4),
-                "payload": amount and dict(product=key, checked_at=utc(2024, 3, 4), quantity=amount),
+                "arrived_at": day,
+                "payload": amount and {"product": key, "checked_at": day, "quantity": amount},
             }
             for seq, (key, amount) in enumerate(quantities.items(), start=first_seq)
         ]
@@ -248,6 +250,9 @@ def test_stateful_steps_can_be_chained(spark, awkward_dir, inbox, app):
 
 
 def test_an_application_without_input_leaves_an_empty_table(spark, inbox, app):
+    with pytest.raises(FileNotFoundError, match="input folder"):
+        tables.atp_symmetric_table_stream(spark, inbox, app)
+    Path(inbox).mkdir()
     assert tables.atp_symmetric_table_stream(spark, inbox, app).isEmpty()
     table = tables.atp_symmetric_table_stream(spark, write_tables(inbox, deliveries()[0]), app)
     assert_matches_sql(table, inbox, tables_sql.AVAILABILITY_WITH_POSITIONS)
