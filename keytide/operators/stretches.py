@@ -29,7 +29,8 @@ _STRETCHES_PER_PARTITION = 4
 _MOST_STRETCHES_WANTED = 8192
 _POINTS_PER_STRETCH = 25
 
-# The row count is guessed from the stored size, and taken only if the guess is this far off.
+# The number of rows is guessed from the stored size. They are counted only if the sample shows the
+# guess to be off by this factor.
 _STORED_BYTES_PER_ROW = 24
 _GUESS_TOLERANCE = 3
 
@@ -45,15 +46,26 @@ class Stretches:
 
     is_hot: Column | None = None
     """True on the rows of a key that is cut."""
-    number: Column | None = None
-    """Never falls along a key's history; 0 throughout a key that is not cut."""
+    point: Column | None = None
+    """A row's key hash and order columns, comparable with the cuts."""
+    levels: Sequence[Column] = ()
+    """The sorted cuts as a binary search tree: an array for each level, the root first."""
 
     def __bool__(self) -> bool:
-        return self.number is not None
+        return bool(self.levels)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's stretch number as column ``STRETCH``."""
-        return rows.withColumn(STRETCH, self.number)
+        """Add column ``STRETCH``: it never falls along a key's history, and is 0 on uncut keys.
+
+        It counts the cuts at or before the row. A projection per level keeps that search in
+        generated code, where it costs a fraction of what a higher-order function would.
+        """
+        node, point = F.col(STRETCH), F.col("_point")
+        rows = rows.withColumns({"_point": F.when(self.is_hot, self.point), STRETCH: F.lit(0)})
+        for cuts in self.levels:
+            turn = F.when(point >= F.get(cuts, node), 1).otherwise(0)
+            rows = rows.withColumn(STRETCH, F.shiftleft(node, 1).bitwiseOR(turn))
+        return rows.drop("_point")
 
 
 def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Stretches:
@@ -87,10 +99,8 @@ def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     if not found.key_hashes:
         return Stretches()
 
-    cuts = F.from_json(F.lit(found.cuts), ArrayType(points.schema[0].dataType), _JSON_OPTIONS)
     is_hot = key_hash.isin(sorted(set(found.key_hashes)))
-    passed = _cuts_passed(cuts, len(found.key_hashes), point)
-    return Stretches(is_hot, F.when(is_hot, passed).otherwise(0))
+    return Stretches(is_hot, point, _search_tree(found.cuts, points.schema[0].dataType))
 
 
 def _stored_bytes(records: DataFrame) -> int:
@@ -110,21 +120,14 @@ def _pick_cuts(sample: DataFrame, least_step: int, most_cuts: int) -> Row:
         "filter(points, (point, place) -> place % step = 0"
         " AND get(points, place - step)._key_hash = point._key_hash) AS cuts",
     )
-    # As JSON, the cuts go back into a plan as one literal, whatever their number and types.
-    summary = cuts.select("sampled", "cuts._key_hash", F.to_json("cuts", _JSON_OPTIONS))
+    as_json = F.transform("cuts", lambda cut: F.to_json(cut, _JSON_OPTIONS))
+    summary = cuts.select("sampled", "cuts._key_hash", as_json)
     return summary.toDF("sampled", "key_hashes", "cuts").first()
 
 
-def _cuts_passed(cuts: Column, count: int, point: Column) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``point``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def search(target: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= target, further).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Going through a one-element array builds the point once per row instead of once per step.
-    return F.transform(F.array(point), search)[0]
+def _search_tree(cuts: Sequence[str], point_type: DataType) -> list[Column]:
+    """Array literals, made from JSON so that a level costs one call however many cuts it has."""
+    strides = (1 << bit for bit in reversed(range(len(cuts).bit_length())))
+    levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
+    array_type = ArrayType(point_type)
+    return [F.from_json(F.lit(f"[{level}]"), array_type, _JSON_OPTIONS) for level in levels]

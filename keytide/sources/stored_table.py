@@ -50,11 +50,15 @@ class Commit:
 
 
 class StoredTable:
-    """A Parquet table that can be replaced or appended to safely."""
+    """A Parquet table that can be replaced or appended to safely.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It is read under the declared ``schema``, or else under that of its newest commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = path
+        self._declared = StructType.fromDDL(schema) if schema else None
         self._files = FileSystem(spark, path)
         self._head: Commit | None = None
         self._written: set[int] = set()
@@ -82,7 +86,7 @@ class StoredTable:
         head = self.head()
         if head is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(head.schema)
+        schema = self._declared or StructType.fromJson(head.schema)
         folders = map(self._folder, commits or range(head.first, head.number + 1))
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 

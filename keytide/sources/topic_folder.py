@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.operators.keyed import number_records
-from keytide.schemas import TOPIC_COLUMNS
+from keytide.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
 from keytide.sources.codec import decode, encode
 from keytide.sources.stored_table import BatchId, StoredTable
 
@@ -31,7 +31,7 @@ class TopicFolder:
         kind: str,
         partitions: int = DEFAULT_PARTITIONS,
     ):
-        self._stored = StoredTable(spark, f"{output}/{name}")
+        self._stored = StoredTable(spark, f"{output}/{name}", TOPIC_SCHEMA)
         self._name = name
         self._kind = kind
         self._partitions = partitions

@@ -1,7 +1,5 @@
 """The command line."""
 
-import pytest
-
 from keytide import cli
 from keytide.catalog import RETURNING_JOBS, STREAMING_JOBS, WRITING_JOBS
 from keytide.plans import availability_sql

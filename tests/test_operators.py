@@ -70,6 +70,16 @@ class TestStretches:
         records = spark.range(200_000).selectExpr("id", "0 AS key")
         assert 16 < len(self.stretch_sizes(records, ["id"])) < 48
 
+    def test_thousands_of_cuts_still_give_a_workable_plan(self, spark, configure, tiny_stretches):
+        records = spark.range(120_000).selectExpr("id", "id % 2 AS key")
+        configure("spark.sql.shuffle.partitions", 5000)
+        stretches = find_stretches(records, ["key"], ["id"])
+        configure("spark.sql.shuffle.partitions", 8)
+        assert 4096 < stretches.label(records).select(STRETCH).distinct().count() <= 8192
+        state = {"place": total(F.lit(1))}
+        steps = changelog(records, ["key"], ["id"], state, stretches=stretches)
+        assert steps.where("place = id DIV 2 + 1").count() == 120_000
+
 
 class TestKeyed:
     @staticmethod
