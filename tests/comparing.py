@@ -8,10 +8,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 
 from keytide.schemas import TABLE_SCHEMAS
 
+# Each generated example costs Spark jobs, so there are few of them and each is large.
+few_examples = settings(
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` with each input table of ``data_dir`` as a view."""

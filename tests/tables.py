@@ -143,7 +143,7 @@ def _key(rng: random.Random, side: str) -> str | None:
 def _payload(rng: random.Random, side: str, key: str | None) -> dict:
     product = key if key is not None and rng.random() < 0.96 else f"rare-{rng.randrange(40)}"
     if side == "order":
-        return {"product": product, "quantity": rng.choice([1.0, 1.0, 2.25, 0.0, -3.0, 8.0])}
+        return {"product": product, "quantity": rng.choice([1.0, 1.0, 2.25, 0.0, -0.0, -3.0, 8.0])}
     old = [EPOCH - timedelta(microseconds=1500), utc(1500, 1, 1), utc(2024, 5, 9)]
     return {
         "product": product,

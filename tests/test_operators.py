@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,11 +16,7 @@ from keytide.operators.keyed import changelog, number_records, snapshot
 from keytide.operators.latest_join import LatestJoin
 from keytide.operators.stretches import MIN_ROWS_SETTING, STRETCH, find_stretches
 from keytide.scratch import Scratch
-from tests.comparing import assert_rows, rows_of
-
-few_examples = settings(
-    max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
-)
+from tests.comparing import assert_rows, few_examples, rows_of
 
 
 def skewed_rows(count=240, seed=3):

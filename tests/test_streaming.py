@@ -135,6 +135,19 @@ def test_a_batch_that_fails_halfway_counts_once(spark, monkeypatch, inbox, app,
     assert_matches_sql(job(spark, inbox, app), inbox, STATEMENTS[job])
 
 
+def test_a_batch_whose_cache_is_lost_is_recomputed_to_the_same(spark, monkeypatch, inbox, app):
+    set_aside = Quarantine.append
+
+    def set_aside_and_lose_the_cache(*arguments):
+        set_aside(*arguments)
+        spark.catalog.clearCache()
+
+    monkeypatch.setattr(Quarantine, "append", set_aside_and_lose_the_cache)
+    for part in deliveries()[1:]:
+        result = services.atp_cumulative_stream(spark, write_tables(inbox, part), app)
+    assert_matches_sql(result, inbox, services_sql.LAST_CUMULATIVE_PROJECTIONS)
+
+
 def test_a_restart_adds_nothing_and_a_new_id_starts_afresh(spark, awkward_dir, app):
     once = changelogs.atp_updates_stream(spark, awkward_dir, app).count()
     assert changelogs.atp_updates_stream(spark, awkward_dir, app).count() == once
