@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -50,6 +51,8 @@ _OPTION_TYPES: dict[str, dict[str, Any]] = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name and return the exit code."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("keytide").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"keytide {options.job}")
     try:
         options.run(spark, options)
@@ -108,6 +111,9 @@ def _add_application_options(command: argparse.ArgumentParser) -> None:
         "--application-id", required=True, help="the same id resumes; a new one starts afresh"
     )
     command.add_argument("--checkpoints", help="default: a folder under spark.checkpoint.dir")
+    command.add_argument(
+        "--interval", default=Application.interval, help="between batches; default: %(default)s"
+    )
     command.add_argument(
         "--drain", action="store_true", help="stop once the present input has been processed"
     )
@@ -130,7 +136,11 @@ def _run_on_broker(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _application(options: argparse.Namespace) -> Application:
     return Application(
-        options.application_id, options.output, options.checkpoints, follow=not options.drain
+        options.application_id,
+        options.output,
+        options.checkpoints,
+        follow=not options.drain,
+        interval=options.interval,
     )
 
 

@@ -38,7 +38,8 @@ class Fold:
     """A start value and a step rule, ``step(state, value) -> state``.
 
     Both see plain Python values, with dicts for structs. ``step`` must be deterministic and must
-    return a new state rather than change the one it was given.
+    return a new state rather than change the one it was given. It may be tried on a record with a
+    guessed state before it is given the true one.
     """
 
     state_type: DataType | str

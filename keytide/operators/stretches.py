@@ -11,6 +11,7 @@ any choice of cuts gives the same results.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from keytide.scratch import input_bytes
+
+logger = logging.getLogger(__name__)
+
 STRETCH = "_stretch"
 
 MIN_ROWS_SETTING = "spark.keytide.minStretchRows"
@@ -76,7 +81,7 @@ def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     settings = records.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    guessed_rows = _stored_bytes(records) // _STORED_BYTES_PER_ROW
+    guessed_rows = input_bytes(records) // _STORED_BYTES_PER_ROW
     if guessed_rows < 2 * min_rows:
         return Stretches()
 
@@ -99,14 +104,9 @@ def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     if not found.key_hashes:
         return Stretches()
 
-    is_hot = key_hash.isin(sorted(set(found.key_hashes)))
-    return Stretches(is_hot, point, _search_tree(found.cuts, points.schema[0].dataType))
-
-
-def _stored_bytes(records: DataFrame) -> int:
-    """The size that Spark reports for the inputs of ``records``; huge where it does not know."""
-    inputs = records._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    hot = sorted(set(found.key_hashes))
+    logger.info("cutting %d hot values of %s in %d places", len(hot), list(keys), len(found.cuts))
+    return Stretches(key_hash.isin(hot), point, _search_tree(found.cuts, points.schema[0].dataType))
 
 
 def _pick_cuts(sample: DataFrame, least_step: int, most_cuts: int) -> Row:

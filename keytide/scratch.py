@@ -38,6 +38,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/keytide/{label}-{uuid.uuid4().hex}"
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size that Spark reports for what ``rows`` is computed from; huge if it does not know."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a small table inside a loop."""
     shared_folder(rows.sparkSession)

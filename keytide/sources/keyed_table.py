@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.scratch import input_bytes
 from keytide.sources.stored_table import BatchId, StoredTable
 
 # Keys are broadcast as 8-byte hashes, so this bounds a broadcast however long the keys are.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# A table smaller than this is shuffled in less time than it takes to count the wanted keys.
+SMALL_TABLE_BYTES = 32 * 2**20
+
 _COMMIT = "_commit"
 _DELETED = "_deleted"
 
@@ -72,7 +76,7 @@ class KeyedTable:
         rows = self._stored.read()
         names = wanted.columns
         wanted = wanted.distinct()
-        if wanted.count() <= MAX_BROADCAST_KEYS:
+        if input_bytes(rows) > SMALL_TABLE_BYTES and wanted.count() <= MAX_BROADCAST_KEYS:
             hashes = F.broadcast(wanted.select(F.xxhash64(*names).alias("_wanted")))
             rows = rows.join(hashes, F.xxhash64(*names) == F.col("_wanted"), "left_semi")
         return self._current(rows).join(wanted, names, "left_semi")

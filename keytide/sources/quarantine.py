@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import reprlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keytide.errors import InvalidRecordError
 from keytide.sources.stored_table import BatchId, StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 class Quarantine:
     """The table ``<output>/quarantine``. In strict mode a rejected record is an error instead."""
@@ -27,6 +30,7 @@ class Quarantine:
         if not rejected.isEmpty():
             self._stop_if_strict(rejected)
             self.table.append(rejected.distinct(), batch)
+            logger.warning("batch %d had invalid records; see %s", batch.number, self.table.path)
 
     def _stop_if_strict(self, rejected: DataFrame) -> None:
         record = rejected.first() if self._strict else None

@@ -15,16 +15,20 @@ streaming checkpoints, this needs atomic renames and one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytide.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 _PREFIX = "commit-"
 _DESCRIPTION = "_commit.json"
 
@@ -48,6 +52,11 @@ class Commit:
     """The last micro-batch written by each application."""
     notes: dict[str, Any]
 
+    def covers(self, file_path: Column) -> Column:
+        """Whether a file below the table's folder has not been replaced as of this commit."""
+        number = F.regexp_extract(file_path, rf".*/{_PREFIX}(\d+)/", 1)
+        return number.try_cast("bigint") >= self.first
+
 
 class StoredTable:
     """A Parquet table that can be replaced or appended to safely.
@@ -135,6 +144,7 @@ class StoredTable:
         self._files.rename(pending, self._folder(number))
         self._head = commit
         self._written.add(number)
+        logger.info("wrote %s", self._folder(number))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number:010d}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytide.errors import SchemaMismatchError
@@ -42,7 +43,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file is new if it has not been read, however old its modification time is.
     reader = reader.option("maxFileAge", "36500d")
     # The file source wants a folder or a glob; a one-name glob also matches a single file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    stream = reader.parquet(table_path(data_dir, "{" + name + "}"))
+    head = StoredTable(spark, table_path(data_dir, name)).head()
+    return stream if head is None else stream.where(head.covers(F.col("_metadata.file_path")))
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:

@@ -39,6 +39,8 @@ class Application:
     """Defaults to a folder under ``spark.checkpoint.dir``."""
     follow: bool = False
     """Run until stopped, rather than until the input that is there now has been processed."""
+    interval: str = "5 seconds"
+    """How often a following application looks for new input."""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.id):
@@ -80,10 +82,9 @@ class Application:
 
         writer = stream.writeStream.queryName(self.id).outputMode(mode).foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.home(spark)}/query")
-        if not self.follow:
-            writer = writer.trigger(availableNow=True)
+        trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         with _state_store_defaults(spark):
-            query = writer.start()
+            query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         except StreamingQueryException as failure:

@@ -67,8 +67,9 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, tmp_path, monke
     wanted = spark.createDataFrame([(key,) for key in (1, 1, 2, 3, 4, 5, 77)], "key int")
     matches = [(key, expected[key]) for key in range(1, 6) if expected.get(key) is not None]
     assert_rows(table.lookup(wanted), matches)
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 2)
-    assert_rows(table.lookup(wanted), matches)
+    for limit in ("SMALL_TABLE_BYTES", "MAX_BROADCAST_KEYS"):
+        monkeypatch.setattr(keyed_table, limit, 2)
+        assert_rows(table.lookup(wanted), matches)
 
 
 def test_a_new_application_starts_a_keyed_table_afresh(spark, tmp_path):

@@ -17,7 +17,8 @@ from keytide.schemas import KEY
 from keytide.sources.keyed_table import KeyedTable
 from keytide.sources.logs import Logs
 from keytide.sources.quarantine import Quarantine
-from keytide.sources.stored_table import StoredTable
+from keytide.sources.stored_table import StoredTable, save_table
+from keytide.sources.tables import read_table, table_path
 from keytide.streaming import (
     archive,
     archive_sql,
@@ -111,6 +112,13 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, small_dir, app):
     assert_matches_sql(Quarantine(spark, app.output).table.read(), small_dir, UNDECODABLE_RECORDS)
 
 
+def test_the_replaced_part_of_a_stored_table_is_not_streamed(spark, awkward_dir, inbox, app):
+    for name in ("stock_log", "order_log", "order_log"):
+        save_table(read_table(spark, awkward_dir, name), table_path(inbox, name))
+    updates = changelogs.atp_updates_stream(spark, inbox, app)
+    assert_matches_sql(updates, awkward_dir, changelogs_sql.CUMULATIVE_UPDATES)
+
+
 @pytest.mark.parametrize(
     "job, sink, method",
     [
@@ -210,7 +218,7 @@ def test_a_strict_service_stops_before_publishing(spark, inbox, app, service, va
 
 
 def test_a_following_service_runs_until_it_is_stopped(spark, inbox, app):
-    live = Application(app.id, app.output, app.checkpoints, follow=True)
+    live = Application(app.id, app.output, app.checkpoints, follow=True, interval="1 second")
     published = StoredTable(spark, f"{app.output}/projection-stream")
     results = []
 
