@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The few Hadoop file system calls needed to publish and find Parquet folders."""
+    """The few Hadoop file system calls needed to publish and find Parquet folders.
+
+    Nothing here overwrites, and an instance can remove only the folders that it made.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -35,13 +39,31 @@ class FileSystem:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str) -> None:
-        """Give ``source`` a name that nothing has yet."""
-        if self.exists(target):
-            raise FileExistsError(f"{target} exists; is another job writing to the same table?")
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+    def make_folder(self, path: str) -> None:
+        """Create a folder that does not exist yet."""
+        self._require_absent(path)
+        self._hadoop.mkdirs(self._path(path))
+        self._made.add(path)
+
+    def rename(self, folder: str, target: str) -> None:
+        """Give a folder made here a name that nothing has yet."""
+        self._require_own(folder)
+        self._require_absent(target)
+        if not self._hadoop.rename(self._path(folder), self._path(target)):
+            raise OSError(f"could not rename {folder} to {target}")
+        self._made.remove(folder)
+        self._made.add(target)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder made here, with its content."""
+        self._require_own(folder)
+        self._hadoop.delete(self._path(folder), True)
+        self._made.remove(folder)
+
+    def _require_absent(self, path: str) -> None:
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists; is another job writing to the same table?")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder. Callers pass only folders that they created in the same run."""
-        self._hadoop.delete(self._path(path), True)
+    def _require_own(self, folder: str) -> None:
+        if folder not in self._made:
+            raise PermissionError(f"{folder} was not made by this run")

@@ -70,6 +70,8 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._files = FileSystem(spark, self._folder)
+        self._files.make_folder(self._folder)
         self._tables = 0
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -83,4 +85,4 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        FileSystem(self._spark, self._folder).remove(self._folder)
+        self._files.remove(self._folder)

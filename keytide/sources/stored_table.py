@@ -139,7 +139,8 @@ class StoredTable:
             notes=notes,
         )
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending, partitionBy=list(partition_by) or None)
+        self._files.make_folder(pending)
+        rows.write.parquet(pending, mode="append", partitionBy=list(partition_by) or None)
         self._files.write_text(f"{pending}/{_DESCRIPTION}", json.dumps(asdict(commit)))
         self._files.rename(pending, self._folder(number))
         self._head = commit

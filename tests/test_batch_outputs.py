@@ -13,6 +13,7 @@ from keytide.errors import InvalidRecordError, SchemaMismatchError
 from keytide.plans import audits, availability, keyed_tables, refresh, refresh_sql, topics
 from keytide.plans.topics_sql import REPLAYED_PROJECTIONS, UNDECODABLE_RECORDS
 from keytide.schemas import SIDES, TOPIC_COLUMNS
+from keytide.sources.logs import Logs
 from keytide.sources.logs_sql import LOGS
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import StoredTable
@@ -101,6 +102,11 @@ def test_strict_jobs_stop_on_an_undecodable_record(spark, awkward_dir, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_payload_of_nulls_is_not_reported_as_a_tombstone(spark, awkward_dir):
+    expected = f"WITH {LOGS} SELECT side, seq, product_key FROM logged WHERE is_tombstone"
+    assert_matches_sql(Logs(spark, awkward_dir).tombstones().drop("reason"), awkward_dir, expected)
+
+
 def test_merging_the_same_log_again_leaves_the_stock_table_unchanged(spark, awkward_dir, tmp_path):
     output = write_tables(tmp_path, {"stock_log": awkward_tables()["stock_log"]})
     actions = keyed_tables.merge_stock_table(spark, awkward_dir, output=output)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from keytide.filesystem import FileSystem
 from keytide.scratch import Scratch, shared_folder
 from keytide.sources import keyed_table
 from keytide.sources.keyed_table import KeyedTable
@@ -112,6 +113,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_folder_from_elsewhere_is_never_removed(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.make_folder(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.remove(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
