@@ -17,6 +17,8 @@ from keytide.filesystem import FileSystem
 from keytide.schemas import TABLE_SCHEMAS
 from keytide.sources.stored_table import StoredTable
 
+MAX_FILES_SETTING = "spark.keytide.maxFilesPerTrigger"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` lies in a data folder."""
@@ -34,14 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: each micro-batch takes the files that appeared since the last.
 
-    The table may appear later, but ``data_dir`` must exist, or a typing error would pass for a
-    quiet day.
+    ``MAX_FILES_SETTING`` limits how many, oldest first. The table may appear later, but
+    ``data_dir`` must exist, or a typing error would pass for a quiet day.
     """
     if not FileSystem(spark, data_dir).exists(data_dir):
         raise FileNotFoundError(f"the input folder {data_dir} does not exist")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
     # A file is new if it has not been read, however old its modification time is.
     reader = reader.option("maxFileAge", "36500d")
+    max_files = spark.conf.get(MAX_FILES_SETTING, None)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source wants a folder or a glob; a one-name glob also matches a single file.
     stream = reader.parquet(table_path(data_dir, "{" + name + "}"))
     head = StoredTable(spark, table_path(data_dir, name)).head()

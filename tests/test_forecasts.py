@@ -4,26 +4,10 @@ import numpy as np
 import pytest
 
 from keytide.plans.forecasts import DEFAULT_CUTOFF, demand_forecast, shortage_risk
-from keytide.plans.rules_sql import cumulative_steps
-from keytide.sources.logs_sql import LOGS
+from keytide.plans.forecasts_sql import SHORTAGE_OUTCOMES, WEEKLY_DEMAND
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.tables import read_rows, utc, write_tables
 
-WEEKLY_DEMAND = f"""
-WITH {LOGS}, wanted AS (SELECT *, greatest(quantity, 0) AS demand FROM placed)
-SELECT product_key,
-       sum(if(arrived_at >= '2024-04-15' AND arrived_at < '2024-04-22', demand, 0)) AS last_week,
-       sum(if(arrived_at >= '2024-04-22' AND arrived_at < '2024-04-29', demand, 0)) AS actual
-FROM wanted GROUP BY product_key HAVING min(arrived_at) < '2024-04-22'"""
-
-SHORTAGE_OUTCOMES = f"""
-WITH {LOGS},
-at_cutoff AS (FROM records WHERE arrived_at < '2024-04-22'),
-week_later AS (FROM records WHERE arrived_at < '2024-04-29')
-SELECT product_key, a.quantity, b.quantity < 0 AS went_short
-FROM {cumulative_steps("at_cutoff")} a JOIN {cumulative_steps("week_later")} b USING (product_key)
-WHERE a.is_final AND b.is_final AND a.quantity >= 0"""
-
 
 @pytest.fixture(scope="module")
 def past_dir(medium_dir, tmp_path_factory):

@@ -18,7 +18,7 @@ from keytide.sources.keyed_table import KeyedTable
 from keytide.sources.logs import Logs
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import StoredTable, save_table
-from keytide.sources.tables import read_table, table_path
+from keytide.sources.tables import MAX_FILES_SETTING, read_table, table_path
 from keytide.streaming import (
     archive,
     archive_sql,
@@ -106,6 +106,16 @@ def test_files_delivered_backwards_and_twice_revive_nothing(spark, awkward_dir,
     assert_matches_sql(table, awkward_dir, tables_sql.AVAILABILITY_WITH_POSITIONS)
 
 
+def test_a_backlog_can_be_worked_off_file_by_file(spark, configure, awkward_dir, inbox, app):
+    configure(MAX_FILES_SETTING, 1)
+    for part in deliveries():
+        write_tables(inbox, part)
+        time.sleep(0.05)
+    alerts = changelogs.shortage_alerts_stream(spark, inbox, app)
+    assert StoredTable(spark, f"{app.output}/alerts").head().number == 3
+    assert_matches_sql(alerts, awkward_dir, changelogs_sql.SHORTAGE_ALERTS)
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, small_dir, app):
     result = services.atp_cumulative_stream(spark, small_dir, app)
     assert_matches_sql(result, small_dir, services_sql.LAST_CUMULATIVE_PROJECTIONS)
