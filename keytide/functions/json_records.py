@@ -97,7 +97,7 @@ def parse_object(column: str, members: Sequence[Member]) -> Column:
              WHEN NOT is_valid_utf8({text}) THEN {_refused("not_object")}
              WHEN {text} RLIKE r'\A\{{{usual}\}}\z' THEN {_accepted(members, usual_values)}
              ELSE transform(array({_sealed_document(text, members)}),
-                            document -> {_judge_document("document", text, members)})[0] END""")
+                            document -> {_inspect_document("document", text, members)})[0] END""")
 
 
 def print_object(column: str, members: Sequence[Member]) -> Column:
@@ -124,7 +124,7 @@ def _sealed_document(text: str, members: Sequence[Member]) -> str:
                       'columnNameOfCorruptRecord', 'damage'))"""
 
 
-def _judge_document(document: str, text: str, members: Sequence[Member]) -> str:
+def _inspect_document(document: str, text: str, members: Sequence[Member]) -> str:
     record, seal = (f"get({document}.sealed, {place})" for place in (0, 1))
     is_object = f"""
         {document}.damage IS NULL AND size({document}.sealed) = 2 AND {record} IS NOT NULL

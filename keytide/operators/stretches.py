@@ -81,6 +81,9 @@ def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]
     """
     settings = records.sparkSession.conf
     min_rows = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    if not keys:
+        # Nothing but stretches spreads a single history over tasks, so even a short one is cut.
+        min_rows = min(min_rows, _POINTS_PER_STRETCH)
     guessed_rows = input_bytes(records) // _STORED_BYTES_PER_ROW
     if guessed_rows < 2 * min_rows:
         return Stretches()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from keytide.errors import InvalidRecordError
+from keytide.filesystem import FileSystem
 from keytide.scratch import cached, is_single_machine, new_folder, shared_folder
 from keytide.sources.stored_table import BatchId
 
@@ -63,6 +65,7 @@ class Application:
         is named after the id, by which another thread can find it in ``spark.streams`` and stop it.
         """
         spark = stream.sparkSession
+        signature = self._signature(spark)
         refusals: list[InvalidRecordError] = []
         idle = True
 
@@ -75,7 +78,7 @@ class Application:
                 if mode == "update":
                     batch.count()
                 try:
-                    handle(batch, BatchId(self.id, number))
+                    handle(batch, BatchId(signature, number))
                 except InvalidRecordError as refusal:
                     refusals.append(refusal)
                     raise
@@ -97,6 +100,18 @@ class Application:
             # An application that has had no input yet leaves empty outputs, not missing ones.
             process(spark.createDataFrame([], stream.schema), -1)
 
+    def _signature(self, spark: SparkSession) -> str:
+        """The name under which sinks remember this application's batches.
+
+        It is kept with the checkpoint. If that is lost, batch numbers start again under a new name,
+        so that sinks do not mistake the new batches for ones they already have.
+        """
+        path = f"{self.home(spark)}/signature"
+        files = FileSystem(spark, path)
+        if not files.exists(path):
+            files.write_text(path, f"{self.id}:{uuid.uuid4().hex}")
+        return files.read_text(path)
+
 
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:

@@ -29,6 +29,8 @@ FAULTS = {
     b" \r\n\t" + reading() + b"\n": None,
     b'{"quantity":2,"checkedAt":1,"produc\\u0074":"j\\u0061r"}': None,
     reading(product='""'): None,
+    reading(product='"quantity"'): None,
+    reading(product='":9,},"'): None,
     reading(product='"\\ud83c\\udf75 \\/ \\" \\u0000"'): None,
     reading(more=',"seal":1,"extra":{"a":1,"a":[null]}'): None,
     reading(quantity="-1.5E+3"): None,

@@ -175,6 +175,14 @@ def test_a_restart_adds_nothing_and_a_new_id_starts_afresh(spark, awkward_dir, a
     assert (both.count(), both.distinct().count()) == (2 * once, once)
 
 
+def test_batches_are_not_skipped_after_the_checkpoint_is_lost(spark, tmp_path, inbox, app):
+    first, second, _ = deliveries()
+    tables.atp_serving_table_stream(spark, write_tables(inbox, first), app)
+    rebuilt = Application(app.id, app.output, str(tmp_path / "elsewhere"))
+    table = tables.atp_serving_table_stream(spark, write_tables(inbox, second), rebuilt)
+    assert_matches_sql(table, inbox, tables_sql.DEPOT_AVAILABILITY)
+
+
 def test_the_join_forgets_a_key_with_both_sides_deleted(spark, inbox, app):
     day = utc(2024, 3, 4)
 
