@@ -52,6 +52,13 @@ def keyed_records(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NULL AND product_key IS NOT NULL")
 
 
+def shed_bytes(decoded: DataFrame) -> DataFrame:
+    """Keep the raw bytes only where the quarantine needs them, before storing or caching."""
+    return decoded.withColumns(
+        {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in _BYTES}
+    )
+
+
 def ingest_topics(
     topics: Topics, quarantine: Quarantine, scratch: Scratch, *, keep_bytes: bool = False
 ) -> DataFrame:
@@ -61,10 +68,6 @@ def ingest_topics(
     records shed their raw bytes unless ``keep_bytes`` is set.
     """
     decoded = decode_topics({side: records.distinct() for side, records in topics.items()})
-    if not keep_bytes:
-        decoded = decoded.withColumns(
-            {name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in _BYTES}
-        )
-    decoded = scratch.keep(decoded)
+    decoded = scratch.keep(decoded if keep_bytes else shed_bytes(decoded))
     quarantine.replace(rejected_records(decoded))
     return decoded.where("reason IS NULL")

@@ -29,6 +29,7 @@ from keytide.sources.topics import (
     decode_topics,
     keyed_records,
     rejected_records,
+    shed_bytes,
     stream_topics,
 )
 from keytide.streaming.application import Application, Handler
@@ -166,7 +167,7 @@ def _serve_each_record(
         quarantine.append(rejected_records(records), batch)
         apply(keyed_records(records), batch)
 
-    app.run(decoded, handle)
+    app.run(shed_bytes(decoded), handle)
 
 
 def _fault_tombstones(decoded: DataFrame) -> DataFrame:
