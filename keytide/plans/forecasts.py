@@ -62,18 +62,21 @@ def demand_forecast(
     """Each product's forecast demand in the week from ``cutoff``, beside the actual demand.
 
     Demand is the sum of positive order quantities. The forecast is the product's median week plus a
-    learned linear correction. Reweighted least squares fits it towards least absolute error, so
-    that a freak order counts no more than any other miss. Without history nothing is corrected.
+    learned linear correction, fitted towards least absolute error by reweighted least squares. No
+    example has more pull than one at the 99th percentile of demand, so a freak order cannot take
+    over the fit. Without history nothing is corrected.
     """
     examples = Scratch(spark).keep(_demand_examples(Logs(spark, data_dir).clean(ORDER), cutoff))
     training = _with_feature_vector(examples.where("week < 0 AND mean > 0"), _DEMAND_FEATURES)
     forecast = F.col("median")
-    if not training.isEmpty():
+    high_demand = training.agg(F.percentile_approx("mean", 0.99)).first()[0]
+    if high_demand is not None:
+        pull = F.least(F.lit(1.0), high_demand / F.col("mean"))
         labelled = training.withColumn("label", F.expr("actual - median"))
         regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
         for _ in range(_REWEIGHTED_FITS):
             miss = F.abs(F.col("actual") - forecast) + F.sqrt(1 + F.col("median"))
-            model = regression.fit(labelled.withColumn("weight", 1 / miss))
+            model = regression.fit(labelled.withColumn("weight", pull / miss))
             forecast = F.col("median") + _linear_score(model, _DEMAND_FEATURES)
     return examples.where("week = 0").select(
         *KEY, "last_week", "actual", F.greatest(forecast, F.lit(0.0)).alias("forecast")

@@ -54,7 +54,7 @@ class Logs:
 
     def tombstones(self) -> DataFrame:
         """Both sides' tombstones as quarantine entries, for rules that have no deletes."""
-        # Naming one field lets Parquet read that column alone, and skip blocks without nulls.
+        # Parquet counts nulls per field, so naming one lets it skip blocks without tombstones.
         is_tombstone = "payload IS NULL AND payload.quantity IS NULL"
         found = merge_sides({side: self.raw(side).where(is_tombstone) for side in SIDES})
         return found.selectExpr("side", "seq", *self.keys, "'tombstone' AS reason")

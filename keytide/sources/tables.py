@@ -1,7 +1,7 @@
 """Read the input tables under their declared schemas, whole or as streams.
 
 Table ``name`` lies at ``<data_dir>/<name>.parquet``. That may be one file, a folder of files or a
-stored table written by another job.
+stored table written by another job; once a folder has commits, only they count.
 """
 
 from __future__ import annotations

@@ -23,14 +23,17 @@ def predictions(result):
     return {row[0]: row[-1] for row in rows_of(result)}
 
 
-def test_the_demand_forecast_beats_naive_ones_without_looking_ahead(spark, medium_dir, past_dir):
-    result = demand_forecast(spark, medium_dir)
-    assert_matches_sql(result.drop("forecast"), medium_dir, WEEKLY_DEMAND)
-
+def assert_beats_naive_forecasts(result):
     last_week, actual, forecast = np.array([row[1:] for row in rows_of(result)]).T
     error = np.abs(forecast - actual).sum()
     assert error < np.abs(last_week - actual).sum()
     assert error < 0.8 * np.abs(np.median(actual) - actual).sum()
+
+
+def test_the_demand_forecast_beats_naive_ones_without_looking_ahead(spark, medium_dir, past_dir):
+    result = demand_forecast(spark, medium_dir)
+    assert_matches_sql(result.drop("forecast"), medium_dir, WEEKLY_DEMAND)
+    assert_beats_naive_forecasts(result)
     assert predictions(demand_forecast(spark, past_dir)) == pytest.approx(predictions(result))
 
 
@@ -44,6 +47,13 @@ def test_one_freak_order_does_not_spoil_the_other_forecasts(spark, medium_dir, t
     assert disturbed == pytest.approx(predictions(demand_forecast(spark, medium_dir)), abs=1)
 
 
+def test_a_freak_first_order_does_not_take_over_the_fit(spark, medium_dir, tmp_path):
+    record = {"seq": -1, "product_key": "freak", "arrived_at": utc(2024, 3, 27)}
+    freak = {**record, "payload": {"product": "freak", "quantity": 1e12}}
+    data_dir = write_tables(tmp_path, {"order_log": [*read_rows(medium_dir, "order_log"), freak]})
+    assert_beats_naive_forecasts(demand_forecast(spark, data_dir))
+
+
 def test_the_shortage_risk_ranks_products_without_looking_ahead(spark, medium_dir, past_dir):
     result = shortage_risk(spark, medium_dir)
     assert_matches_sql(result.drop("risk"), medium_dir, SHORTAGE_OUTCOMES)
