@@ -29,9 +29,10 @@ MIN_ROWS_SETTING = "spark.keytide.minStretchRows"
 DEFAULT_MIN_ROWS = 25_000
 
 # Several stretches per shuffle partition even out their placement by hash. The upper limit bounds
-# the sample, the cut points embedded in a plan and every table with a row per stretch.
+# the sample, the cut points embedded in a plan and every table with a row per stretch. It still
+# cuts a trillion rows into pieces of thirty million.
 _STRETCHES_PER_PARTITION = 4
-_MOST_STRETCHES_WANTED = 8192
+_MOST_STRETCHES_WANTED = 32_768
 _POINTS_PER_STRETCH = 25
 
 # The number of rows is guessed from the stored size. They are counted only if the sample shows the

@@ -67,14 +67,14 @@ class TestStretches:
         assert 16 < len(self.stretch_sizes(records, ["id"])) < 48
 
     def test_thousands_of_cuts_still_give_a_workable_plan(self, spark, configure, tiny_stretches):
-        records = spark.range(120_000).selectExpr("id", "id % 2 AS key")
-        configure("spark.sql.shuffle.partitions", 5000)
+        records = spark.range(240_000).selectExpr("id", "id % 2 AS key")
+        configure("spark.sql.shuffle.partitions", 20_000)
         stretches = find_stretches(records, ["key"], ["id"])
         configure("spark.sql.shuffle.partitions", 8)
-        assert 4096 < stretches.label(records).select(STRETCH).distinct().count() <= 8192
+        assert 16_384 < stretches.label(records).select(STRETCH).distinct().count() <= 32_768
         state = {"place": total(F.lit(1))}
         steps = changelog(records, ["key"], ["id"], state, stretches=stretches)
-        assert steps.where("place = id DIV 2 + 1").count() == 120_000
+        assert steps.where("place = id DIV 2 + 1").count() == 240_000
 
 
 class TestKeyed:
