@@ -19,6 +19,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, as libraries other than Hadoop need it."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
         matches = self._hadoop.globStatus(self._path(pattern))
