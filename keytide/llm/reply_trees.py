@@ -59,8 +59,8 @@ def best_paths(messages: DataFrame, scratch: Scratch, *, branches: int = 1) -> D
     )
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("turns"), "leaf_id")
     ranked = paths.where("NOT endless").withColumn("branch", F.row_number().over(best_first))
-    chosen = steps.join(ranked.where(F.col("branch") <= branches), _PATH).join(messages, _MESSAGE)
-    return chosen.selectExpr(
+    chosen = steps.join(ranked.where(F.col("branch") <= branches), _PATH)
+    return chosen.join(messages.drop("score"), _MESSAGE).selectExpr(
         "conv_id", "branch", "score", "turns - 1 - height AS turn", "message_id", "role", "text"
     )
 
