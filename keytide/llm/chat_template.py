@@ -59,11 +59,11 @@ def format_conversations(
 def parse_turns(formatted: Column) -> Column:
     """The array of ``role`` and ``text`` that a ``formatted`` conversation was made from."""
     roles, texts = (F.regexp_extract_all(formatted, F.lit(_TURN), group) for group in (1, 2))
-    return F.zip_with(
-        roles,
-        texts,
-        lambda role, text: F.struct(F.url_decode(role).alias("role"), _unescape(text).alias("text")),
-    )
+
+    def turn(role: Column, text: Column) -> Column:
+        return F.struct(F.url_decode(role).alias("role"), _unescape(text).alias("text"))
+
+    return F.zip_with(roles, texts, turn)
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:

@@ -43,7 +43,8 @@ def token_export(
     """Write the corpus as token files to ``output``, and report each document as read back."""
     docs = read_documents(spark, data_dir)
     folder = output or new_folder(spark, "tokens")
-    shards = max(spark.sparkContext.defaultParallelism, input_bytes(docs) // _STORED_BYTES_PER_SHARD)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(cores, input_bytes(docs) // _STORED_BYTES_PER_SHARD)
     loaded = Vocabulary.load(spark, vocabulary or default_vocabulary())
     write_token_files(docs, folder, loaded, end_id=end_id, shards=shards)
     return _with_checksum(read_token_files(spark, folder))

@@ -113,10 +113,11 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     """The sequence and the offset of each piece, placed in the order given."""
     if not np.all((lengths > 0) & (lengths <= capacity.tokens)):
         raise ValueError(f"a piece must have between 1 and {capacity.tokens} tokens")
-    limits = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2])
+    attention = capacity.attention * capacity.tokens**2
+    limits = np.array([capacity.tokens, capacity.documents, attention], float)
     weights = np.array(capacity.weights) / limits**2
     demands = np.stack([lengths, np.ones(len(lengths)), lengths**2])
-    unused = np.repeat(limits[:, None].astype(float), len(lengths), axis=1)
+    unused = np.repeat(limits[:, None], len(lengths), axis=1)
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     opened = 0
     for piece, demand in enumerate(demands.T):

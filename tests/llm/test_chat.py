@@ -89,7 +89,7 @@ def test_any_text_and_role_come_back_and_only_assistants_are_masked(spark):
         {"turns": parse_turns(formatted), "loss": masked_texts(formatted, F.col("loss_mask"))}
     )
     for row in conversations.collect():
-        own = [(role or "", text or "") for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        own = [(role or "", text or "") for conv, _, role, text in rows if conv == row.conv_id]
         assert row.turns == own
         assert row.formatted.count("<|") == 2 * len(own)
         assert row.loss == [text for role, text in own if role == "assistant"]

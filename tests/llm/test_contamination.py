@@ -32,7 +32,7 @@ def contained(rows, items, threshold):
 
 
 def planted_corpus():
-    """Items of all sizes, some with one opening, planted whole, cut short or with a word changed."""
+    """Items of all sizes, some with one opening, planted whole, cut short or edited."""
     rng = random.Random(8)
     texts = [prose(rng, length) for length in (5, 6, 9, 12, 13, 20, 21, 36, 37, 90, 400)]
     texts += [f"which of the following is true of {prose(rng, size)}" for size in range(12)]

@@ -9,7 +9,7 @@ from keytide.scratch import shared_folder
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, odd_rows
 
-FILTERS = corpus_pipeline.STAGES[:-1]
+FILTERS = dict(corpus_pipeline.STAGES[:-1])
 
 
 def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, small_dir, tmp_path):
@@ -36,7 +36,7 @@ def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, small_dir
     assert len(set(Path(shared_folder(spark)).glob("keytide/scratch-*")) - before) == 1
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in FILTERS], ids=[name for name, _ in FILTERS])
+@pytest.mark.parametrize("stage", FILTERS.values(), ids=FILTERS)
 def test_a_filter_returns_some_of_its_odd_rows_unchanged(spark, small_dir, stage):
     rows = [(*row, lang) for row in odd_rows() for lang in ("en", "en", None)]
     docs = documents(spark, rows, ", lang string")
