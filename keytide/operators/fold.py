@@ -4,53 +4,76 @@ Prefer ``keytide.operators.aggregates`` where a rule is associative: it stays in
 fold is for rules that are not, such as accepting an order only while stock lasts.
 
 Spark partitions and sorts the records, and the rule walks over Arrow batches holding one state at
-a time, so memory does not grow with a key. A hot key is cut into stretches that are folded in
-parallel, first from a guessed state and then from the state on which the previous stretch ended,
-until no starting state changes. The result is exactly that of one sequential pass. A rule that
-forgets (a reset, a decay) settles in two or three passes. One that never forgets needs a pass per
-stretch, so keep counters and totals out of the state and aggregate the changelog instead.
+a time, so memory does not grow with a key. The result is always that of one sequential pass. A hot
+key is folded as parallel stretches wherever the state at their starts can be known:
+
+- a rule with ``resets`` is cut at those records, and takes one pass;
+- a rule with ``merge`` folds each stretch from the start and merges the outcomes, in two passes;
+- any other rule is tried on each stretch from the start, and again from the outcome of the stretch
+  before. As far as the two agree, the rule forgets and the outcomes are true. The rest of the key
+  is left in one piece for the third and last pass.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from keytide.functions.exact_json import to_exact_json
+from keytide.operators.keyed import IS_RECORD, mark_records
 from keytide.operators.stretches import STRETCH, find_stretches
 from keytide.scratch import cached, checkpointed
 
 STATE = "state"
 
-# After this many passes a guess is unlikely to pay off, so a stretch waits for the one before it.
-_GUESSING_PASSES = 4
-
 
 @dataclass(frozen=True)
 class Fold:
     """A start value and a step rule, ``step(state, value) -> state``.
 
-    Both see plain Python values, with dicts for structs. ``step`` must be deterministic and must
-    return a new state rather than change the one it was given. It may be tried on a record with a
-    guessed state before it is given the true one.
+    Both see plain Python values, with dicts for structs and maps. ``step`` must be deterministic
+    and must return a new state rather than change the one it was given. It may be tried on a
+    guessed state; an error stops the job only if it is raised under the true one.
     """
 
     state_type: DataType | str
     start: Any
     step: Callable[[Any, Any], Any]
+    resets: Callable[[Column], Column] | None = None
+    """Given the value column, true where the step's result does not depend on the state."""
+    merge: Callable[[Any, Any], Any] | None = None
+    """The state after two consecutive runs of records, from what each gives on its own."""
+    sees_key: bool = False
+    """Whether ``step`` gets a dict of ``key`` and ``value`` in place of the value."""
 
     @classmethod
     def reducing(cls, value_type: DataType | str, combine: Callable[[Any, Any], Any]) -> Fold:
         """A fold without a start value: the first value is kept, then ``combine(old, new)``."""
         return cls(value_type, None, lambda old, new: new if old is None else combine(old, new))
 
+    @classmethod
+    def aggregating(
+        cls,
+        state_type: DataType | str,
+        start: Any,
+        add: Callable[[Any, Any, Any], Any],
+        merge: Callable[[Any, Any], Any] | None = None,
+    ) -> Fold:
+        """A fold by ``add(key, value, state)``. A key of several columns comes as a dict."""
+
+        def step(state: Any, record: dict) -> Any:
+            return add(record["key"], record["value"], state)
+
+        return cls(state_type, start, step, merge=merge, sees_key=True)
+
 
 def fold_changelog(
     records: DataFrame,
@@ -63,21 +86,30 @@ def fold_changelog(
     """Every record with ``state``: its key's state after the step on column ``value``.
 
     ``saved`` has the key columns and ``state``; its keys continue from there, not from the start.
+    A null in the first order column is an error.
     """
-    stretches = find_stretches(records, keys, order)
-    rows = records.withColumn(STATE, F.lit(None).cast(fold.state_type))
-    if saved is not None:
-        rows = rows.unionByName(saved, allowMissingColumns=True)
-    groups = list(keys)
-    if stretches:
-        groups.append(STRETCH)
-        rows = stretches.label(rows)
-        needed = dict.fromkeys([*groups, *order, value, STATE])
-        with cached(rows.where(stretches.is_hot).select(*needed)) as hot:
-            starts = _settle(hot, keys, order, value, fold)
-        rows = rows.unionByName(starts, allowMissingColumns=True)
-    folded = _fold_groups(rows, groups, order, value, fold)
-    return folded.where(F.isnotnull(order[0])).select(*records.columns, STATE)
+    walk = _Walk(keys, order, value, fold)
+    steps = walk.steps(_independent_stretches(records, saved, walk))
+    return steps.where(IS_RECORD).select(*records.columns, STATE)
+
+
+def fold_table(
+    records: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    fold: Fold,
+    saved: DataFrame | None = None,
+) -> DataFrame:
+    """Each key's last ``state`` and its number of ``records``; no other state leaves Python."""
+    walk = _Walk(keys, order, value, fold)
+    needed = records.select(*dict.fromkeys([*keys, *order, value]))
+    outcomes = walk.outcomes(_independent_stretches(needed, saved, walk))
+    if STRETCH not in outcomes.columns:
+        return outcomes
+    return outcomes.groupBy(*keys).agg(
+        F.max_by(STATE, STRETCH).alias(STATE), F.sum("records").alias("records")
+    )
 
 
 def final_states(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,29 +117,63 @@ def final_states(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return steps.groupBy(*keys).agg(F.max_by(STATE, F.struct(*order)).alias(STATE))
 
 
-def _fold_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str, fold: Fold
-) -> DataFrame:
-    """Fold each group in order. A row with null order columns comes first and seeds the state."""
-    history = Window.partitionBy(*groups).orderBy(*order)
-    marks = {"_opens": F.row_number().over(history) == 1, "_seeds": F.isnull(order[0])}
-    marked = rows.withColumns(marks).sortWithinPartitions(*groups, *order)
-    start, step = fold.start, fold.step
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = start
-        for batch in batches:
-            is_seed = batch["_seeds"]
-            given = iter(_python_values(batch[STATE].filter(is_seed)))
-            values = iter(_python_values(batch[value].filter(pc.invert(is_seed))))
-            states = []
-            for opens, seeds in zip(_python_values(batch["_opens"]), _python_values(is_seed)):
-                state = next(given) if seeds else step(start if opens else state, next(values))
-                states.append(state)
-            place = batch.schema.get_field_index(STATE)
-            yield batch.set_column(place, STATE, pa.array(states, batch[STATE].type))
-
-    return marked.mapInArrow(walk, marked.schema)
+@dataclass(frozen=True)
+class _Walk:
+    """One pass of a fold over each key, or over each stretch if the rows are labelled.
+
+    A row that is no record has null order columns, so it comes first, and it seeds the state.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    value: str
+    fold: Fold
+
+    def steps(self, rows: DataFrame) -> DataFrame:
+        """Each row with the state after it."""
+        return self._run(rows, {"_wanted": F.lit(True)})
+
+    def outcomes(self, rows: DataFrame) -> DataFrame:
+        """The state at the end of each group, and its number of ``records``."""
+        history = Window.partitionBy(*self._groups(rows)).orderBy(*self.order)
+        so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+        marks = {
+            "_wanted": F.lead(F.lit(False), default=True).over(history),
+            "_records": F.count(IS_RECORD).over(so_far),
+        }
+        ends = self._run(rows, marks)
+        return ends.select(*self._groups(rows), STATE, F.col("_records").alias("records"))
+
+    def _groups(self, rows: DataFrame) -> list[str]:
+        return [*self.keys, STRETCH] if STRETCH in rows.columns else list(self.keys)
+
+    def _run(self, rows: DataFrame, marks: dict[str, Column]) -> DataFrame:
+        groups, value = self._groups(rows), self.value
+        marks["_opens"] = F.row_number().over(Window.partitionBy(*groups).orderBy(*self.order)) == 1
+        if self.fold.sees_key:
+            key = F.col(self.keys[0]) if len(self.keys) == 1 else F.struct(*self.keys)
+            marks["_keyed"] = F.struct(key.alias("key"), F.col(value).alias("value"))
+            value = "_keyed"
+        marked = rows.withColumns(marks).sortWithinPartitions(*groups, *self.order)
+        start, step = self.fold.start, self.fold.step
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            state = start
+            for batch in batches:
+                is_seed = batch[IS_RECORD].is_null()
+                given = iter(_python_values(batch[STATE].filter(is_seed)))
+                values = iter(_python_values(batch[value].filter(pc.invert(is_seed))))
+                states = []
+                for opens, seeds in zip(_python_values(batch["_opens"]), _python_values(is_seed)):
+                    state = next(given) if seeds else step(start if opens else state, next(values))
+                    states.append(state)
+                if batch["_wanted"].false_count:
+                    states = list(compress(states, _python_values(batch["_wanted"])))
+                    batch = batch.filter(batch["_wanted"])
+                place = batch.schema.get_field_index(STATE)
+                yield batch.set_column(place, STATE, pa.array(states, batch[STATE].type))
+
+        return marked.mapInArrow(walk, marked.schema)
 
 
 def _python_values(array: pa.Array) -> list:
@@ -117,44 +183,75 @@ def _python_values(array: pa.Array) -> list:
         return [dict(zip(names, row)) for row in zip(*map(_python_values, array.flatten()))]
     if array.null_count == 0 and array.type in (pa.bool_(), pa.int64(), pa.float64(), pa.string()):
         return array.to_numpy(zero_copy_only=False).tolist()
-    return array.to_pylist()
+    return array.to_pylist(maps_as_pydicts="strict")
 
 
-def _settle(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, fold: Fold
-) -> DataFrame:
-    """The true starting state of every stretch of the hot keys but each key's first.
+def _independent_stretches(records: DataFrame, saved: DataFrame | None, walk: _Walk) -> DataFrame:
+    """Records and seeds, in groups that can each be folded without waiting for another."""
+    stretches = find_stretches(records, walk.keys, walk.order)
+    if stretches and walk.fold.resets:
+        stretches = stretches.moved_to(records, walk.fold.resets(F.col(walk.value)))
+    rows = _with_empty_state(records, walk)
+    if saved is not None:
+        rows = rows.unionByName(saved.select(*walk.keys, STATE), allowMissingColumns=True)
+    if not stretches:
+        return rows
+    rows = stretches.label(rows)
+    if walk.fold.resets:
+        return rows
+    needed = dict.fromkeys([*walk.keys, STRETCH, *walk.order, walk.value, STATE, IS_RECORD])
+    hot = rows.where(stretches.is_hot).select(*needed)
+    return (_seed_by_merging if walk.fold.merge else _seed_by_guessing)(rows, hot, walk)
 
-    The loop's table has one row per stretch: the state it was folded from and the one it ended on.
-    Every pass settles at least the first unsettled stretch of each key, so the loop ends.
-    """
-    groups = [*keys, STRETCH]
-    chain = Window.partitionBy(*keys).orderBy(STRETCH)
-
-    def outcomes(stretch_rows: DataFrame) -> DataFrame:
-        return (
-            _fold_groups(stretch_rows, groups, order, value, fold)
-            .groupBy(*groups)
-            .agg(
-                F.first(F.when(F.col("_seeds"), F.struct(STATE)), ignorenulls=True).alias("seed"),
-                F.max_by(STATE, F.struct(*order)).alias("ended"),
-            )
-        )
-
-    is_unsettled = F.col("_follows") & ~F.col("seed").eqNullSafe(F.struct(STATE))
-    known = checkpointed(outcomes(rows))
-    for passes in itertools.count(1):
-        linked = known.withColumns(
-            {STATE: F.lag("ended").over(chain), "_follows": F.row_number().over(chain) > 1}
-        )
-        starts = linked.where("_follows").select(*groups, STATE)
-        is_due = is_unsettled
-        if passes >= _GUESSING_PASSES:
-            is_due &= ~F.lag(is_unsettled, default=False).over(chain)
-        due = linked.withColumn("_due", is_due).where("_due")
-        numbers = due.agg(F.collect_set(STRETCH)).first()[0]
-        if not numbers:
-            return starts
-        again = F.col(STRETCH).isin(numbers)
-        seeded = rows.unionByName(starts, allowMissingColumns=True).where(again)
-        known = checkpointed(known.where(~again).unionByName(outcomes(seeded)))
+
+def _with_empty_state(records: DataFrame, walk: _Walk) -> DataFrame:
+    empty = F.lit(None).cast(walk.fold.state_type)
+    return mark_records(records, walk.order).withColumn(STATE, empty)
+
+
+def _as_next_starts(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    following = F.lead(STRETCH).over(Window.partitionBy(*keys).orderBy(STRETCH))
+    return outcomes.select(*keys, following.alias(STRETCH), STATE).where(F.isnotnull(STRETCH))
+
+
+def _seed_by_merging(rows: DataFrame, hot: DataFrame, walk: _Walk) -> DataFrame:
+    merge = Fold.reducing(walk.fold.state_type, walk.fold.merge)
+    merging = _Walk(walk.keys, ["_place"], "_part", merge)
+    parts = walk.outcomes(hot).withColumnsRenamed({STRETCH: "_place", STATE: "_part"})
+    merged = merging.steps(_with_empty_state(parts, merging)).withColumnRenamed("_place", STRETCH)
+    return rows.unionByName(_as_next_starts(merged, walk.keys), allowMissingColumns=True)
+
+
+def _seed_by_guessing(rows: DataFrame, hot: DataFrame, walk: _Walk) -> DataFrame:
+    trying = replace(walk, fold=_guarded(walk.fold))
+    key, text = F.struct(*walk.keys), to_exact_json(F.col(STATE))
+    with cached(hot.withColumn(STATE, F.when(F.isnull(IS_RECORD), F.struct(STATE)))) as boxed:
+        guessed = checkpointed(trying.outcomes(boxed))
+        starts = _as_next_starts(guessed, walk.keys)
+        checked = trying.outcomes(boxed.unionByName(starts, allowMissingColumns=True))
+        agree = (F.count(text) == 2) & (F.min(text) == F.max(text))
+        trials = guessed.union(checked).groupBy(key.alias("_key"), STRETCH).agg(agree.alias("ok"))
+        # The first stretch on which the trials differ still has a true start, but no later one has.
+        limits = trials.where("NOT ok").groupBy("_key").agg(F.min(STRETCH).alias("_limit"))
+        limits = checkpointed(limits)
+
+    unboxed = starts.withColumn(STATE, F.col(STATE)[STATE])
+    seeded = rows.unionByName(unboxed, allowMissingColumns=True)
+    # There is at most one limit for each cut, and the number of cuts is bounded.
+    limited = seeded.join(F.broadcast(limits), key == F.col("_key"), "left")
+    stretch = F.least(STRETCH, "_limit")
+    trusted = limited.where(F.col(IS_RECORD) | (F.col(STRETCH) == stretch))
+    return trusted.withColumn(STRETCH, stretch).drop("_key", "_limit")
+
+
+def _guarded(fold: Fold) -> Fold:
+    """The fold with its state in a struct, which turns null for good once a step fails."""
+    step = fold.step
+
+    def try_step(boxed: dict | None, value: Any) -> dict | None:
+        try:
+            return boxed and {STATE: step(boxed[STATE], value)}
+        except Exception:
+            return None
+
+    return replace(fold, start={STATE: fold.start}, step=try_step)

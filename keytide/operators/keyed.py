@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from keytide.operators.aggregates import Aggregates, tally
 from keytide.operators.stretches import STRETCH, Stretches, find_stretches
 
+# True on a record, and null on a row that only carries earlier state into a window.
+IS_RECORD = "_is_record"
+
 
 def snapshot(
     records: DataFrame,
@@ -33,42 +36,60 @@ def changelog(
     saved: DataFrame | None = None,
     *,
     before: bool = False,
+    distinct: bool = False,
     stretches: Stretches | None = None,
 ) -> DataFrame:
     """Every record with a column per aggregate: its key's value once the record is applied.
 
     With ``before``, columns ``<name>_before`` give the value just before the record. ``saved`` is
-    a snapshot to continue from.
+    a snapshot to continue from. With ``distinct``, a key's records that are equal in ``order`` are
+    copies and count once. A null in the first order column is an error.
 
     The records are shuffled once. A hot key is processed as independent stretches, each of which
     starts with one extra row that sums up all earlier stretches.
     """
     if stretches is None:
         stretches = find_stretches(records, keys, order)
-    rows = _terms(records, aggregates, saved)
+    rows = _terms(mark_records(records, order), aggregates, saved)
     groups = list(keys)
     if stretches:
         groups.append(STRETCH)
         rows = stretches.label(rows)
-        per_stretch = rows.where(stretches.is_hot).groupBy(*groups).agg(*_combined(aggregates))
+        hot = rows.where(stretches.is_hot)
+        if distinct:
+            hot = hot.dropDuplicates([*groups, *order])
+        per_stretch = hot.groupBy(*groups).agg(*_combined(aggregates))
         earlier = Window.partitionBy(*keys).orderBy(STRETCH)
         carried = per_stretch.select(*groups, *running(aggregates, earlier, up_to=-1))
         rows = rows.unionByName(carried, allowMissingColumns=True)
 
     # Saved and carried rows have null order columns, so they sort ahead of the records.
     history = Window.partitionBy(*groups).orderBy(*order)
+    if distinct:
+        repeats = F.struct(*order) == F.lag(F.struct(*order)).over(history)
+        rows = rows.withColumn("_copy", F.col(IS_RECORD) & repeats).where("_copy IS NOT TRUE")
     columns = [name for name in records.columns if name not in aggregates]
     columns += running(aggregates, history)
     if before:
         columns += running(aggregates, history, up_to=-1, suffix="_before")
-    return rows.select(*columns).where(F.isnotnull(order[0]))
+    return rows.select(*columns, IS_RECORD).where(IS_RECORD).drop(IS_RECORD)
+
+
+def mark_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``IS_RECORD``. A record without a position could sort ahead of its key's state."""
+    refusal = F.raise_error(f"a record has a null in its order column {order[0]}")
+    return records.withColumn(IS_RECORD, F.when(F.isnull(order[0]), refusal).otherwise(True))
 
 
 def number_records(
-    records: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    records: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    stretches: Stretches | None = None,
 ) -> DataFrame:
     """Add column ``name``: 1, 2, 3 and so on along each key, or along all rows without keys."""
-    return changelog(records, keys, order, {name: tally()})
+    return changelog(records, keys, order, {name: tally()}, stretches=stretches)
 
 
 def running(

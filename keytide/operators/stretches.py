@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from keytide.functions.exact_json import from_exact_json, to_exact_json
 from keytide.scratch import input_bytes
 
 logger = logging.getLogger(__name__)
@@ -40,11 +41,6 @@ _POINTS_PER_STRETCH = 25
 _STORED_BYTES_PER_ROW = 24
 _GUESS_TOLERANCE = 3
 
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class Stretches:
@@ -73,6 +69,13 @@ class Stretches:
             rows = rows.withColumn(STRETCH, F.shiftleft(node, 1).bitwiseOR(turn))
         return rows.drop("_point")
 
+    def moved_to(self, records: DataFrame, may_start: Column) -> Stretches:
+        """Cut instead at the first record of each stretch that meets ``may_start``, if any does."""
+        starts = self.label(records.where(self.is_hot & may_start)).withColumn("_cut", self.point)
+        firsts = starts.groupBy("_cut._key_hash", STRETCH).agg(F.min("_cut").alias("cut"))
+        (cuts,) = firsts.agg(F.transform(F.sort_array(F.array_agg("cut")), to_exact_json)).first()
+        return Stretches(self.is_hot, self.point, _search_tree(cuts, firsts.schema["cut"].dataType))
+
 
 def find_stretches(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Stretches:
     """Sample ``records`` once and cut every key that is large next to a shuffle partition.
@@ -124,8 +127,7 @@ def _pick_cuts(sample: DataFrame, least_step: int, most_cuts: int) -> Row:
         "filter(points, (point, place) -> place % step = 0"
         " AND get(points, place - step)._key_hash = point._key_hash) AS cuts",
     )
-    as_json = F.transform("cuts", lambda cut: F.to_json(cut, _JSON_OPTIONS))
-    summary = cuts.select("sampled", "cuts._key_hash", as_json)
+    summary = cuts.select("sampled", "cuts._key_hash", F.transform("cuts", to_exact_json))
     return summary.toDF("sampled", "key_hashes", "cuts").first()
 
 
@@ -133,5 +135,4 @@ def _search_tree(cuts: Sequence[str], point_type: DataType) -> list[Column]:
     """Array literals, made from JSON so that a level costs one call however many cuts it has."""
     strides = (1 << bit for bit in reversed(range(len(cuts).bit_length())))
     levels = (",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides)
-    array_type = ArrayType(point_type)
-    return [F.from_json(F.lit(f"[{level}]"), array_type, _JSON_OPTIONS) for level in levels]
+    return [from_exact_json(F.lit(f"[{level}]"), ArrayType(point_type)) for level in levels]

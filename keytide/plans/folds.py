@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.operators.fold import Fold, fold_changelog
+from keytide.operators.fold import Fold, fold_changelog, fold_table
 from keytide.schemas import KEY, ORDER, ORDER_PAYLOAD
 from keytide.sources.logs import LOG_ORDER, Logs
 
@@ -25,12 +27,14 @@ ALLOCATION = Fold(
     state_type="struct<balance:double,accepted:boolean>",
     start={"balance": None, "accepted": None},
     step=_allocate,
+    resets=lambda movement: movement["is_reading"],
 )
 
 
 def stock_movements(logs: Logs) -> DataFrame:
     """The merged log reduced to ``movement``, the value that the allocation rule steps on."""
     return logs.merged().selectExpr(
+        "side",
         *KEY,
         *LOG_ORDER,
         "struct(side = 'stock' AS is_reading,"
@@ -43,7 +47,7 @@ def keyed_fold(spark: SparkSession, data_dir: str, fold: Fold = ALLOCATION) -> D
 
     Another ``fold`` with the same state fields swaps the allocation policy.
     """
-    movements = stock_movements(Logs(spark, data_dir))
+    movements = stock_movements(Logs(spark, data_dir)).drop("side")
     steps = fold_changelog(movements, KEY, LOG_ORDER, "movement", fold)
     return steps.groupBy(*KEY).agg(
         F.max_by("state.balance", F.struct(*LOG_ORDER)).alias("balance"),
@@ -54,16 +58,21 @@ def keyed_fold(spark: SparkSession, data_dir: str, fold: Fold = ALLOCATION) -> D
 
 
 def keyed_reduce(
-    spark: SparkSession, data_dir: str, *, old_weight: float = 0.8, new_weight: float = 0.2
+    spark: SparkSession,
+    data_dir: str,
+    combine: Callable[[dict, dict], dict] | None = None,
+    *,
+    old_weight: float = 0.8,
+    new_weight: float = 0.2,
 ) -> DataFrame:
-    """Each key's exponentially smoothed order size, starting from its first order."""
+    """Each key's exponentially smoothed order size, starting from its first order.
+
+    Any ``combine(old, new)`` of two payloads may take the place of the smoothing.
+    """
 
     def smooth(old: dict, new: dict) -> dict:
         return {**new, "quantity": old_weight * old["quantity"] + new_weight * new["quantity"]}
 
-    orders = Logs(spark, data_dir).clean(ORDER).select(*KEY, "seq", "payload")
-    steps = fold_changelog(orders, KEY, ["seq"], "payload", Fold.reducing(ORDER_PAYLOAD, smooth))
-    table = steps.groupBy(*KEY).agg(
-        F.max_by("state", "seq").alias("last"), F.count("*").alias("order_count")
-    )
-    return table.select(*KEY, "last.*", "order_count")
+    reducer = Fold.reducing(ORDER_PAYLOAD, combine or smooth)
+    table = fold_table(Logs(spark, data_dir).clean(ORDER), KEY, ["seq"], "payload", reducer)
+    return table.selectExpr(*KEY, "state.*", "records AS order_count")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keytide.errors import InvalidRecordError, SchemaMismatchError
-from keytide.plans import audits, availability, keyed_tables, refresh, refresh_sql, topics
+from keytide.plans import audits, availability, folds, keyed_tables, refresh, refresh_sql, topics
 from keytide.plans.topics_sql import REPLAYED_PROJECTIONS, UNDECODABLE_RECORDS
 from keytide.schemas import SIDES, TOPIC_COLUMNS
 from keytide.sources.logs import Logs
@@ -146,3 +146,12 @@ def test_validation_names_the_columns_that_break_the_schema(spark, tmp_path):
     message = "seq is string, expected bigint.*arrived_at is missing.*payload.quantity is missing"
     with pytest.raises(SchemaMismatchError, match=message):
         audits.validate_keyed_logs(spark, str(tmp_path))
+
+
+def test_the_reduce_job_takes_a_callers_own_rule(spark, awkward_dir):
+    def add_up(old, new):
+        return {**new, "quantity": old["quantity"] + new["quantity"]}
+
+    columns = ["product_key", "product", "quantity"]
+    totals = rows_of(keyed_tables.running_total(spark, awkward_dir).select(columns))
+    assert_rows(folds.keyed_reduce(spark, awkward_dir, add_up).select(columns), totals)

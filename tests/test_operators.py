@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keytide.operators.aggregates import latest, total
 from keytide.operators.components import connected_components
-from keytide.operators.fold import Fold, final_states, fold_changelog
+from keytide.operators.fold import Fold, final_states, fold_changelog, fold_table
 from keytide.operators.joins import lookup_join
 from keytide.operators.keyed import changelog, number_records, snapshot
 from keytide.operators.latest_join import LatestJoin
@@ -96,6 +96,21 @@ class TestKeyed:
             expected.append((seq, before, sum(amounts), max(so_far)[1]))
         assert_rows(steps.select("seq", "sum_before", "sum", "peak.value"), expected)
 
+    def test_copies_can_count_once(self, spark, tiny_stretches):
+        rows = skewed_rows()
+        log = as_log(spark, rows + rows[::3])
+        steps = changelog(log, ["key"], ["seq"], {"sum": total("amount")}, distinct=True)
+        assert_rows(steps, fold_in_python(rows, 0, lambda state, amount: state + amount))
+
+    def test_a_record_without_a_position_is_refused(self, spark):
+        log = as_log(spark, [("a", 1, 1), ("a", None, 2)])
+        for steps in (
+            changelog(log, ["key"], ["seq"], self.state()),
+            fold_changelog(log, ["key"], ["seq"], "amount", Fold.reducing("bigint", max)),
+        ):
+            with pytest.raises(Exception, match="null in its order column seq"):
+                steps.collect()
+
     def test_all_rows_are_numbered_without_gaps(self, spark):
         records = spark.range(300_000).selectExpr("id * 7919 % 300000 AS place")
         numbered = number_records(records, [], ["place"], "number")
@@ -179,6 +194,56 @@ class TestFold:
         )
         assert_rows(steps, fold_in_python(rows, 1, step))
 
+    def test_a_split_key_may_have_a_map_as_its_state(self, spark, tiny_stretches):
+        def step(last_seen, amount):
+            return {**last_seen, "odd" if amount % 2 else "even": float(amount)}
+
+        rows, fold = skewed_rows(), Fold("map<string,double>", {"odd": 0.0, "even": 0.0}, step)
+        steps = fold_changelog(as_log(spark, rows), ["key"], ["seq"], "amount", fold)
+        assert steps.orderBy("seq").collect() == list(fold_in_python(rows, fold.start, step))
+
+    def test_a_step_that_checks_its_input_fails_only_on_bad_input(self, spark, tiny_stretches):
+        def count_up(state, amount):
+            if amount != state + 1:
+                raise ValueError(f"a gap before {amount}")
+            return amount
+
+        rows, fold = [("hot", seq, seq) for seq in range(1, 200)], Fold("bigint", 0, count_up)
+        table = fold_table(as_log(spark, rows), ["key"], ["seq"], "amount", fold)
+        assert_rows(table, [("hot", 199, 199)])
+        gapped = as_log(spark, rows[:150] + rows[151:])
+        with pytest.raises(Exception, match="a gap before 152"):
+            fold_table(gapped, ["key"], ["seq"], "amount", fold).collect()
+
+    @pytest.mark.parametrize(
+        "hint, passes",
+        [({"resets": lambda amount: amount == 9}, 1), ({"merge": int.__add__}, 2), ({}, 3)],
+        ids=["resets", "merge", "no hint"],
+    )
+    def test_the_number_of_passes_is_fixed(self, spark, tiny_stretches, hint, passes):
+        calls, resets = spark.sparkContext.accumulator(0), "resets" in hint
+
+        def step(state, amount):
+            calls.add(1)
+            return 0 if resets and amount == 9 else state + amount
+
+        rows = skewed_rows(900)
+        saved = spark.createDataFrame([("hot", 1000)], "key string, state bigint")
+        fold = Fold("bigint", 0, step, **hint)
+        log = as_log(spark, rows)
+        steps = rows_of(fold_changelog(log, ["key"], ["seq"], "amount", fold, saved))
+        assert (passes - 1) * len(rows) < calls.value <= passes * len(rows)
+        _, *expected = fold_in_python([("hot", -1, 1000), *rows], 0, step)
+        assert sorted(steps) == sorted(expected)
+
+    def test_an_aggregator_sees_a_key_of_several_columns(self, spark):
+        def add(key, value, text):
+            return f"{text}{key['k'] * key['n']}{value}"
+
+        log = spark.createDataFrame([("a", 2, 1, 5), ("a", 2, 2, 7)], ["k", "n", "at", "v"])
+        fold = Fold.aggregating("string", "", add)
+        assert_rows(fold_table(log, ["k", "n"], ["at"], "v", fold), [("a", 2, "aa5aa7", 2)])
+
     def test_a_reducer_continues_from_saved_states(self, spark):
         rows = skewed_rows()
         fold = Fold.reducing("bigint", lambda old, new: new - old)
