@@ -10,7 +10,7 @@ from keytide.operators.joins import lookup_join
 from keytide.operators.keyed import snapshot
 from keytide.plans.rules import CUMULATIVE
 from keytide.schemas import KEY
-from keytide.scratch import Scratch
+from keytide.scratch import Scratch, checkpointed
 from keytide.sources.logs import Logs
 
 
@@ -25,7 +25,7 @@ def atp_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as passes:
         roots = connected_components(links, passes).withColumnRenamed("node", "product_key")
         states = snapshot(records, KEY, CUMULATIVE.state(["seq"]))
-        members = Scratch(spark).keep(
+        members = checkpointed(
             states.join(roots, list(KEY), "left").selectExpr(
                 *KEY,
                 "coalesce(root, product_key) AS root",

@@ -16,7 +16,7 @@ from keytide.operators.keyed import changelog, snapshot
 from keytide.operators.sides import merge_sides
 from keytide.plans.rules import SYMMETRIC
 from keytide.schemas import KEY, ORDER, SIDES, STOCK
-from keytide.scratch import Scratch, new_folder
+from keytide.scratch import checkpointed, new_folder
 from keytide.sources.logs import LOG_ORDER, Logs
 from keytide.sources.stored_table import save_table
 from keytide.sources.tables import check_schema
@@ -144,7 +144,7 @@ def lookalike_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.groupBy(*KEY).agg(
         *(F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in SIDES)
     )
-    keys = Scratch(spark).keep(counts.withColumn("folded_key", fold_spelling("product_key")))
+    keys = checkpointed(counts.withColumn("folded_key", fold_spelling("product_key")))
     shared = keys.groupBy("folded_key").agg(F.count("*").alias("spellings"))
     return (
         lookup_join(keys, shared, ["folded_key"], spread_by=KEY)

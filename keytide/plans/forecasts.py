@@ -1,7 +1,7 @@
 """Look one week ahead: how much will be ordered, and which products will run short.
 
 Weeks are counted from the cutoff: week 0 starts at it and week -1 ends at it. Both models learn by
-replaying the question at the start of earlier weeks, whose answers were known by the cutoff, so
+replaying the question at the start of every earlier week, whose answer was known by the cutoff, so
 nothing that arrives later can reach a prediction.
 """
 
@@ -12,25 +12,19 @@ from datetime import datetime, timezone
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytide.functions.instants import WEEK, units_between
-from keytide.operators.aggregates import Aggregate, tally, total
-from keytide.operators.keyed import snapshot
+from keytide.operators.aggregates import tally
+from keytide.operators.keyed import running, snapshot
 from keytide.plans.rules import CUMULATIVE
 from keytide.schemas import KEY, ORDER, STOCK
-from keytide.scratch import Scratch
+from keytide.scratch import checkpointed
 from keytide.sources.logs import Logs
 
 DEFAULT_CUTOFF = datetime(2024, 4, 22, tzinfo=timezone.utc)
 
-# How many weeks before the cutoff supply training examples.
-TRAINING_WEEKS = 4
-
-# How many weeks of a product's demand one example looks back on.
-HISTORY_WEEKS = 6
-
 _REWEIGHTED_FITS = 2
 
 # Each is a forecast in itself, over the weeks since the product's first order; the model blends
@@ -57,7 +51,7 @@ _RISK_FEATURES = {
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF, recent_weeks: int = 6
 ) -> DataFrame:
     """Each product's forecast demand in the week from ``cutoff``, beside the actual demand.
 
@@ -65,8 +59,11 @@ def demand_forecast(
     learned linear correction, fitted towards least absolute error by reweighted least squares. No
     example has more pull than one at the 99th percentile of demand, so a freak order cannot take
     over the fit. Without history nothing is corrected.
+
+    Every week of every product is a training example, described by the ``recent_weeks`` before it.
     """
-    examples = Scratch(spark).keep(_demand_examples(Logs(spark, data_dir).clean(ORDER), cutoff))
+    orders = Logs(spark, data_dir).clean(ORDER)
+    examples = checkpointed(demand_examples(orders, cutoff, recent_weeks))
     training = _with_feature_vector(examples.where("week < 0 AND mean > 0"), _DEMAND_FEATURES)
     forecast = F.col("median")
     high_demand = training.agg(F.percentile_approx("mean", 0.99)).first()[0]
@@ -84,14 +81,17 @@ def demand_forecast(
 
 
 def shortage_risk(
-    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF, recent_weeks: int = 3
 ) -> DataFrame:
     """For each product available at ``cutoff``, the risk that it is short a week later.
 
     ``went_short`` is what really happened. The model is a logistic regression; without any history
     to learn from, every risk is one half.
+
+    Every week that a product began available is a training example, described by its state then and
+    its activity in the ``recent_weeks`` before.
     """
-    examples = Scratch(spark).keep(_risk_examples(Logs(spark, data_dir).merged(), cutoff))
+    examples = checkpointed(risk_examples(Logs(spark, data_dir).merged(), cutoff, recent_weeks))
     training = _with_feature_vector(examples.where("week < 0"), _RISK_FEATURES)
     risk = F.lit(0.5)
     if not training.isEmpty():
@@ -101,50 +101,33 @@ def shortage_risk(
     return examples.where("week = 0").select(*KEY, "quantity", "went_short", risk.alias("risk"))
 
 
-def _demand_examples(orders: DataFrame, cutoff: datetime) -> DataFrame:
+def demand_examples(orders: DataFrame, cutoff: datetime, recent_weeks: int) -> DataFrame:
     """Per product and week after that of its first order: the features and the actual demand."""
-    weeks = range(-TRAINING_WEEKS - HISTORY_WEEKS, 1)
-    weekly = ", ".join(f"sum(if(week = {week}, demand, 0D))" for week in weeks)
-    products = (
-        _until_week_zero(orders, cutoff)
-        .withColumn("demand", F.expr("greatest(payload.quantity, 0)"))
-        .groupBy(*KEY)
-        .agg(F.expr(f"array({weekly}) AS weekly"), F.min("week").alias("first_week"))
-    )
-    place = f"week + {len(weeks)}"
-    known_weeks = f"int(least(week - first_week, {HISTORY_WEEKS}))"
-    examples = (
-        products.withColumn("week", F.expr(f"explode(sequence({-TRAINING_WEEKS}, 0))"))
-        .where("week > first_week")
-        .withColumn("history", F.expr(f"slice(weekly, {place} - {known_weeks}, {known_weeks})"))
-    )
-    return examples.selectExpr(
-        *KEY, "week", f"element_at(weekly, {place}) AS actual", *_named(_DEMAND_FEATURES)
+    demand = F.expr("sum(greatest(payload.quantity, 0)) AS actual")
+    weekly = _every_week(_until_week_zero(orders, cutoff).groupBy(*KEY, "week").agg(demand))
+    recent = Window.partitionBy(*KEY).orderBy("week").rowsBetween(-recent_weeks, -1)
+    history = F.collect_list("actual").over(recent)
+    examples = weekly.fillna({"actual": 0.0}).withColumn("history", history)
+    return examples.where("size(history) > 0").selectExpr(
+        *KEY, "week", "actual", *_named(_DEMAND_FEATURES)
     )
 
 
-def _risk_examples(records: DataFrame, cutoff: datetime) -> DataFrame:
+def risk_examples(records: DataFrame, cutoff: datetime, recent_weeks: int) -> DataFrame:
     """Per product and week that it began available: the features and whether it ended short."""
     state = CUMULATIVE.state(["seq"])
-    recent_weeks = 3
-    # All weeks too old to be recent for any example are reduced together.
-    arrival_week = F.greatest("week", F.lit(-TRAINING_WEEKS - recent_weeks - 1))
-    weekly = snapshot(
-        _until_week_zero(records, cutoff).withColumn("arrival_week", arrival_week),
-        [*KEY, "arrival_week"],
-        {**state, "readings": tally(F.isnotnull(STOCK))},
+    activity = {**state, "readings": tally(F.isnotnull(STOCK))}
+    weekly = _every_week(snapshot(_until_week_zero(records, cutoff), [*KEY, "week"], activity))
+    history = Window.partitionBy(*KEY).orderBy("week")
+    recent = history.rowsBetween(-recent_weeks, -1)
+    examples = weekly.select(
+        *KEY,
+        "week",
+        F.sum("held_order").over(recent).alias("recently_ordered"),
+        F.sum("readings").over(recent).alias("recent_readings"),
+        *running(state, history, up_to=-1, suffix="_before"),
+        *running(state, history),
     )
-    weeks_affected = F.expr(f"explode(sequence(greatest(arrival_week, {-TRAINING_WEEKS}), 0))")
-    is_earlier = F.expr("arrival_week < week")
-    is_recent = F.expr(f"week - arrival_week BETWEEN 1 AND {recent_weeks}")
-    summary = {
-        "recently_ordered": total(F.when(is_recent, F.col("held_order"))),
-        "recent_readings": total(F.when(is_recent, F.col("readings"))),
-    }
-    for name, aggregate in state.items():
-        summary[name] = Aggregate(F.col(name), aggregate.combine)
-        summary[f"{name}_before"] = Aggregate(F.when(is_earlier, F.col(name)), aggregate.combine)
-    examples = snapshot(weekly.withColumn("week", weeks_affected), [*KEY, "week"], summary)
     outcomes = {
         "quantity": CUMULATIVE.projection("_before")["quantity"],
         "went_short": CUMULATIVE.projection()["quantity"] < 0,
@@ -158,6 +141,16 @@ def _until_week_zero(records: DataFrame, cutoff: datetime) -> DataFrame:
     return records.where(F.col("arrived_at") < cutoff + WEEK).withColumn("week", week)
 
 
+def _every_week(weekly: DataFrame) -> DataFrame:
+    """Add a row of nulls for each week without records, from a product's first week to week 0."""
+    following = F.lead("week", default=1).over(Window.partitionBy(*KEY).orderBy("week"))
+    weeks = F.explode(F.sequence("week", F.col("following") - 1)).alias("filled")
+    filled = weekly.withColumn("following", following).select("*", weeks)
+    values = (name for name in weekly.columns if name not in (*KEY, "week"))
+    own = (F.when(F.expr("filled = week"), F.col(name)).alias(name) for name in values)
+    return filled.select(*KEY, *own, F.col("filled").alias("week"))
+
+
 def _named(features: dict[str, str]) -> list[str]:
     return [f"{formula} AS {name}" for name, formula in features.items()]
 

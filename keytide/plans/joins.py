@@ -13,6 +13,7 @@ from keytide.operators.latest_join import Joiner, LatestJoin
 from keytide.operators.stretches import find_stretches
 from keytide.plans.slots import BOTH_PAYLOADS
 from keytide.schemas import KEY, ORDER, SIDES, STOCK
+from keytide.scratch import checkpointed
 from keytide.sources.logs import Logs
 from keytide.sources.tables import read_table
 
@@ -30,9 +31,9 @@ def join_inputs(logs: Logs) -> list[DataFrame]:
     return [logs.clean(side, tombstones=True) for side in SIDES]
 
 
-def joined_payloads(updates: DataFrame) -> DataFrame:
+def joined_payloads(updates: DataFrame, *more: str) -> DataFrame:
     """The record that fired the join and both current payloads, as flat columns."""
-    return updates.selectExpr("side", "seq", *KEY, *BOTH_PAYLOADS)
+    return updates.selectExpr("side", "seq", *KEY, *BOTH_PAYLOADS, *more)
 
 
 def _updates(logs: Logs, how: str | Joiner) -> DataFrame:
@@ -118,6 +119,9 @@ def latest_join_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = first.updates(views, clicks, stretches).select(
         *identity, F.struct("view", "click").alias("payload")
     )
+    if stretches:
+        # A split join reads its inputs twice, which would run the first join again.
+        visits = checkpointed(visits)
     return second.updates(visits, purchases, stretches).selectExpr(
         "user_id",
         "event_id",

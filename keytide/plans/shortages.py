@@ -10,6 +10,7 @@ from keytide.operators.keyed import changelog
 from keytide.operators.stretches import find_stretches
 from keytide.plans.rules import CUMULATIVE
 from keytide.schemas import KEY
+from keytide.scratch import checkpointed
 from keytide.sources.logs import LOG_ORDER, Logs
 
 
@@ -41,6 +42,9 @@ def shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     state = CUMULATIVE.state(["seq"])
     states = changelog(records, KEY, LOG_ORDER, state, before=True, stretches=stretches)
     involved = judge_shortage(states).where("was_short OR is_short")
+    if stretches:
+        # A split changelog reads its input twice, which would run the first one again.
+        involved = checkpointed(involved)
     openings = {"episode_no": tally(F.expr("NOT was_short"))}
     numbered = changelog(involved, KEY, LOG_ORDER, openings, stretches=stretches)
     return numbered.groupBy(*KEY, "episode_no").agg(

@@ -45,7 +45,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a small table inside a loop."""
+    """Compute ``rows`` now, into files that Spark's cleaner can free once nothing reads them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -63,8 +63,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Scratch:
     """A private folder of Parquet tables for results that a job reads more than once.
 
-    As a context manager it removes its own folder on exit. A job whose returned DataFrame still
-    reads the tables uses it without ``with`` and leaves them in the shared folder.
+    As a context manager it removes its own folder on exit, so what outlives the block must be
+    saved or ``checkpointed`` inside it.
     """
 
     def __init__(self, spark: SparkSession):

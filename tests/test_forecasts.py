@@ -3,8 +3,15 @@
 import numpy as np
 import pytest
 
-from keytide.plans.forecasts import DEFAULT_CUTOFF, demand_forecast, shortage_risk
+from keytide.plans.forecasts import (
+    DEFAULT_CUTOFF,
+    demand_examples,
+    demand_forecast,
+    risk_examples,
+    shortage_risk,
+)
 from keytide.plans.forecasts_sql import SHORTAGE_OUTCOMES, WEEKLY_DEMAND
+from keytide.sources.logs import Logs
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.tables import read_rows, utc, write_tables
 
@@ -94,3 +101,11 @@ def test_a_history_without_variety_is_learned_as_it_is(spark, tmp_path):
     data_dir = one_product(tmp_path, [2, 9, 16])
     assert predictions(demand_forecast(spark, data_dir))["jar"] == pytest.approx(4.0, abs=0.1)
     assert predictions(shortage_risk(spark, data_dir))["jar"] < 0.1
+
+
+def test_every_week_back_to_the_first_is_a_training_example(spark, tmp_path):
+    logs, a_year_later = Logs(spark, one_product(tmp_path, [2, 9])), utc(2025, 3, 31)
+    demand = demand_examples(logs.clean("order"), a_year_later, recent_weeks=6)
+    assert_rows(demand.select("week", "actual"), [(-51, 4.0), *((w, 0.0) for w in range(-50, 1))])
+    risk = risk_examples(logs.merged(), a_year_later, recent_weeks=3)
+    assert_rows(risk.select("week", "quantity"), [(-51, 86.0), *((w, 82.0) for w in range(-50, 1))])
