@@ -1,4 +1,4 @@
-"""Errors that jobs raise about their input."""
+"""Errors that jobs raise."""
 
 
 class InvalidRecordError(ValueError):
@@ -7,3 +7,7 @@ class InvalidRecordError(ValueError):
 
 class SchemaMismatchError(ValueError):
     """An input table lacks a declared column or stores it under another type."""
+
+
+class QueryStopped(Exception):
+    """One of an application's streaming queries was stopped while another was waiting for it."""

@@ -23,6 +23,11 @@ class FileSystem:
         """The path with its scheme and authority, as libraries other than Hadoop need it."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of the entries matching a glob pattern."""
+        entries = self._hadoop.globStatus(self._path(pattern)) or ()
+        return [entry.getPath().getName() for entry in entries]
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
         matches = self._hadoop.globStatus(self._path(pattern))
@@ -50,13 +55,14 @@ class FileSystem:
         self._made.add(path)
 
     def rename(self, folder: str, target: str) -> None:
-        """Give a folder made here a name that nothing has yet."""
-        self._require_own(folder)
+        """Give a folder a name that nothing has yet. That does not make it one made here."""
         self._require_absent(target)
+        self._hadoop.mkdirs(self._path(target).getParent())
         if not self._hadoop.rename(self._path(folder), self._path(target)):
             raise OSError(f"could not rename {folder} to {target}")
-        self._made.remove(folder)
-        self._made.add(target)
+        if folder in self._made:
+            self._made.remove(folder)
+            self._made.add(target)
 
     def remove(self, folder: str) -> None:
         """Remove a folder made here, with its content."""

@@ -67,6 +67,17 @@ NUMBER = Kind(
 )
 
 
+def nested(name: str, kind: Kind) -> Kind:
+    """A value of ``kind`` that lies one level down, as member ``name`` of an inner object."""
+    opening = f'{{"{name}":'
+    return Kind(
+        pattern=rf"\{opening}{kind.pattern}\}}",
+        from_usual=kind.from_usual.replace("{0}", f"substr({{0}}, {len(opening) + 1})"),
+        from_variant=kind.from_variant.replace("{0}", f"try_variant_get({{0}}, '$.{name}')"),
+        to_text=f"concat('{{{opening}', {kind.to_text}, '}}}}')",
+    )
+
+
 class Member(NamedTuple):
     """A required member of a JSON object and the struct field that holds its value."""
 

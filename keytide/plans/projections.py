@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keytide.schemas import KEY, PROJECTION_TOPIC
@@ -18,6 +20,8 @@ def projection_topic(spark: SparkSession, output: str) -> TopicFolder:
     return TopicFolder(spark, output, PROJECTION_TOPIC, PROJECTION)
 
 
-def as_projection_log(projected: DataFrame) -> DataFrame:
-    """Shape topic records that carry a ``projection`` for publishing under their own key."""
-    return projected.select(*KEY, *TOPIC_ORDER, "projection").toDF(*KEY, *CAUSE_ORDER, "payload")
+def as_projection_log(
+    projected: DataFrame, keys: Sequence[str] = KEY, result: str = "projection"
+) -> DataFrame:
+    """Shape topic records that carry a ``result`` for publishing under their own key."""
+    return projected.select(*keys, *TOPIC_ORDER, result).toDF(*keys, *CAUSE_ORDER, "payload")

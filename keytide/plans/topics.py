@@ -25,7 +25,7 @@ from keytide.sources.topics import (
     TOPIC_NAMES,
     TOPIC_ORDER,
     decode_topics,
-    ingest_topics,
+    ingest_decoded,
     keyed_records,
     read_topics,
     rejected_records,
@@ -37,13 +37,15 @@ def decode_records(
 ) -> DataFrame:
     """Both raw topics as typed rows, each record once, with tombstones marked.
 
-    Undecodable records go to ``<output>/quarantine``, or stop the job if ``strict``.
+    Writes ``<output>/records``. Undecodable records go to ``<output>/quarantine``, or stop the job
+    if ``strict``.
     """
-    quarantine = Quarantine(spark, output or new_folder(spark, "decode_records"), strict)
-    records = ingest_topics(read_topics(spark, data_dir), quarantine, Scratch(spark))
-    return records.selectExpr(
-        *RECORD_ID, "record_ts", *KEY, f"{IS_TOMBSTONE} AS is_tombstone", *OWN_PAYLOAD
-    )
+    output = output or new_folder(spark, "decode_records")
+    with Scratch(spark) as scratch:
+        delivered = _ingest(spark, data_dir, output, strict, scratch, keep_copies=True).selectExpr(
+            *RECORD_ID, "record_ts", *KEY, f"{IS_TOMBSTONE} AS is_tombstone", *OWN_PAYLOAD
+        )
+        return save_table(delivered.dropDuplicates(list(RECORD_ID)), f"{output}/records")
 
 
 def quarantine_records(
@@ -107,8 +109,7 @@ def sequence_topics(
     """
     output = output or new_folder(spark, "sequence_topics")
     with Scratch(spark) as scratch:
-        topics = read_topics(spark, data_dir)
-        records = keyed_records(ingest_topics(topics, Quarantine(spark, output, strict), scratch))
+        records = keyed_records(_ingest(spark, data_dir, output, strict, scratch))
         numbered = scratch.keep(
             number_records(records, [], TOPIC_ORDER, "seq").selectExpr(
                 "seq", *RECORD_ID, *KEY, "record_ts AS arrived_at", "stock", "`order`"
@@ -133,9 +134,8 @@ def compact_topics(
     or stop the job if ``strict``.
     """
     output = output or new_folder(spark, "compact_topics")
-    quarantine = Quarantine(spark, output, strict)
     with Scratch(spark) as scratch:
-        records = ingest_topics(read_topics(spark, data_dir), quarantine, scratch, keep_bytes=True)
+        records = _ingest(spark, data_dir, output, strict, scratch, keep_bytes=True)
         state = {"last": latest(F.struct(*TOPIC_COLUMNS), TOPIC_ORDER), "records": tally()}
         last = snapshot(keyed_records(records), [*KEY, "side"], state)
         survivors = save_table(
@@ -168,9 +168,16 @@ def atp_topic_replay(
     output = output or new_folder(spark, "atp_topic_replay")
     topic = projection_topic(spark, output)
     with Scratch(spark) as scratch:
-        topics = read_topics(spark, data_dir)
-        records = keyed_records(ingest_topics(topics, Quarantine(spark, output, strict), scratch))
+        records = keyed_records(_ingest(spark, data_dir, output, strict, scratch, keep_copies=True))
         values = records.where(f"NOT {IS_TOMBSTONE}")
-        states = changelog(values, KEY, TOPIC_ORDER, CUMULATIVE.state(TOPIC_ORDER))
-        topic.replace(scratch.keep(as_projection_log(CUMULATIVE.projected(states))), CAUSE_ORDER)
+        states = changelog(values, KEY, TOPIC_ORDER, CUMULATIVE.state(TOPIC_ORDER), distinct=True)
+        log = as_projection_log(CUMULATIVE.projected(states))
+        topic.replace(log, CAUSE_ORDER, like=as_projection_log(values, result="side"))
     return topic.read_numbered("update_no").select(*KEY, "update_no", "payload.*", "record_ts")
+
+
+def _ingest(
+    spark: SparkSession, data_dir: str, output: str, strict: bool, scratch: Scratch, **keep: bool
+) -> DataFrame:
+    decoded = decode_topics(read_topics(spark, data_dir))
+    return ingest_decoded(decoded, Quarantine(spark, output, strict), scratch, **keep)

@@ -26,6 +26,9 @@ _DEPOT_LOG = "seq bigint, depot_id bigint, product_key string, arrived_at timest
 TABLE_SCHEMAS = {
     "stock_topic": TOPIC_SCHEMA,
     "order_topic": TOPIC_SCHEMA,
+    "trial_stock_topic": TOPIC_SCHEMA,
+    "trial_order_topic": TOPIC_SCHEMA,
+    "projection_topic": TOPIC_SCHEMA,
     "stock_log": f"{_LOG}, payload {STOCK_PAYLOAD}",
     "order_log": f"{_LOG}, payload {ORDER_PAYLOAD}",
     "depot_stock_log": f"{_DEPOT_LOG}, payload {STOCK_PAYLOAD}",

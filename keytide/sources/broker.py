@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keytide.sources.codec import encode
 
+# True on a record whose timestamp comes from its producer's clock, which can run backwards.
+PRODUCER_TIMED = "producer_timed"
+
 # The connector's code for a timestamp that the broker set when it appended the record.
 _LOG_APPEND_TIME = 1
 
+# Unless the options say otherwise: start at the beginning, and bound what a micro-batch caches.
+_SOURCE_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "20000000"}
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -25,29 +31,26 @@ class Broker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
-        """A topic as a stream of raw records.
+        """A topic as a stream of raw records, with column ``PRODUCER_TIMED``.
 
         A new application starts from the earliest offsets; a restarted one from its checkpoint.
-
-        ``record_ts`` decides arrival order, so it is the record's timestamp only if the broker set
-        it. A producer's own timestamps can run backwards; such records take the time of their
-        micro-batch instead, which leaves them in offset order.
         """
-        options = {"startingOffsets": "earliest", **self._connection(), "subscribe": topic}
+        options = {**_SOURCE_DEFAULTS, **self._connection(), "subscribe": topic}
         return self.load(spark, options).selectExpr(
             "offset AS record_offset",
             "topic",
             "partition AS topic_partition",
-            f"if(timestampType = {_LOG_APPEND_TIME}, timestamp, current_timestamp()) AS record_ts",
+            "timestamp AS record_ts",
             "key AS record_key",
             "value AS record_value",
+            f"timestampType <> {_LOG_APPEND_TIME} AS {PRODUCER_TIMED}",
         )
 
     def publish(self, log: DataFrame, order: Sequence[str], topic: str, kind: str) -> None:
         """Send a log's ``product_key`` and ``payload`` as JSON, at least once.
 
         A broker keeps records in order only if one producer sends them, so a key's share of one
-        micro-batch is streamed through one task. ``maxOffsetsPerTrigger`` bounds that share.
+        batch is streamed through one task.
         """
         in_order = log.repartition("product_key").sortWithinPartitions(*order)
         messages = encode(in_order, kind).selectExpr("record_key AS key", "record_value AS value")

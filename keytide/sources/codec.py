@@ -1,7 +1,11 @@
-"""Convert between topic records (JSON bytes) and typed keyed logs."""
+"""Convert between topic records (bytes) and typed keyed logs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,36 +17,76 @@ from keytide.functions.json_records import (
     parse_object,
     print_object,
 )
-from keytide.schemas import ORDER, STOCK
+from keytide.schemas import KEY, ORDER, STOCK
 
 PROJECTION = "projection"
 
+
+@dataclass(frozen=True)
+class Format:
+    """How a key or a value is written as bytes. Both functions take a column's name."""
+
+    read: Callable[[str], Column]
+    """Bytes to ``struct<fault, value>``, where ``fault`` says why they are undecodable."""
+    write: Callable[[str], Column]
+    """A value to text or bytes. Like ``read``, it leaves null as null."""
+
+    @classmethod
+    def json(cls, *members: Member) -> Format:
+        """A struct as a standard JSON object that must have all these members."""
+        return cls(partial(parse_object, members=members), partial(print_object, members=members))
+
+    @classmethod
+    def text(cls, parse: Callable[[Column], Column], show: Callable[[Column], Column]) -> Format:
+        """Any UTF-8 text; ``parse`` gives null for what it cannot decode."""
+
+        def read(name: str) -> Column:
+            value = parse(F.try_validate_utf8(F.col(name).cast("string")))
+            fault = F.when(F.isnull(value), "undecodable")
+            return F.when(F.isnotnull(name), F.struct(fault.alias("fault"), value.alias("value")))
+
+        return cls(read, lambda name: F.when(F.isnotnull(name), show(F.col(name))))
+
+
+@dataclass(frozen=True)
+class Codec:
+    """The formats of a topic. That of the key reads and writes a struct of the ``keys`` columns."""
+
+    keys: Sequence[str]
+    key: Format
+    value: Format
+
+
 # The wire format: the members of each JSON object, in the order in which they are written.
 _PRODUCT = Member("product", "product", TEXT)
 _CHECKED_AT = Member("checkedAt", "checked_at", EPOCH_MILLIS)
 _QUANTITY = Member("quantity", "quantity", NUMBER)
-KEY_MEMBERS = (_PRODUCT,)
-VALUE_MEMBERS = {
-    STOCK: (_PRODUCT, _CHECKED_AT, _QUANTITY),
-    ORDER: (_PRODUCT, _QUANTITY),
-    PROJECTION: (_PRODUCT, _QUANTITY),
+_PRODUCT_KEY = Format.json(Member("product", "product_key", TEXT))
+CODECS = {
+    STOCK: Codec(KEY, _PRODUCT_KEY, Format.json(_PRODUCT, _CHECKED_AT, _QUANTITY)),
+    ORDER: Codec(KEY, _PRODUCT_KEY, Format.json(_PRODUCT, _QUANTITY)),
+    PROJECTION: Codec(KEY, _PRODUCT_KEY, Format.json(_PRODUCT, _QUANTITY)),
 }
 
 
-def decode(records: DataFrame, kind: str) -> DataFrame:
-    """Add ``product_key``, ``payload``, ``bad_part`` and ``reason`` to topic records.
+def codec_of(kind: str | Codec) -> Codec:
+    """A caller's own codec, or that of ``stock``, ``order`` or ``projection`` records."""
+    return CODECS[kind] if isinstance(kind, str) else kind
 
-    ``kind`` is ``stock``, ``order`` or ``projection``. ``reason`` is null unless the key or the
-    value is undecodable; only then does a null ``payload`` not mean a tombstone.
+
+def decode(records: DataFrame, kind: str | Codec) -> DataFrame:
+    """Add the key columns, ``payload``, ``bad_part`` and ``reason`` to topic records.
+
+    ``reason`` is null unless the key or the value is undecodable; only then does a null
+    ``payload`` not mean a tombstone.
     """
+    codec = codec_of(kind)
     parsed = _parse_once(
-        records,
-        _key=parse_object("record_key", KEY_MEMBERS),
-        _value=parse_object("record_value", VALUE_MEMBERS[kind]),
+        records, _key=codec.key.read("record_key"), _value=codec.value.read("record_value")
     )
     return parsed.selectExpr(
         "* EXCEPT (_key, _value)",
-        "_key.value.product AS product_key",
+        "_key.value.*",
         "_value.value AS payload",
         "CASE WHEN _key.fault IS NOT NULL THEN 'key'"
         "     WHEN _value.fault IS NOT NULL THEN 'value' END AS bad_part",
@@ -52,19 +96,20 @@ def decode(records: DataFrame, kind: str) -> DataFrame:
 
 def decode_keys(records: DataFrame) -> DataFrame:
     """Add only ``product_key``, null where the key is null or undecodable."""
-    parsed = _parse_once(records, _key=parse_object("record_key", KEY_MEMBERS))
-    return parsed.selectExpr("* EXCEPT (_key)", "_key.value.product AS product_key")
+    parsed = _parse_once(records, _key=_PRODUCT_KEY.read("record_key"))
+    return parsed.selectExpr("* EXCEPT (_key)", "_key.value.*")
 
 
-def encode(log: DataFrame, kind: str) -> DataFrame:
+def encode(log: DataFrame, kind: str | Codec) -> DataFrame:
     """Add binary ``record_key`` and ``record_value``; null keys and tombstones stay null."""
-    key = "if(product_key IS NULL, NULL, named_struct('product', product_key))"
-    return log.withColumns(
-        {
-            "record_key": print_object(key, KEY_MEMBERS).cast("binary"),
-            "record_value": print_object("payload", VALUE_MEMBERS[kind]).cast("binary"),
-        }
-    )
+    codec = codec_of(kind)
+    is_keyed = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in codec.keys))
+    keyed = log.withColumn("_key", F.when(is_keyed, F.struct(*codec.keys)))
+    encoded = {
+        "record_key": codec.key.write("_key").cast("binary"),
+        "record_value": codec.value.write("payload").cast("binary"),
+    }
+    return keyed.withColumns(encoded).drop("_key")
 
 
 def _parse_once(records: DataFrame, **parsers: Column) -> DataFrame:

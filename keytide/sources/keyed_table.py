@@ -54,11 +54,11 @@ class KeyedTable:
             }
         )
         if head is None or batch.application not in head.batches:
-            self._stored.replace(rows.where(f"NOT {_DELETED}"), batch)
+            self._stored.start_over(rows.where(f"NOT {_DELETED}"), batch)
         elif head.number - head.first + 1 < self._compact_every:
             self._stored.append(rows, batch)
         else:
-            self._stored.replace(self._newest(rows.unionByName(self._stored.read())), batch)
+            self._stored.start_over(self._newest(rows.unionByName(self._stored.read())), batch)
             self._stored.discard_own_commits(before=head.first)
 
     def read(self) -> DataFrame:

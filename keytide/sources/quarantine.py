@@ -14,11 +14,13 @@ logger = logging.getLogger(__name__)
 
 
 class Quarantine:
-    """The table ``<output>/quarantine``. In strict mode a rejected record is an error instead."""
+    """The table ``<output>/<name>``. In strict mode a rejected record is an error instead."""
 
-    def __init__(self, spark: SparkSession, output: str, strict: bool = False):
-        self.table = StoredTable(spark, f"{output}/quarantine")
-        self._strict = strict
+    def __init__(
+        self, spark: SparkSession, output: str, strict: bool = False, name: str = "quarantine"
+    ):
+        self.table = StoredTable(spark, f"{output}/{name}")
+        self.strict = strict
 
     def replace(self, rejected: DataFrame) -> None:
         """Record all that a batch job rejected, in place of an earlier run's findings."""
@@ -26,14 +28,14 @@ class Quarantine:
         self.table.replace(rejected)
 
     def append(self, rejected: DataFrame, batch: BatchId) -> None:
-        """Add what a micro-batch rejected, without its redelivered copies."""
+        """Add what a micro-batch rejected."""
         if not rejected.isEmpty():
             self._stop_if_strict(rejected)
-            self.table.append(rejected.distinct(), batch)
-            logger.warning("batch %d had invalid records; see %s", batch.number, self.table.path)
+            self.table.append(rejected, batch)
+            logger.warning("batch %d had faulty records; see %s", batch.number, self.table.path)
 
     def _stop_if_strict(self, rejected: DataFrame) -> None:
-        record = rejected.first() if self._strict else None
+        record = rejected.first() if self.strict else None
         if record is not None:
             fields = record.asDict().items()
             details = ", ".join(f"{name}={reprlib.repr(value)}" for name, value in fields)

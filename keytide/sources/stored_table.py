@@ -8,8 +8,9 @@ to the next number::
     table/commit-0000000002/part-*.parquet
 
 A small ``_commit.json`` in each says from which commit on the table is to be read. A failed write
-is never seen, and a replaced commit stays on disk for readers that still use it. Like Spark's own
-streaming checkpoints, this needs atomic renames and one writer at a time.
+is never seen. Replacing a table keeps its earlier versions in ``table/_superseded``, so that any
+Parquet reader gets the current rows from ``table/commit-*``. Like Spark's own streaming
+checkpoints, this needs atomic renames and one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,8 @@ logger = logging.getLogger(__name__)
 
 _PREFIX = "commit-"
 _DESCRIPTION = "_commit.json"
+_SUPERSEDED = "_superseded"
+_REMEMBERED_COMMITS = 4096
 
 
 class BatchId(NamedTuple):
@@ -71,10 +75,11 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self._head: Commit | None = None
         self._written: set[int] = set()
+        self._described = lru_cache(_REMEMBERED_COMMITS)(self._load)
 
     def head(self) -> Commit | None:
-        """The newest commit, if any. The folder is listed only until one is known."""
-        if self._head is None:
+        """The newest commit, if any. The folder is listed only if none is known to be there."""
+        if self._head is None or not self._files.exists(self._folder(self._head.number)):
             newest = self._files.last_match(f"{self.path}/{_PREFIX}*")
             if newest is None:
                 return None
@@ -83,6 +88,10 @@ class StoredTable:
             self._head = self._load(self._head.number + 1)
         return self._head
 
+    def commit(self, number: int) -> Commit:
+        """One of the commits that the table consists of."""
+        return self._described(number)
+
     def holds(self, batch: BatchId | None) -> bool:
         """Whether this micro-batch has been written already."""
         head = self.head()
@@ -99,53 +108,77 @@ class StoredTable:
         folders = map(self._folder, commits or range(head.first, head.number + 1))
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def replace(
-        self, rows: DataFrame, batch: BatchId | None = None, *, partition_by: Sequence[str] = ()
-    ) -> None:
+    def stream_commits(self) -> DataFrame:
+        """The rows of every commit as a stream, also of those that a later one starts over from."""
+        reader = self.spark.readStream.schema(StructType.fromJson(self.head().schema))
+        return reader.parquet(f"{self.path}/{_PREFIX}*")
+
+    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, batch, replaces=True, partition_by=partition_by, notes={})
+        self._write(rows, None, replaces=True, partition_by=partition_by)
+        for name in self._files.matches(f"{self.path}/{_PREFIX}*")[:-1]:
+            if self._files.exists(f"{self.path}/{name}/{_DESCRIPTION}"):
+                self._files.rename(f"{self.path}/{name}", f"{self.path}/{_SUPERSEDED}/{name}")
+        self._written &= {self._head.number}
+
+    def start_over(self, rows: DataFrame, batch: BatchId, *, notes: Mapping | None = None) -> None:
+        """Like ``replace``, once per ``batch``, but earlier commits stay for their readers."""
+        self._write(rows, batch, replaces=True, notes=notes)
 
     def append(
         self, rows: DataFrame, batch: BatchId | None = None, *, notes: Mapping | None = None
     ) -> None:
         """Add ``rows`` to the table, unless it holds ``batch`` already."""
-        self._commit(rows, batch, replaces=False, partition_by=(), notes=dict(notes or {}))
+        self._write(rows, batch, replaces=False, notes=notes)
+
+    def note(self, notes: Mapping) -> None:
+        """Add a commit that has new ``notes`` and no rows."""
+        head = self.head()
+        self._publish(self._new_pending(), replace(head, number=head.number + 1, notes=dict(notes)))
 
-    def discard_own_commits(self, before: int) -> None:
-        """Free the replaced commits below number ``before`` that this very object wrote."""
-        limit = min(before, self.head().first)
+    def discard_own_commits(self, before: int | None = None) -> None:
+        """Free the outdated commits that this very object wrote, or those below ``before``."""
+        first = self.head().first
+        limit = first if before is None else min(before, first)
         for number in sorted(number for number in self._written if number < limit):
             self._files.remove(self._folder(number))
             self._written.remove(number)
 
-    def _commit(
+    def _write(
         self,
         rows: DataFrame,
         batch: BatchId | None,
         *,
         replaces: bool,
-        partition_by: Sequence[str],
-        notes: dict[str, Any],
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> None:
         if self.holds(batch):
             return
-        head = self._head
+        head = self.head()
         number = head.number + 1 if head else 1
         commit = Commit(
             number=number,
             first=head.first if head and not replaces else number,
             schema=rows.schema.jsonValue(),
             batches={**(head.batches if head else {}), **dict([batch] if batch else [])},
-            notes=notes,
+            notes=dict(notes or {}),
         )
+        pending = self._new_pending()
+        rows.write.parquet(pending, mode="append", partitionBy=list(partition_by) or None)
+        self._publish(pending, commit)
+
+    def _new_pending(self) -> str:
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         self._files.make_folder(pending)
-        rows.write.parquet(pending, mode="append", partitionBy=list(partition_by) or None)
+        return pending
+
+    def _publish(self, pending: str, commit: Commit) -> None:
         self._files.write_text(f"{pending}/{_DESCRIPTION}", json.dumps(asdict(commit)))
-        self._files.rename(pending, self._folder(number))
+        self._files.rename(pending, self._folder(commit.number))
         self._head = commit
-        self._written.add(number)
-        logger.info("wrote %s", self._folder(number))
+        self._written.add(commit.number)
+        logger.info("wrote %s", self._folder(commit.number))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number:010d}"

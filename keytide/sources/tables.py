@@ -27,29 +27,38 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The whole table. Declaring the schema saves the job that would infer it."""
-    stored = StoredTable(spark, table_path(data_dir, name))
-    if stored.head() is not None:
-        return stored.read()
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored.path)
+    return read_folder(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: each micro-batch takes the files that appeared since the last.
+    """The table as a stream: each micro-batch takes the files that appeared since the last."""
+    return stream_folder(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
-    ``MAX_FILES_SETTING`` limits how many, oldest first. The table may appear later, but
-    ``data_dir`` must exist, or a typing error would pass for a quiet day.
+
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at any ``path``."""
+    stored = StoredTable(spark, path)
+    return spark.read.schema(schema).parquet(path) if stored.head() is None else stored.read()
+
+
+def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at any ``path`` as a stream.
+
+    ``MAX_FILES_SETTING`` limits how many files a micro-batch takes, oldest first. The table may
+    appear later, but the folder above must exist, or a typing error would pass for a quiet day.
     """
-    if not FileSystem(spark, data_dir).exists(data_dir):
-        raise FileNotFoundError(f"the input folder {data_dir} does not exist")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    parent, _, name = path.rpartition("/")
+    if not FileSystem(spark, parent).exists(parent):
+        raise FileNotFoundError(f"the input folder {parent} does not exist")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     # A file is new if it has not been read, however old its modification time is.
     reader = reader.option("maxFileAge", "36500d")
     max_files = spark.conf.get(MAX_FILES_SETTING, None)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source wants a folder or a glob; a one-name glob also matches a single file.
-    stream = reader.parquet(table_path(data_dir, "{" + name + "}"))
-    head = StoredTable(spark, table_path(data_dir, name)).head()
+    stream = reader.parquet(f"{parent}/{{{name}}}")
+    head = StoredTable(spark, path).head()
     return stream if head is None else stream.where(head.covers(F.col("_metadata.file_path")))
 
 

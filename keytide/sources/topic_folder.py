@@ -1,4 +1,4 @@
-"""A topic kept as Parquet: keyed JSON records in numbered partitions with gapless offsets."""
+"""A topic kept as Parquet: keyed records in numbered partitions with gapless offsets."""
 
 from __future__ import annotations
 
@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.operators.keyed import number_records
+from keytide.operators.stretches import find_stretches
 from keytide.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
-from keytide.sources.codec import decode, encode
+from keytide.sources.codec import Codec, codec_of, decode, encode
 from keytide.sources.stored_table import BatchId, StoredTable
+from keytide.sources.tables import stream_folder
 
 DEFAULT_PARTITIONS = 12
 
 
 class TopicFolder:
-    """Topic ``name`` in ``<output>/<name>``, carrying values of one ``kind``.
+    """Topic ``name`` in ``<output>/<name>``, carrying records of one ``kind`` or codec.
 
-    A log to publish has ``product_key``, ``payload``, ``record_ts`` and its order columns. The key
+    A log to publish has the key columns, ``payload``, ``record_ts`` and its order columns. The key
     alone picks the partition, so topics with as many partitions are partitioned alike. The
     partition count does not limit parallelism: large partitions are numbered in stretches.
     """
@@ -28,17 +30,21 @@ class TopicFolder:
         spark: SparkSession,
         output: str,
         name: str,
-        kind: str,
+        kind: str | Codec,
         partitions: int = DEFAULT_PARTITIONS,
     ):
         self._stored = StoredTable(spark, f"{output}/{name}", TOPIC_SCHEMA)
         self._name = name
-        self._kind = kind
+        self.codec = codec_of(kind)
         self._partitions = partitions
 
-    def replace(self, log: DataFrame, order: Sequence[str]) -> None:
-        """Make ``log`` the whole topic, with offsets from 0."""
-        self._stored.replace(self._records(log, order, [0] * self._partitions))
+    def replace(self, log: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> None:
+        """Make ``log`` the whole topic, with offsets from 0.
+
+        A log that is costly to compute need not be sampled if there is a table ``like`` it in its
+        keys and order.
+        """
+        self._stored.replace(self._records(log, order, [0] * self._partitions, like))
 
     def append(self, log: DataFrame, order: Sequence[str], batch: BatchId) -> None:
         """Publish ``log`` after what the topic holds, unless ``batch`` was published already."""
@@ -50,25 +56,33 @@ class TopicFolder:
         """The raw records."""
         return self._stored.read()
 
+    def stream(self) -> DataFrame:
+        """The raw records as a stream."""
+        return stream_folder(self._stored.spark, self._stored.path, TOPIC_SCHEMA)
+
     def read_numbered(self, position: str) -> DataFrame:
         """The decoded records, with column ``position`` counting each key's records from 1."""
         numbered = number_records(self.read(), ["record_key"], ["record_offset"], position)
-        return decode(numbered, self._kind)
+        return decode(numbered, self.codec)
 
     def read_latest(self) -> DataFrame:
         """Each key's last record, decoded: what a consumer of the topic ends up holding."""
         last_value = F.max_by("record_value", "record_offset").alias("record_value")
-        return decode(self.read().groupBy("record_key").agg(last_value), self._kind)
+        return decode(self.read().groupBy("record_key").agg(last_value), self.codec)
 
-    def _records(self, log: DataFrame, order: Sequence[str], starts: list[int]) -> DataFrame:
-        partition = F.expr(f"int(pmod(xxhash64(product_key), {self._partitions}))")
+    def _records(
+        self, log: DataFrame, order: Sequence[str], starts: list[int], like: DataFrame | None = None
+    ) -> DataFrame:
+        partition = F.pmod(F.xxhash64(*self.codec.keys), F.lit(self._partitions)).cast("int")
         placed = log.withColumn("topic_partition", partition)
-        numbered = number_records(placed, ["topic_partition"], order, "_place")
+        sample = placed if like is None else like.withColumn("topic_partition", partition)
+        stretches = find_stretches(sample, ["topic_partition"], order)
+        numbered = number_records(placed, ["topic_partition"], order, "_place", stretches)
         start = f"array({', '.join(f'{offset}L' for offset in starts)})[topic_partition]"
         addressed = numbered.withColumns(
             {"topic": F.lit(self._name), "record_offset": F.expr(f"{start} + _place - 1")}
         )
-        return encode(addressed, self._kind).select(*TOPIC_COLUMNS)
+        return encode(addressed, self.codec).select(*TOPIC_COLUMNS)
 
     def _end_offsets(self) -> list[int]:
         """Each partition's next offset, from the last commit alone."""

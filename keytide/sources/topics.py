@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.operators.sides import SIDE, SIDE_RANK, merge_sides
-from keytide.schemas import ORDER, ORDER_TOPIC, SIDES, STOCK, STOCK_TOPIC
+from keytide.schemas import KEY, ORDER, ORDER_TOPIC, SIDES, STOCK, STOCK_TOPIC
 from keytide.scratch import Scratch
 from keytide.sources.codec import decode
 from keytide.sources.quarantine import Quarantine
@@ -16,8 +16,9 @@ from keytide.sources.tables import read_table, stream_table
 
 TOPIC_NAMES = {STOCK: STOCK_TOPIC, ORDER: ORDER_TOPIC}
 
-# What identifies a record; rows that agree on it are redelivered copies.
-RECORD_ID = (SIDE, "topic_partition", "record_offset")
+# What identifies a partition and a record; rows that agree on the latter are redelivered copies.
+PARTITION_ID = (SIDE, "topic_partition")
+RECORD_ID = (*PARTITION_ID, "record_offset")
 
 # Arrival order across both topics: by the broker's append time, stock first on ties.
 TOPIC_ORDER = ("record_ts", SIDE_RANK, "topic_partition", "record_offset")
@@ -47,9 +48,20 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*RECORD_ID, "bad_part", "reason", *_BYTES)
 
 
-def keyed_records(decoded: DataFrame) -> DataFrame:
+def keyed_records(decoded: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """The records that a keyed operator can use: no fault and a non-null key."""
-    return decoded.where("reason IS NULL AND product_key IS NOT NULL")
+    return decoded.where(" AND ".join(["reason IS NULL", *(f"`{k}` IS NOT NULL" for k in keys)]))
+
+
+def fault_nulls(decoded: DataFrame, part: str, reason: str) -> DataFrame:
+    """Reject the otherwise sound records whose ``part``, ``key`` or ``value``, is null."""
+    is_null = F.isnull(f"record_{part}")
+    return decoded.withColumns(
+        {
+            "bad_part": F.coalesce("bad_part", F.when(is_null, part)),
+            "reason": F.coalesce("reason", F.when(is_null, reason)),
+        }
+    )
 
 
 def shed_bytes(decoded: DataFrame) -> DataFrame:
@@ -59,15 +71,23 @@ def shed_bytes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ingest_topics(
-    topics: Topics, quarantine: Quarantine, scratch: Scratch, *, keep_bytes: bool = False
+def ingest_decoded(
+    decoded: DataFrame,
+    quarantine: Quarantine,
+    scratch: Scratch,
+    *,
+    keep_bytes: bool = False,
+    keep_copies: bool = False,
 ) -> DataFrame:
-    """Drop redeliveries, decode, quarantine the undecodable and return all other records.
+    """Quarantine each undecodable record once, and return all other records.
 
     The JSON is parsed once, into a scratch table that later steps read column by column. Good
-    records shed their raw bytes unless ``keep_bytes`` is set.
+    records shed their raw bytes before redeliveries are removed, so those are not shuffled. A
+    caller that meets the copies side by side anyway can ``keep_copies`` and save that shuffle.
     """
-    decoded = decode_topics({side: records.distinct() for side, records in topics.items()})
-    decoded = scratch.keep(decoded if keep_bytes else shed_bytes(decoded))
-    quarantine.replace(rejected_records(decoded))
+    if not keep_bytes:
+        decoded = shed_bytes(decoded)
+    decoded = scratch.keep(decoded if keep_copies else decoded.dropDuplicates(list(RECORD_ID)))
+    rejected = rejected_records(decoded)
+    quarantine.replace(rejected.distinct() if keep_copies else rejected)
     return decoded.where("reason IS NULL")

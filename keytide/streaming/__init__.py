@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each takes ``(spark, data_dir, app)`` and returns what it stored.
 
-A key's state never expires and no record is too late. Jobs that need only each key's current value
-use Spark's own aggregation state. Jobs that answer every single record run the batch operators on
-each micro-batch from saved state; see ``keytide.streaming.per_record``.
+Every job keeps one row per key in Spark's state store, and that never expires. Jobs that need only
+each key's current value are streaming aggregations. Jobs that answer every single record run the
+batch operators from that state; see ``keytide.streaming.per_record``.
 """

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from keytide.errors import InvalidRecordError
+from keytide.errors import InvalidRecordError, QueryStopped
 from keytide.filesystem import FileSystem
 from keytide.scratch import cached, is_single_machine, new_folder, shared_folder
+from keytide.session import session_settings
 from keytide.sources.stored_table import BatchId
 
 Handler = Callable[[DataFrame, BatchId], None]
 
+_MAIN = "query"
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+
 # State that never expires belongs on disk, with checkpoints that upload only what changed.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,6 +48,8 @@ class Application:
     """Run until stopped, rather than until the input that is there now has been processed."""
     interval: str = "5 seconds"
     """How often a following application looks for new input."""
+    patience: float = 30.0
+    """For how many seconds records wait for a silent input; it should exceed the interval."""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.id):
@@ -58,49 +65,75 @@ class Application:
         """The folder for this application's positions and state."""
         return f"{self.checkpoints or shared_folder(spark) + '/keytide/applications'}/{self.id}"
 
-    def run(self, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Handler,
+        mode: str = "append",
+        tick: Callable[[], None] | None = None,
+    ) -> None:
         """Pass each micro-batch of ``stream`` to ``handle`` and wait for the query to end.
 
         After a failure the last batch is offered again, so ``handle`` must be idempotent. The query
         is named after the id, by which another thread can find it in ``spark.streams`` and stop it.
+        ``tick`` is called about once a second between batches.
         """
         spark = stream.sparkSession
-        signature = self._signature(spark)
-        refusals: list[InvalidRecordError] = []
+        own_errors: list[Exception] = []
+        busy = threading.Lock()
         idle = True
 
-        def process(batch: DataFrame, number: int) -> None:
+        def process(rows: DataFrame, batch: BatchId) -> None:
             nonlocal idle
+            try:
+                with busy:
+                    handle(rows, batch)
+            except (InvalidRecordError, QueryStopped) as error:
+                own_errors.append(error)
+                raise
             idle = False
-            with cached(batch):
-                # Stateful operators commit as their output is read, so read all of it exactly
-                # once, even if the sinks have this batch already.
-                if mode == "update":
-                    batch.count()
-                try:
-                    handle(batch, BatchId(signature, number))
-                except InvalidRecordError as refusal:
-                    refusals.append(refusal)
-                    raise
-
-        writer = stream.writeStream.queryName(self.id).outputMode(mode).foreachBatch(process)
-        writer = writer.option("checkpointLocation", f"{self.home(spark)}/query")
+
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
-        with _state_store_defaults(spark):
-            query = writer.trigger(**trigger).start()
+        query = self.start(stream, process, mode, **trigger)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if tick is not None:
+                    with busy:
+                        tick()
         except StreamingQueryException as failure:
-            if refusals:
-                raise refusals[0] from failure
+            if own_errors:
+                raise own_errors[0] from failure
             raise
         finally:
             query.stop()
         if idle:
             # An application that has had no input yet leaves empty outputs, not missing ones.
-            process(spark.createDataFrame([], stream.schema), -1)
+            process(spark.createDataFrame([], stream.schema), BatchId(self.signature(spark), -1))
+
+    def start(
+        self, stream: DataFrame, handle: Handler, mode: str, name: str = _MAIN, **trigger: object
+    ) -> StreamingQuery:
+        """Start one of the application's queries, which resumes from the folder ``name``."""
+        spark = stream.sparkSession
+        signature = self.signature(spark)
+
+        def process(rows: DataFrame, number: int) -> None:
+            # This merges no partitions. It clears the batch's sort order, which can name a column
+            # that an aggregation has dropped, and then Spark fails to cache the batch.
+            with cached(rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)) as batch:
+                # Stateful operators commit as their output is read, so read all of it exactly
+                # once, even if the sinks have this batch already.
+                if mode == "update":
+                    batch.count()
+                handle(batch, BatchId(signature, number))
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(process)
+        writer = writer.queryName(self.id if name == _MAIN else f"{self.id}/{name}")
+        writer = writer.option("checkpointLocation", f"{self.home(spark)}/{name}")
+        with session_settings(spark, _state_store_defaults(spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def _signature(self, spark: SparkSession) -> str:
+    def signature(self, spark: SparkSession) -> str:
         """The name under which sinks remember this application's batches.
 
         It is kept with the checkpoint. If that is lost, batch numbers start again under a new name,
@@ -113,18 +146,10 @@ class Application:
         return files.read_text(path)
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves unset; a query copies them when it starts."""
+def _state_store_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that the session leaves unset; a query copies them when it starts."""
     settings = dict(_STATE_STORE_SETTINGS)
     if is_single_machine(spark):
         # Spark's default would open 200 state stores and commit each of them in every batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.functions.instants import utc_date
 from keytide.operators.sides import merge_sides
 from keytide.schemas import TOPIC_COLUMNS
-from keytide.scratch import cached
-from keytide.sources.stored_table import BatchId, StoredTable
+from keytide.sources.seen_records import SeenRecords
+from keytide.sources.stored_table import BatchId
 from keytide.sources.topics import RECORD_ID, TOPIC_NAMES, stream_topics
 from keytide.streaming.application import Application
 
@@ -18,53 +17,14 @@ def keyed_source(spark: SparkSession, data_dir: str, app: Application | None = N
     """Append both raw topics to ``<output>/archive/<topic>`` as they stream in, undecoded."""
     app = app or Application.one_off(spark, "keyed_source")
     archives = {
-        side: StoredTable(spark, f"{app.output}/archive/{topic}")
+        side: SeenRecords(spark, f"{app.output}/archive/{topic}", ["topic_partition"])
         for side, topic in TOPIC_NAMES.items()
     }
 
     def land(rows: DataFrame, batch: BatchId) -> None:
         for side, archive in archives.items():
-            append_unseen(archive, rows.where(F.col("side") == side).select(*TOPIC_COLUMNS), batch)
+            archive.add(rows.where(F.col("side") == side).select(*TOPIC_COLUMNS), batch)
 
     app.run(merge_sides(stream_topics(spark, data_dir)), land)
-    landed = merge_sides({side: archive.read() for side, archive in archives.items()})
+    landed = merge_sides({side: archive.table.read() for side, archive in archives.items()})
     return landed.select(*RECORD_ID, "record_ts", "record_key", "record_value")
-
-
-def append_unseen(archive: StoredTable, rows: DataFrame, batch: BatchId) -> None:
-    """Append those of one topic's rows that its archive does not have yet.
-
-    The archive is its own record of what has been seen, so there is no state that grows with it and
-    no limit on how late a redelivery may come. A redelivered row keeps its timestamp, and the
-    archive notes which commits hold each day; so only those commits are searched, and within them
-    only the batch's own time spans.
-    """
-    if archive.holds(batch):
-        return
-    head = archive.head()
-    commits_by_day = dict(head.notes["commits_by_day"]) if head else {}
-    spans = _spans_by_day(rows) if head else {}
-    spans = {day: span for day, span in spans.items() if day in commits_by_day}
-    if spans:
-        ranges = (commits_by_day[day] for day in spans)
-        commits = sorted({number for first, last in ranges for number in range(first, last + 1)})
-        within = " OR ".join(
-            f"record_ts BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-            for start, end in spans.values()
-        )
-        seen = archive.read(commits).where(within)
-        rows = rows.join(seen, ["topic_partition", "record_offset"], "left_anti")
-
-    number = head.number + 1 if head else 1
-    with cached(rows.select(*TOPIC_COLUMNS).distinct()) as unseen:
-        for day in _spans_by_day(unseen):
-            first, _ = commits_by_day.get(day, (number, number))
-            commits_by_day[day] = (first, number)
-        archive.append(unseen, batch, notes={"commits_by_day": commits_by_day})
-
-
-def _spans_by_day(rows: DataFrame) -> dict[str, tuple[int, int]]:
-    """The first and last timestamp, in epoch microseconds, of each UTC day that has rows."""
-    instant = F.unix_micros("record_ts")
-    days = rows.groupBy(utc_date("record_ts").cast("string")).agg(F.min(instant), F.max(instant))
-    return {day: (start, end) for day, start, end in days.collect()}

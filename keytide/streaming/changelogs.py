@@ -1,42 +1,56 @@
 """Jobs that append one result per logged record to an output folder.
 
-They expect the logs to be delivered in ``seq`` order from one micro-batch to the next; within a
-micro-batch the order of rows and files does not matter.
+Records apply in ``seq`` order across both logs, however those are cut into files and micro-batches;
+see ``keytide.streaming.waiting_room``. One that comes after a later record of its key was applied
+is still answered, and is listed in ``<output>/late``; under ``strict`` it stops the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytide.operators.fold import Fold
+from keytide.operators.latest_join import Joiner
 from keytide.plans.folds import ALLOCATION, stock_movements
 from keytide.plans.joins import join_inputs, joined_payloads, stock_order_join
 from keytide.plans.rules import CUMULATIVE
 from keytide.plans.shortages import judge_shortage
-from keytide.schemas import KEY
+from keytide.schemas import KEY, SIDES
 from keytide.sources.logs import LOG_ORDER, Logs
 from keytide.sources.stored_table import BatchId, StoredTable
-from keytide.streaming.application import Application
+from keytide.streaming.application import Application, Handler
 from keytide.streaming.per_record import KeyedState, run_latest_join
+from keytide.streaming.waiting_room import WaitingRoom
 
 
 def latest_join_stream(
-    spark: SparkSession, data_dir: str, app: Application | None = None, *, how: str = "outer"
+    spark: SparkSession,
+    data_dir: str,
+    app: Application | None = None,
+    joiner: Joiner | None = None,
+    *,
+    how: str = "outer",
+    strict: bool = False,
 ) -> DataFrame:
-    """The latest-value join of the two live logs, appended to ``<output>/joined``."""
+    """The latest-value join of the two live logs, appended to ``<output>/joined``.
+
+    A ``joiner`` decides in place of ``how`` what is emitted, and adds its answer as ``result``.
+    """
     app = app or Application.one_off(spark, "latest_join_stream")
     joined = StoredTable(spark, f"{app.output}/joined")
 
     def emit(updates: DataFrame, batch: BatchId) -> None:
-        joined.append(joined_payloads(updates), batch)
+        answers = ["result"] if "result" in updates.columns else []
+        joined.append(joined_payloads(updates, *answers), batch)
 
     stock, orders = join_inputs(Logs(spark, data_dir, streaming=True))
-    run_latest_join(stock_order_join(how), stock, orders, app, emit)
+    run_latest_join(stock_order_join(joiner or how), stock, orders, app, emit, strict=strict)
     return joined.read()
 
 
 def atp_updates_stream(
-    spark: SparkSession, data_dir: str, app: Application | None = None
+    spark: SparkSession, data_dir: str, app: Application | None = None, *, strict: bool = False
 ) -> DataFrame:
     """The cumulative availability after every record, appended to ``<output>/updates``.
 
@@ -49,13 +63,14 @@ def atp_updates_stream(
         projected = CUMULATIVE.projected(states)
         updates.append(projected.select("side", "seq", *KEY, "projection.*"), batch)
 
-    handle = KeyedState(spark, app, KEY).changelog(LOG_ORDER, CUMULATIVE.state(["seq"]), emit)
-    app.run(Logs(spark, data_dir, streaming=True).merged(), handle)
+    with KeyedState(spark, app, KEY, strict=strict) as state:
+        handle = state.changelog(LOG_ORDER, CUMULATIVE.state(["seq"]), emit)
+        _run_in_order(app, Logs(spark, data_dir, streaming=True).merged(), handle)
     return updates.read()
 
 
 def shortage_alerts_stream(
-    spark: SparkSession, data_dir: str, app: Application | None = None
+    spark: SparkSession, data_dir: str, app: Application | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Append to ``<output>/alerts`` when cumulative availability turns negative or recovers."""
     app = app or Application.one_off(spark, "shortage_alerts_stream")
@@ -66,14 +81,19 @@ def shortage_alerts_stream(
         alert = "if(is_short, 'short', 'recovered') AS alert"
         alerts.append(turns.selectExpr("side", "seq", *KEY, "arrived_at", alert, "quantity"), batch)
 
-    state = KeyedState(spark, app, KEY)
-    handle = state.changelog(LOG_ORDER, CUMULATIVE.state(["seq"]), emit, before=True)
-    app.run(Logs(spark, data_dir, streaming=True).merged(), handle)
+    with KeyedState(spark, app, KEY, strict=strict) as state:
+        handle = state.changelog(LOG_ORDER, CUMULATIVE.state(["seq"]), emit, before=True)
+        _run_in_order(app, Logs(spark, data_dir, streaming=True).merged(), handle)
     return alerts.read()
 
 
 def keyed_fold_stream(
-    spark: SparkSession, data_dir: str, app: Application | None = None, fold: Fold = ALLOCATION
+    spark: SparkSession,
+    data_dir: str,
+    app: Application | None = None,
+    fold: Fold = ALLOCATION,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Decide for each order whether the remaining stock covers it, into ``<output>/decisions``.
 
@@ -88,6 +108,11 @@ def keyed_fold_stream(
         )
         decisions.append(verdicts, batch)
 
-    handle = KeyedState(spark, app, KEY).fold(LOG_ORDER, "movement", fold, emit)
-    app.run(stock_movements(Logs(spark, data_dir, streaming=True)), handle)
+    with KeyedState(spark, app, KEY, strict=strict) as state:
+        handle = state.fold(LOG_ORDER, "movement", fold, emit)
+        _run_in_order(app, stock_movements(Logs(spark, data_dir, streaming=True)), handle)
     return decisions.read()
+
+
+def _run_in_order(app: Application, records: DataFrame, handle: Handler) -> None:
+    WaitingRoom(records.sparkSession, app, SIDES, F.col("seq"), handle).run(records)

@@ -1,103 +1,138 @@
 """Stateful streaming that emits a result for every record.
 
-``applyInPandasWithState`` would hand all of a key's records in a micro-batch to one Python task,
-so one hot key would set the pace of the whole job and a backlog would not fit in memory. Here a
-micro-batch goes through the batch operators instead, starting from the saved state of the keys it
-touches. Hot keys are split as in batch, a backlog of any size can be one micro-batch, and batch
-and stream share one implementation.
-
-The state is a keyed table beside the query's checkpoint. It is merged last, after the output, and
-both ignore a batch they already hold; so a batch that is retried sees the same state as before
-and adds nothing twice.
+A stateful operator on the records themselves would hand all of a key's records in a micro-batch to
+one task, so one hot key would set the pace of the whole job. Here a batch goes through the batch
+operators instead, which split hot keys. Spark's state store sees one row per key: it supplies the
+state to start from and takes the state at the end.
+
+The state is updated last, after the output, and both ignore a batch they already hold; so a batch
+that is retried sees the same state as before and adds nothing twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keytide.operators.aggregates import Aggregates
-from keytide.operators.fold import Fold, final_states, fold_changelog
+from keytide.operators.aggregates import Aggregates, greatest, latest
+from keytide.operators.fold import STATE, Fold, fold_changelog
 from keytide.operators.keyed import changelog, snapshot
 from keytide.operators.latest_join import LatestJoin
+from keytide.operators.sides import SIDE, SIDE_RANK
 from keytide.scratch import cached
-from keytide.sources.keyed_table import KeyedTable
+from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import BatchId
 from keytide.streaming.application import Application, Handler
+from keytide.streaming.saved_states import SavedStates
+from keytide.streaming.waiting_room import BEHIND, WaitingRoom
+
+_APPLIED = "_applied"
 
 
-class KeyedState:
+class KeyedState(SavedStates):
     """Per-key state of an application, and the micro-batch handlers that advance it.
 
-    To chain stateful steps, give each its own ``name`` and call one's handler from another's
-    ``emit``.
+    Use it as a context manager around the run. To chain stateful steps, give each its own ``name``
+    and call one's handler from another's ``emit``.
+
+    A record is late if its key has already applied a later one. What was emitted is not revised:
+    the record is applied as it comes and listed in ``<output>/late``, or stops a ``strict`` job.
     """
 
     def __init__(
-        self, spark: SparkSession, app: Application, keys: Sequence[str], name: str = "main"
-    ):
-        self.keys = tuple(keys)
-        self.table = KeyedTable(spark, f"{app.home(spark)}/state/{name}", keys)
-
-    def changelog(
         self,
-        order: Sequence[str],
-        aggregates: Aggregates,
-        emit: Handler,
+        spark: SparkSession,
+        app: Application,
+        keys: Sequence[str],
+        name: str = "state",
         *,
-        before: bool = False,
         forget: Column | None = None,
+        strict: bool = False,
+    ):
+        super().__init__(spark, app, name, keys, forget)
+        self._late = Quarantine(spark, app.output, strict, name="late")
+
+    def changelog(
+        self, order: Sequence[str], aggregates: Aggregates, emit: Handler, *, before: bool = False
     ) -> Handler:
-        """Pass each batch's changelog to ``emit``, and drop the states that meet ``forget``."""
+        """Pass each batch's changelog to ``emit``."""
+        remembered = {**aggregates, _APPLIED: greatest(F.struct(*order))}
 
         def advance(records: DataFrame, saved: DataFrame | None, batch: BatchId) -> None:
             emit(changelog(records, self.keys, order, aggregates, saved, before=before), batch)
-            self.table.merge(snapshot(records, self.keys, aggregates, saved), batch, forget)
+            self.update(snapshot(records, self.keys, remembered, saved), batch)
 
-        return self._handler(advance)
+        return self._handler(order, advance)
 
     def join(self, join: LatestJoin, emit: Handler) -> Handler:
-        """Take batches of ``join.merge(left, right)`` and pass the join's results to ``emit``.
-
-        A key with both sides deleted keeps no state.
-        """
+        """Take batches of ``join.merge(left, right)`` and pass the join's results to ``emit``."""
 
         def emit_results(states: DataFrame, batch: BatchId) -> None:
             emit(join.results(states), batch)
 
         def handle(records: DataFrame, batch: BatchId) -> None:
-            state = join.state(records)
-            advance = self.changelog(join.arrival, state, emit_results, forget=join.is_empty())
-            advance(records, batch)
+            self.changelog(join.arrival, join.state(records), emit_results)(records, batch)
 
         return handle
 
     def fold(self, order: Sequence[str], value: str, fold: Fold, emit: Handler) -> Handler:
         """Pass each batch's records to ``emit`` with the fold's ``state`` after each."""
+        ends = {"last": latest(STATE, order, sortable=False), _APPLIED: greatest(F.struct(*order))}
 
         def advance(records: DataFrame, saved: DataFrame | None, batch: BatchId) -> None:
             with cached(fold_changelog(records, self.keys, order, value, fold, saved)) as steps:
                 emit(steps, batch)
-                self.table.merge(final_states(steps, self.keys, order), batch)
+                states = snapshot(steps, self.keys, ends, saved)
+                self.update(states.withColumn(STATE, F.col("last.value")).drop("last"), batch)
 
-        return self._handler(advance)
+        return self._handler(order, advance)
 
-    def _handler(self, advance: Callable[[DataFrame, DataFrame | None, BatchId], None]) -> Handler:
+    def _handler(
+        self, order: Sequence[str], advance: Callable[[DataFrame, DataFrame | None, BatchId], None]
+    ) -> Handler:
         def handle(records: DataFrame, batch: BatchId) -> None:
-            if self.table.holds(batch):
+            if self.holds(batch):
                 return
-            saved = self.table.lookup(records.select(*self.keys))
-            with nullcontext() if saved is None else cached(saved):
-                advance(records, saved, batch)
+            saved = self.lookup(records, batch)
+            if BEHIND in records.columns and self.sent.head() is not None:
+                self._report_late(records.where(BEHIND), saved, order, batch)
+            advance(records.drop(BEHIND), saved, batch)
 
         return handle
 
+    def _report_late(
+        self, behind: DataFrame, saved: DataFrame | None, order: Sequence[str], batch: BatchId
+    ) -> None:
+        if behind.isEmpty():
+            return
+        # A key without state may have been forgotten, and then it cannot be cleared of doubt.
+        is_late = F.lit(self.forget is not None)
+        if saved is not None:
+            behind = behind.join(saved.select(*self.keys, _APPLIED), list(self.keys), "left")
+            is_late = F.coalesce(F.struct(*order) < F.col(_APPLIED), is_late)
+        late = behind.where(is_late).select(SIDE, *self.keys, *order).drop(SIDE_RANK)
+        self._late.append(late.withColumn("reason", F.lit("late")), batch)
+
 
 def run_latest_join(
-    join: LatestJoin, left: DataFrame, right: DataFrame, app: Application, emit: Handler
+    join: LatestJoin,
+    left: DataFrame,
+    right: DataFrame,
+    app: Application,
+    emit: Handler,
+    *,
+    position: Column | None = None,
+    strict: bool = False,
 ) -> None:
-    """Run a latest-value join on two streams and pass each micro-batch's results to ``emit``."""
-    state = KeyedState(left.sparkSession, app, join.keys)
-    app.run(join.merge(left, right), state.join(join, emit))
+    """Run a latest-value join on two streams and pass each batch's results to ``emit``.
+
+    ``position`` is an integer that never falls along the join's order; by default its first
+    column. A key with both sides deleted keeps no state.
+    """
+    spark = left.sparkSession
+    position = F.col(join.order[0]).cast("bigint") if position is None else position
+    with KeyedState(spark, app, join.keys, forget=join.is_empty(), strict=strict) as state:
+        room = WaitingRoom(spark, app, join.sides, position, state.join(join, emit))
+        room.run(join.merge(left, right))

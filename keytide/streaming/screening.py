@@ -1,45 +1,109 @@
-"""Keep redelivered and invalid topic records out of a streaming aggregation."""
+"""Run services on topics that are decoded once, without their invalid and redelivered records."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytide.operators.aggregates import Aggregate, Aggregates, greatest
+from keytide.operators.keyed import changelog, snapshot
+from keytide.schemas import KEY, SIDES
+from keytide.scratch import cached
+from keytide.sources.broker import PRODUCER_TIMED
 from keytide.sources.quarantine import Quarantine
-from keytide.sources.stored_table import BatchId
+from keytide.sources.seen_records import SeenRecords
+from keytide.sources.stored_table import BatchId, StoredTable
+from keytide.sources.topics import (
+    PARTITION_ID,
+    RECORD_ID,
+    TOPIC_ORDER,
+    keyed_records,
+    rejected_records,
+    shed_bytes,
+)
 from keytide.streaming.application import Application, Handler
+from keytide.streaming.per_record import KeyedState
+from keytide.streaming.relay import Relay
+from keytide.streaming.waiting_room import WaitingRoom
 
+# Folders in an application's home.
+SEEN, TABLE = "seen", "table"
 
-def drop_redeliveries(records: DataFrame, window: str | None = None) -> DataFrame:
-    """Let each offset of one topic through once, remembering it for ``window`` or for good.
 
-    The window runs from when a record is first read, not from its own timestamp, so an old record
-    is never discarded as late. Offsets spread evenly over the state stores whatever the keys are.
-    """
-    identity = ["topic_partition", "record_offset"]
-    if window is None:
-        return records.dropDuplicates(identity)
-    stamped = records.withColumn("_read_at", F.current_timestamp())
-    distinct = stamped.withWatermark("_read_at", window).dropDuplicatesWithinWatermark(identity)
-    return distinct.drop("_read_at")
-
-
-def run_screened(
-    app: Application,
-    states: DataFrame,
-    rejected: DataFrame,
-    quarantine: Quarantine,
-    handle: Handler,
-) -> None:
-    """Pass each micro-batch's changed ``states`` to ``handle`` once ``rejected`` is set aside.
-
-    Both travel through one query and so share one checkpoint. A strict quarantine therefore stops
-    the job before anything from the offending batch is published.
+@dataclass(frozen=True)
+class TopicService:
+    """An application on a stream of ``decoded`` topic records.
+
+    Each micro-batch is screened first, so a strict ``quarantine`` stops the job before anything
+    from the offending batch is published. A bad record is quarantined once.
     """
 
-    def screen(rows: DataFrame, batch: BatchId) -> None:
-        entries = rows.where("reason IS NOT NULL").select(*rejected.columns)
-        quarantine.append(entries, batch)
-        handle(rows.where("reason IS NULL").select(*states.columns), batch)
+    app: Application
+    decoded: DataFrame
+    quarantine: Quarantine
+    keys: Sequence[str] = KEY
+    sides: Sequence[str] = SIDES
+
+    def keep_table(
+        self, aggregates: Aggregates, handle: Handler, *, sums: bool, where: str = "true"
+    ) -> None:
+        """Aggregate the records that meet ``where``, and pass each batch's keys to ``handle``.
+
+        Last values are not affected by a redelivery, so good records are checked only for ``sums``.
+        """
+        merging = {name: Aggregate(F.col(name), each.combine) for name, each in aggregates.items()}
+
+        def add_up(partials: DataFrame) -> DataFrame:
+            return snapshot(partials, self.keys, merging)
+
+        def forward(records: DataFrame, batch: BatchId) -> None:
+            table.send(snapshot(records.where(where), self.keys, aggregates), batch)
+            table.catch_up()
+
+        with Relay(self.decoded.sparkSession, self.app, TABLE, add_up, handle) as table:
+            self.app.run(shed_bytes(self.decoded), self._screen(forward, count_once=sums))
+
+    def answer_each_record(self, aggregates: Aggregates, emit: Handler) -> None:
+        """Pass the changelog of the aggregates to ``emit``, in arrival order across the topics."""
+        spark = self.decoded.sparkSession
+        with KeyedState(spark, self.app, self.keys, strict=self.quarantine.strict) as state:
+            apply = state.changelog(TOPIC_ORDER, aggregates, emit)
+            position = F.unix_micros("record_ts")
+            room = WaitingRoom(spark, self.app, self.sides, position, apply, ["topic_partition"])
+            room.run(shed_bytes(self.decoded), self._screen)
+
+    def _screen(self, handle: Handler, count_once: bool = True) -> Handler:
+        spark = self.decoded.sparkSession
+        seen = SeenRecords(spark, f"{self.app.home(spark)}/{SEEN}", PARTITION_ID)
+        if PRODUCER_TIMED in self.decoded.columns:
+            handle = self._with_rising_times(handle)
+
+        def screen(records: DataFrame, batch: BatchId) -> None:
+            checked = records if count_once else records.where("reason IS NOT NULL")
+            with seen.admit(checked, batch, RECORD_ID) as unseen:
+                self.quarantine.append(rejected_records(unseen), batch)
+                handle(keyed_records(unseen if count_once else records, self.keys), batch)
+
+        return screen
+
+    def _with_rising_times(self, handle: Handler) -> Handler:
+        """Raise a producer's timestamp to the highest before it in its partition."""
+        spark = self.decoded.sparkSession
+        clocks = StoredTable(spark, f"{self.app.home(spark)}/clocks")
+        clock = {"clock": greatest("record_ts")}
+        rising = F.when(F.col(PRODUCER_TIMED), F.col("clock")).otherwise(F.col("record_ts"))
+
+        def retime(records: DataFrame, batch: BatchId) -> None:
+            if clocks.holds(batch):
+                return
+            saved = clocks.read() if clocks.head() else None
+            clocked = changelog(records, PARTITION_ID, ["record_offset"], clock, saved)
+            with cached(clocked.withColumn("record_ts", rising).drop("clock")) as timed:
+                handle(timed, batch)
+            clocks.start_over(snapshot(records, PARTITION_ID, clock, saved), batch)
+            clocks.discard_own_commits()
 
-    app.run(states.unionByName(rejected, allowMissingColumns=True), screen, mode="update")
+        return retime

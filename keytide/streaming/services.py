@@ -1,20 +1,18 @@
 """The three available-to-promise services: raw stock and order topics in, projections out.
 
-Undecodable records go to ``<output>/quarantine``, or stop the service if it is ``strict``.
+Undecodable records go to ``<output>/quarantine``, or stop the service if it is ``strict``. A
+redelivered record counts once, however late its copy comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.operators.aggregates import greatest
-from keytide.operators.keyed import snapshot
+from keytide.operators.aggregates import Aggregates, greatest, latest
 from keytide.plans.projections import CAUSE_ORDER, as_projection_log, projection_topic
 from keytide.plans.rules import CUMULATIVE, MERGED, SYMMETRIC, Rule, Tombstones
+from keytide.plans.slots import IS_TOMBSTONE
 from keytide.schemas import KEY, ORDER, PROJECTION_TOPIC
 from keytide.scratch import cached
 from keytide.sources.broker import Broker
@@ -27,35 +25,21 @@ from keytide.sources.topics import (
     TOPIC_ORDER,
     Topics,
     decode_topics,
-    keyed_records,
-    rejected_records,
-    shed_bytes,
+    fault_nulls,
     stream_topics,
 )
 from keytide.streaming.application import Application, Handler
-from keytide.streaming.per_record import KeyedState
-from keytide.streaming.screening import drop_redeliveries, run_screened
-
-Deduplicator = Callable[[DataFrame], DataFrame]
+from keytide.streaming.screening import TopicService
 
 
 def atp_cumulative_stream(
-    spark: SparkSession,
-    data_dir: str,
-    app: Application | None = None,
-    *,
-    strict: bool = False,
-    redelivery_window: str | None = None,
+    spark: SparkSession, data_dir: str, app: Application | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Publish each product's newest reading minus all orders to ``<output>/projection-stream``.
 
     A key's updates within one micro-batch are coalesced. Returns each key's last projection.
-
-    A dump can repeat a row, and a sum would count it again, so orders' offsets are remembered:
-    for good, or for a ``redelivery_window`` such as ``7 days``, which bounds that state.
     """
-    distinct = partial(drop_redeliveries, window=redelivery_window)
-    topic = _serve_folders(CUMULATIVE, spark, data_dir, app, strict, distinct_orders=distinct)
+    topic = _serve_folders(CUMULATIVE, spark, data_dir, app, strict)
     return topic.read_latest().select(*KEY, "payload.*")
 
 
@@ -76,7 +60,8 @@ def atp_symmetric_stream(
 ) -> DataFrame:
     """Publish last reading minus last order, with deletes, to ``<output>/projection-stream``.
 
-    Every record that leaves its key with stock publishes one projection. Returns them all.
+    Every record that leaves its key with stock publishes one projection. Returns them all. A
+    record that comes after a later one of its key is also listed in ``<output>/late``.
     """
     topic = _serve_folders(SYMMETRIC, spark, data_dir, app, strict)
     return topic.read_numbered("update_no").select(*KEY, "update_no", "payload.*")
@@ -85,7 +70,11 @@ def atp_symmetric_stream(
 def serve_broker(
     spark: SparkSession, rule: Rule, broker: Broker, app: Application, *, strict: bool = False
 ) -> None:
-    """Run a service against a live broker, publishing at least once and resuming from offsets."""
+    """Run a service against a live broker, publishing at least once and resuming from offsets.
+
+    The topics are interleaved by timestamp. Producers' clocks can run backwards, so a timestamp
+    counts as no earlier than those before it in its partition.
+    """
 
     def publish(log: DataFrame, _: BatchId) -> None:
         broker.publish(log, CAUSE_ORDER, PROJECTION_TOPIC, PROJECTION)
@@ -95,44 +84,39 @@ def serve_broker(
 
 
 def serve(
-    rule: Rule,
-    topics: Topics,
-    app: Application,
-    quarantine: Quarantine,
-    publish: Handler,
-    distinct_orders: Deduplicator | None = None,
+    rule: Rule, topics: Topics, app: Application, quarantine: Quarantine, publish: Handler
 ) -> None:
-    """Apply a rule to two streams of raw records and pass each batch's projections to ``publish``.
-
-    Last-value state is not affected by a redelivered record. A rule that sums needs
-    ``distinct_orders`` if its source can repeat one, which a broker subscription does not.
-    """
+    """Apply a rule to two raw streams and pass each batch's projections to ``publish``."""
     decoded = decode_topics(topics)
-    if rule.tombstones is Tombstones.DELETE:
-        _serve_each_record(rule, decoded, app, quarantine, publish)
-        return
+    if rule.tombstones is Tombstones.REJECT:
+        decoded = fault_nulls(decoded, "value", "tombstone")
+    service = TopicService(app, decoded, quarantine)
 
-    rejects_tombstones = rule.tombstones is Tombstones.REJECT
-    rejected = rejected_records(_fault_tombstones(decoded) if rejects_tombstones else decoded)
-    if distinct_orders is not None:
-        decoded = decode_topics({**topics, ORDER: distinct_orders(topics[ORDER])})
+    def publish_each(states: DataFrame, batch: BatchId) -> None:
+        with cached(as_projection_log(rule.projected(states))) as log:
+            publish(log, batch)
 
     def publish_changed(states: DataFrame, batch: BatchId) -> None:
         changed = rule.projected(states).select(*KEY, "cause.*", "projection")
         publish(as_projection_log(changed), batch)
 
-    values = keyed_records(decoded).where("record_value IS NOT NULL")
+    if rule.tombstones is Tombstones.DELETE:
+        service.answer_each_record(rule.state(TOPIC_ORDER), publish_each)
+    else:
+        values = f"NOT {IS_TOMBSTONE}"
+        service.keep_table(_table_state(rule), publish_changed, sums=rule.sums_orders, where=values)
+
+
+def _table_state(rule: Rule) -> Aggregates:
     state = {**rule.state(TOPIC_ORDER), "cause": greatest(F.struct(*TOPIC_ORDER))}
-    run_screened(app, snapshot(values, KEY, state), rejected, quarantine, publish_changed)
+    if rule.sums_orders:
+        # No projection shows it, but an exported order table does.
+        state["last_order"] = latest("order.product", TOPIC_ORDER, where=F.isnotnull(ORDER))
+    return state
 
 
 def _serve_folders(
-    rule: Rule,
-    spark: SparkSession,
-    data_dir: str,
-    app: Application | None,
-    strict: bool,
-    distinct_orders: Deduplicator | None = None,
+    rule: Rule, spark: SparkSession, data_dir: str, app: Application | None, strict: bool
 ) -> TopicFolder:
     app = app or Application.one_off(spark, f"atp_{rule.name}_stream")
     topic = projection_topic(spark, app.output)
@@ -140,40 +124,5 @@ def _serve_folders(
     def publish(log: DataFrame, batch: BatchId) -> None:
         topic.append(log, CAUSE_ORDER, batch)
 
-    quarantine = Quarantine(spark, app.output, strict)
-    serve(rule, stream_topics(spark, data_dir), app, quarantine, publish, distinct_orders)
+    serve(rule, stream_topics(spark, data_dir), app, Quarantine(spark, app.output, strict), publish)
     return topic
-
-
-def _serve_each_record(
-    rule: Rule, decoded: DataFrame, app: Application, quarantine: Quarantine, publish: Handler
-) -> None:
-    """Publish after every record that advances its side.
-
-    A record at or before the position that its side already holds is a redelivery or has been
-    superseded. So redeliveries are recognised from the per-key state, however late they come.
-    """
-    held = F.expr("if(side = 'stock', held_stock_before.rank, held_order_before.rank)")
-    advances = F.isnull(held) | (F.struct(*TOPIC_ORDER) > held)
-
-    def emit(states: DataFrame, batch: BatchId) -> None:
-        with cached(as_projection_log(rule.projected(states.where(advances)))) as log:
-            publish(log, batch)
-
-    state = KeyedState(decoded.sparkSession, app, KEY)
-    apply = state.changelog(TOPIC_ORDER, rule.state(TOPIC_ORDER), emit, before=True)
-
-    def handle(records: DataFrame, batch: BatchId) -> None:
-        quarantine.append(rejected_records(records), batch)
-        apply(keyed_records(records), batch)
-
-    app.run(shed_bytes(decoded), handle)
-
-
-def _fault_tombstones(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumns(
-        {
-            "bad_part": F.expr("coalesce(bad_part, if(record_value IS NULL, 'value', NULL))"),
-            "reason": F.expr("coalesce(reason, if(record_value IS NULL, 'tombstone', NULL))"),
-        }
-    )

@@ -23,9 +23,9 @@ from keytide.sources.logs import Logs
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import BatchId
 from keytide.sources.tables import stream_table
-from keytide.sources.topics import TOPIC_ORDER, decode_topics, keyed_records, rejected_records
+from keytide.sources.topics import TOPIC_ORDER, decode_topics
 from keytide.streaming.application import Application
-from keytide.streaming.screening import run_screened
+from keytide.streaming.screening import TopicService
 
 
 def upsert_table_stream(
@@ -42,9 +42,8 @@ def upsert_table_stream(
         table.merge(states.select(*KEY, "last.value.*"), batch, deleted=F.isnull("quantity"))
 
     decoded = decode_topics({STOCK: stream_table(spark, data_dir, "stock_topic")})
-    states = snapshot(keyed_records(decoded), KEY, {"last": latest(STOCK, TOPIC_ORDER)})
-    quarantine = Quarantine(spark, app.output, strict)
-    run_screened(app, states, rejected_records(decoded), quarantine, merge)
+    service = TopicService(app, decoded, Quarantine(spark, app.output, strict))
+    service.keep_table({"last": latest(STOCK, TOPIC_ORDER)}, merge, sums=False)
     return table.read()
 
 

@@ -11,8 +11,6 @@ import pyarrow as pa
 from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 
-from keytide.schemas import TABLE_SCHEMAS
-
 # Each generated example costs Spark jobs, so there are few of them and each is large.
 few_examples = settings(
     max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -23,11 +21,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` with each input table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

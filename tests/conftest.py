@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from keytide.operators.stretches import MIN_ROWS_SETTING
 from keytide.session import build_session
+from keytide.streaming.application import Application
 from tests.tables import awkward_tables, write_tables
 
 
@@ -72,3 +73,15 @@ def configure(spark):
 def tiny_stretches(configure) -> None:
     """Treat a key of a few dozen rows as hot, so that small inputs take the large-scale path."""
     configure(MIN_ROWS_SETTING, 5)
+
+
+@pytest.fixture
+def app(tmp_path, configure) -> Application:
+    """A streaming application with few state stores, as each costs time in every batch."""
+    configure("spark.sql.shuffle.partitions", 3)
+    return Application("test", str(tmp_path / "output"), str(tmp_path / "checkpoints"))
+
+
+@pytest.fixture
+def inbox(tmp_path) -> str:
+    return str(tmp_path / "inbox")

@@ -37,6 +37,9 @@ _FIELDS = {
     "depot_order_log": [*_DEPOT_LOG, ("payload", pa.struct(_ORDER))],
     "stock_topic": _TOPIC,
     "order_topic": _TOPIC,
+    "trial_stock_topic": _TOPIC,
+    "trial_order_topic": _TOPIC,
+    "projection_topic": _TOPIC,
     "opening_stock": [_KEY, *_READING],
     "opening_orders": [_KEY, *_ORDER],
     "events": [

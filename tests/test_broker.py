@@ -71,3 +71,17 @@ def test_offsets_decide_when_producers_clocks_run_backwards(spark, tmp_path, rul
         write_tables(inbox, {"order_topic": orders})
         serve_broker(spark, rule, broker, Application("live", str(tmp_path), str(tmp_path)))
     assert [json.loads(value)["quantity"] for _, value in broker.sent] == quantities
+
+
+def test_producers_timestamps_interleave_the_topics_in_bounded_batches(spark, inbox, app):
+    def record(side, offset, day, quantity):
+        value = json.dumps({"product": "jar", "checkedAt": 1, "quantity": quantity}).encode()
+        sent_at = utc(2024, 3, day)
+        return topic_row(side, offset, b'{"product":"jar"}', quantity and value, record_ts=sent_at)
+
+    stock = [record("stock", 0, 1, 100), record("stock", 1, 3, None)]
+    write_tables(inbox, {"stock_topic": stock, "order_topic": [record("order", 0, 2, 3)]})
+    broker = RecordingBroker("broker.invalid:9092", data_dir=inbox, sets_timestamps=False)
+    serve_broker(spark, SYMMETRIC, broker, app)
+    assert [json.loads(value)["quantity"] for _, value in broker.sent] == [100, 97]
+    assert "maxOffsetsPerTrigger" in broker.connections[0]

@@ -1,14 +1,29 @@
 """The shape of the physical plans: what is read, shuffled and handed to Python."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from keytide.plans import availability, capacity, joins, keyed_tables, shortages, topics
+from keytide.plans import (
+    aliases,
+    audits,
+    availability,
+    capacity,
+    folds,
+    joins,
+    keyed_tables,
+    shortages,
+    topics,
+)
 from keytide.plans.rules import CUMULATIVE
+from keytide.scratch import shared_folder
 from keytide.sources.logs import Logs
 from keytide.sources.topics import decode_topics, keyed_records, read_topics
+from keytide.streaming import services, tables
+from keytide.streaming.application import Application
 from tests.comparing import rows_of
 
 
@@ -48,6 +63,67 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_needed(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [
+        (availability.atp_cumulative_changelog, 4, 3),
+        (joins.latest_join_outer, 4, 3),
+        (shortages.shortage_episodes, 2, 4),
+        (folds.keyed_fold, 2, 2),
+    ],
+)
+def test_splitting_hot_keys_computes_no_window_twice(
+    spark, small_dir, plan_of, tiny_stretches, job, scans, shuffles
+):
+    # All shuffles but one carry only a row per stretch or partial aggregates.
+    plan = plan_of(job(spark, small_dir))
+    assert "_stretch" in plan
+    assert (plan.count("Scan "), plan.count("Exchange")) == (scans, shuffles)
+
+
+@pytest.mark.parametrize(
+    "service, parsers",
+    [
+        (services.atp_cumulative_stream, 4),
+        (services.atp_merged_stream, 4),
+        (services.atp_symmetric_stream, 4),
+        (tables.upsert_table_stream, 2),
+    ],
+)
+def test_a_service_parses_each_key_and_value_once(
+    spark, small_dir, plan_of, monkeypatch, service, parsers
+):
+    def show_plan(app, stream, *arguments, **options):
+        raise InterruptedError(plan_of(stream))
+
+    monkeypatch.setattr(Application, "run", show_plan)
+    with pytest.raises(InterruptedError) as shown:
+        service(spark, small_dir)
+    assert str(shown.value).count("from_json") == parsers
+
+
+def test_the_replay_shuffles_its_records_three_times(spark, small_dir, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        if "bad_part" not in writer._df.columns or "product_key" in writer._df.columns:
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    plans.append(plan_of(topics.atp_topic_replay(spark, small_dir)))
+    assert [plan.count("Exchange") for plan in plans] == [0, 2, 1]
+
+
+@pytest.mark.parametrize(
+    "job", [topics.decode_records, aliases.atp_alias_groups, audits.lookalike_keys]
+)
+def test_no_scratch_table_outlives_its_job(spark, small_dir, job):
+    before = set(Path(shared_folder(spark)).glob("keytide/scratch-*"))
+    job(spark, small_dir).count()
+    assert set(Path(shared_folder(spark)).glob("keytide/scratch-*")) == before
+
+
 def test_the_main_job_reduces_before_the_shuffle_and_prunes_columns(spark, small_dir, plan_of):
     plan = plan_of(CUMULATIVE.table(Logs(spark, small_dir).merged()))
     assert re.search(r"HashAggregate.*partial_sum", plan) and "partial_max" in plan

@@ -11,6 +11,7 @@ from keytide.filesystem import FileSystem
 from keytide.scratch import Scratch, shared_folder
 from keytide.sources import keyed_table
 from keytide.sources.keyed_table import KeyedTable
+from keytide.sources.seen_records import SeenRecords
 from keytide.sources.stored_table import BatchId, StoredTable, save_table
 from keytide.sources.topic_folder import TopicFolder
 from tests.comparing import assert_rows, rows_of
@@ -22,9 +23,11 @@ def test_a_failed_write_leaves_the_previous_table_readable(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         save_table(failing, str(tmp_path))
     assert_rows(StoredTable(spark, str(tmp_path)).read(), [(0,), (1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/commit-*"), [(0,), (1,)])
 
     assert_rows(save_table(earlier.selectExpr("id + 5 AS id"), str(tmp_path)), [(5,), (6,)])
-    assert_rows(earlier, [(0,), (1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/commit-*"), [(5,), (6,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/_superseded/commit-*"), [(0,), (1,)])
 
 
 def test_a_batch_is_appended_once_per_application(spark, tmp_path):
@@ -106,6 +109,24 @@ def test_topic_offsets_continue_over_batches_that_skip_partitions(spark, tmp_pat
         resized.append(log(0, 1, 1), ["id"], BatchId("app", 9))
 
 
+def test_copies_are_sought_only_in_the_commits_that_can_hold_them(spark, tmp_path, monkeypatch):
+    seen = SeenRecords(spark, str(tmp_path), ["part"])
+    read, opened = seen.table.read, []
+    monkeypatch.setattr(seen.table, "read", lambda commits: opened.append(commits) or read(commits))
+
+    def admit(number, offsets):
+        rows = spark.createDataFrame([(0, at) for at in offsets], "part int, record_offset bigint")
+        with seen.admit(rows, BatchId("app", number), rows.columns) as unseen:
+            return sorted(offset for _, offset in rows_of(unseen))
+
+    for number in range(4):
+        assert admit(number, [10 * number, 10 * number + 5] * 2) == [10 * number, 10 * number + 5]
+    assert opened == []
+    assert admit(4, [10, 12, 35, 40]) == admit(4, [10, 12, 35, 40]) == [12, 40]
+    assert admit(5, [12]) == []
+    assert opened == [[2, 4], [2, 4], [2, 5]]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
