@@ -10,11 +10,12 @@ from keytide.plans import (
     formula,
     joins,
     keyed_tables,
+    reconciliation,
     refresh,
     shortages,
     topics,
 )
-from keytide.streaming import archive, changelogs, services, tables
+from keytide.streaming import archive, changelogs, examples, export, services, tables
 
 # Batch jobs that store their result themselves.
 WRITING_JOBS = (
@@ -26,12 +27,14 @@ WRITING_JOBS = (
     refresh.atp_incremental_refresh,
     keyed_tables.merge_stock_table,
     keyed_tables.stock_version_history,
+    topics.decode_records,
     topics.quarantine_records,
     topics.keyed_sink_roundtrip,
     topics.sequence_topics,
     topics.compact_topics,
     topics.atp_topic_replay,
     audits.validate_keyed_logs,
+    reconciliation.atp_projection_reconciliation,
 )
 
 # Batch jobs that only return their result; the command line stores it in ``<output>/<job>``.
@@ -67,7 +70,6 @@ RETURNING_JOBS = (
     joins.order_stock_as_of,
     folds.keyed_fold,
     folds.keyed_reduce,
-    topics.decode_records,
     topics.encode_records,
     audits.orders_awaiting_stock,
     audits.dangling_projections,
@@ -97,4 +99,7 @@ STREAMING_JOBS = (
     tables.atp_symmetric_table_stream,
     tables.atp_warm_start_stream,
     tables.atp_depot_rollup_stream,
+    export.atp_state_export,
+    examples.depot_coverage_stream,
+    examples.steady_availability_stream,
 )

@@ -20,6 +20,7 @@ from keytide.session import build_session
 from keytide.sources.broker import Broker
 from keytide.sources.stored_table import save_table
 from keytide.streaming.application import Application
+from keytide.streaming.export import export_state
 from keytide.streaming.services import serve_broker
 
 Job = Callable[..., DataFrame]
@@ -82,6 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in STREAMING_JOBS:
         _add_application_options(add_command(job, partial(_run_stream, job)))
 
+    _add_identity_options(add_command(export_state, _run_export, reads_folder=False))
+
     broker = add_command(serve_broker, _run_on_broker, reads_folder=False)
     _add_application_options(broker)
     broker.add_argument("--rule", required=True, choices=RULES)
@@ -106,11 +109,21 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def _add_application_options(command: argparse.ArgumentParser) -> None:
+def _add_identity_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--application-id", required=True, help="the same id resumes; a new one starts afresh"
     )
     command.add_argument("--checkpoints", help="default: a folder under spark.checkpoint.dir")
+
+
+def _add_application_options(command: argparse.ArgumentParser) -> None:
+    _add_identity_options(command)
+    command.add_argument(
+        "--patience",
+        type=float,
+        default=Application.patience,
+        help="seconds that records wait for a silent input; default: %(default)s",
+    )
     command.add_argument(
         "--interval", default=Application.interval, help="between batches; default: %(default)s"
     )
@@ -134,6 +147,11 @@ def _run_on_broker(spark: SparkSession, options: argparse.Namespace) -> None:
     serve_broker(spark, RULES[options.rule], broker, _application(options), strict=options.strict)
 
 
+def _run_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    app = Application(options.application_id, options.output, options.checkpoints)
+    export_state(spark, app, options.output)
+
+
 def _application(options: argparse.Namespace) -> Application:
     return Application(
         options.application_id,
@@ -141,6 +159,7 @@ def _application(options: argparse.Namespace) -> Application:
         options.checkpoints,
         follow=not options.drain,
         interval=options.interval,
+        patience=options.patience,
     )
 
 

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from keytide.errors import InvalidRecordError
 from keytide.operators.aggregates import tally
 from keytide.operators.stretches import MIN_ROWS_SETTING
-from keytide.plans.joins import join_inputs, stock_order_join
+from keytide.plans.joins import join_inputs, latest_join_custom, stock_order_join, uncovered_order
 from keytide.plans.joins_sql import INNER_UPDATES
 from keytide.plans.topics_sql import UNDECODABLE_RECORDS
 from keytide.schemas import KEY
@@ -18,12 +19,16 @@ from keytide.sources.keyed_table import KeyedTable
 from keytide.sources.logs import Logs
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import StoredTable, save_table
-from keytide.sources.tables import MAX_FILES_SETTING, read_table, table_path
+from keytide.sources.tables import MAX_FILES_SETTING, check_schema, read_table, table_path
 from keytide.streaming import (
     archive,
     archive_sql,
     changelogs,
     changelogs_sql,
+    examples,
+    examples_sql,
+    export,
+    export_sql,
     services,
     services_sql,
     tables,
@@ -31,16 +36,20 @@ from keytide.streaming import (
 )
 from keytide.streaming.application import Application
 from keytide.streaming.per_record import KeyedState
-from tests.comparing import assert_matches_sql, assert_rows
+from keytide.streaming.relay import Relay, saved_state
+from keytide.streaming.saved_states import SavedStates
+from keytide.streaming.waiting_room import WaitingRoom
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.tables import awkward_tables, topic_row, utc, write_tables
 
-# These need each micro-batch to follow the one before in arrival order.
+# These need each run to follow the one before in arrival order.
 IN_ORDER = {
     services.atp_symmetric_stream: services_sql.ALL_SYMMETRIC_PROJECTIONS,
     changelogs.latest_join_stream: changelogs_sql.JOIN_UPDATES,
     changelogs.atp_updates_stream: changelogs_sql.CUMULATIVE_UPDATES,
     changelogs.shortage_alerts_stream: changelogs_sql.SHORTAGE_ALERTS,
     changelogs.keyed_fold_stream: changelogs_sql.ORDER_DECISIONS,
+    examples.steady_availability_stream: examples_sql.STEADY_AVAILABILITY_TABLE,
 }
 
 IN_ANY_ORDER = {
@@ -61,6 +70,22 @@ def name_of(job):
     return job.__name__
 
 
+@contextmanager
+def crashing(monkeypatch, owner, method, when=lambda self: True):
+    """Expect the block to fail, because a method does once it has done its work."""
+    work = getattr(owner, method)
+
+    def work_and_crash(self, *arguments, **options):
+        work(self, *arguments, **options)
+        if when(self):
+            raise OSError("power cut")
+
+    failure = pytest.raises((OSError, StreamingQueryException), match="power cut")
+    with monkeypatch.context() as patch, failure:
+        patch.setattr(owner, method, work_and_crash)
+        yield
+
+
 def deliveries():
     """The awkward tables in three consecutive parts; the last also redelivers old topic rows."""
     parts = [{}, {}, {}]
@@ -78,16 +103,6 @@ def deliveries():
     return parts
 
 
-@pytest.fixture
-def app(tmp_path):
-    return Application("test", str(tmp_path / "output"), str(tmp_path / "checkpoints"))
-
-
-@pytest.fixture
-def inbox(tmp_path):
-    return str(tmp_path / "inbox")
-
-
 @pytest.mark.parametrize("job", STATEMENTS, ids=name_of)
 def test_three_deliveries_with_restarts(spark, configure, awkward_dir, inbox, app, job):
     configure(MIN_ROWS_SETTING, 15)
@@ -106,14 +121,19 @@ def test_files_delivered_backwards_and_twice_revive_nothing(spark, awkward_dir,
     assert_matches_sql(table, awkward_dir, tables_sql.AVAILABILITY_WITH_POSITIONS)
 
 
-def test_a_backlog_can_be_worked_off_file_by_file(spark, configure, awkward_dir, inbox, app):
-    configure(MAX_FILES_SETTING, 1)
+@pytest.mark.parametrize("job, files", list(zip(IN_ORDER, [2, 1] * 3)))
+def test_a_backlog_can_be_worked_off_file_by_file(
+    spark, configure, monkeypatch, awkward_dir, inbox, app, job, files
+):
+    configure(MAX_FILES_SETTING, files)
+    write_tables(inbox, {name: rows for name, rows in awkward_tables().items() if "stock" in name})
     for part in deliveries():
-        write_tables(inbox, part)
+        write_tables(inbox, {name: rows for name, rows in part.items() if "order" in name})
         time.sleep(0.05)
-    alerts = changelogs.shortage_alerts_stream(spark, inbox, app)
-    assert StoredTable(spark, f"{app.output}/alerts").head().number == 3
-    assert_matches_sql(alerts, awkward_dir, changelogs_sql.SHORTAGE_ALERTS)
+    with crashing(monkeypatch, WaitingRoom, "admit"):
+        job(spark, inbox, app)
+    assert_matches_sql(job(spark, inbox, app), awkward_dir, IN_ORDER[job])
+    assert len(list(Path(app.home(spark), "query/commits").glob("[0-9]*"))) == -(-3 // files)
 
 
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, small_dir, app):
@@ -129,26 +149,23 @@ def test_the_replaced_part_of_a_stored_table_is_not_streamed(spark, awkward_dir,
     assert_matches_sql(updates, awkward_dir, changelogs_sql.CUMULATIVE_UPDATES)
 
 
-@pytest.mark.parametrize(
-    "job, sink, method",
-    [
-        (changelogs.atp_updates_stream, StoredTable, "append"),
-        (changelogs.atp_updates_stream, KeyedTable, "merge"),
-        (tables.atp_depot_rollup_stream, KeyedTable, "merge"),
-    ],
-    ids=["between output and state", "between state and checkpoint", "between two tables"],
-)
-def test_a_batch_that_fails_halfway_counts_once(spark, monkeypatch, inbox, app, job, sink, method):
-    first, second, _ = deliveries()
-    job(spark, write_tables(inbox, first), app)
-    write = getattr(sink, method)
+FAILURES = {
+    "between output and state": (changelogs.atp_updates_stream, StoredTable, "append", "updates"),
+    "after a release is noted": (changelogs.atp_updates_stream, StoredTable, "note", ""),
+    "amid a lookup": (changelogs.latest_join_stream, StoredTable, "start_over", "answers"),
+    "after the state is sent": (changelogs.atp_updates_stream, SavedStates, "update", ""),
+    "between two tables": (tables.atp_depot_rollup_stream, KeyedTable, "merge", ""),
+    "after records are seen": (services.atp_cumulative_stream, StoredTable, "append", "seen"),
+    "between two checkpoints": (services.atp_cumulative_stream, Relay, "catch_up", ""),
+}
 
-    def write_and_crash(*arguments, **options):
-        write(*arguments, **options)
-        raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(sink, method, write_and_crash)
+@pytest.mark.parametrize("failure", FAILURES)
+def test_a_batch_that_fails_halfway_counts_once(spark, monkeypatch, inbox, app, failure):
+    job, sink, method, table = FAILURES[failure]
+    first, second, _ = deliveries()
+    job(spark, write_tables(inbox, first), app)
+    with crashing(monkeypatch, sink, method, lambda own: getattr(own, "path", "").endswith(table)):
         job(spark, write_tables(inbox, second), app)
     assert_matches_sql(job(spark, inbox, app), inbox, STATEMENTS[job])
 
@@ -200,10 +217,12 @@ def test_the_join_forgets_a_key_with_both_sides_deleted(spark, inbox, app):
     for stock, orders in [
         (records(0, gone=5.0, half=5.0, never=None), records(10, gone=1.0, half=1.0)),
         (records(20, gone=None, half=None), records(30, gone=None)),
+        (records(40, never=None), []),
     ]:
         write_tables(inbox, {"stock_log": stock, "order_log": orders})
         changelogs.latest_join_stream(spark, inbox, app)
-    assert_rows(KeyedState(spark, app, KEY).table.read().select(*KEY), [("half",)])
+    held, _ = saved_state(spark, app, "state")
+    assert_rows(held.select("key.*"), [('{"product_key":"half"}',)])
 
 
 JAR = b'{"product":"jar"}'
@@ -262,13 +281,58 @@ def test_a_following_service_runs_until_it_is_stopped(spark, inbox, app):
     assert_rows(results[0], [("jar", "jar", 5.0)])
 
 
-def test_a_redelivery_window_drops_copies_but_not_old_orders(spark, inbox, app):
+def test_a_very_late_copy_counts_once_and_state_is_kept_per_key(spark, inbox, app):
     ancient = {**jar_order(3), "record_ts": utc(2001, 1, 1)}
+    # The empty value is made up for the test.
+    invalid = topic_row("order", 2, JAR, b"")
     write_tables(inbox, {"stock_topic": [JAR_READING]})
-    for orders in ([jar_order(1), jar_order(2)], [jar_order(1), ancient]):
+    many = [jar_order(offset) for offset in range(10, 110)]
+    for orders in ([jar_order(1), invalid, *many], [jar_order(1), invalid, ancient]):
         write_tables(inbox, {"order_topic": orders})
-        result = services.atp_cumulative_stream(spark, inbox, app, redelivery_window="1 hour")
-    assert_rows(result, [("jar", "jar", 3.0)])
+        result = services.atp_cumulative_stream(spark, inbox, app)
+    assert_rows(result, [("jar", "jar", 9.0 - 2 * 102)])
+    assert saved_state(spark, app, "table")[0].count() == 1
+    assert Quarantine(spark, app.output).table.read().count() == 1
+
+
+def test_a_late_record_is_answered_and_reported(spark, inbox, app):
+    def order(offset, second, quantity, key=JAR):
+        value = b'{"product":"jar","quantity":%d}' % quantity
+        return topic_row("order", offset, key, value, record_ts=utc(2024, 3, 5, 0, 0, second))
+
+    write_tables(inbox, {"stock_topic": [JAR_READING], "order_topic": [order(1, 9, 3)]})
+    services.atp_symmetric_stream(spark, inbox, app)
+    harmless = order(3, 7, 1, key=b'{"product":"lid"}')
+    orders = [order(1, 9, 3), order(2, 8, 5), harmless, order(4, 10, 7)]
+    write_tables(inbox, {"order_topic": orders})
+    with pytest.raises(InvalidRecordError, match="late"):
+        services.atp_symmetric_stream(spark, inbox, app, strict=True)
+    published = services.atp_symmetric_stream(spark, inbox, app).select("update_no", "quantity")
+    assert_rows(published, enumerate([9.0, 6.0, 6.0, 2.0], start=1))
+    late = StoredTable(spark, f"{app.output}/late").read()
+    assert_rows(late.select("side", "record_offset", "reason"), [("order", 2, "late")])
+
+
+def test_a_stopped_service_is_exported_and_can_still_resume(spark, tmp_path, inbox, app):
+    first, second, _ = deliveries()
+    services.atp_cumulative_stream(spark, write_tables(inbox, first), app)
+    consumed = write_tables(tmp_path / "consumed", first)
+    write_tables(inbox, second)
+
+    backup = str(tmp_path / "backup")
+    assert_matches_sql(export.export_state(spark, app, backup), consumed, export_sql.HELD_TABLES)
+    for name in ("opening_stock", "opening_orders"):
+        check_schema(spark, backup, name)
+    positions = """SELECT topic, topic_partition, max(record_offset) AS last_offset
+                   FROM (FROM stock_topic UNION ALL FROM order_topic) GROUP BY ALL"""
+    assert_matches_sql(StoredTable(spark, f"{backup}/positions").read(), consumed, positions)
+    assert_matches_sql(export.atp_state_export(spark, inbox, app), inbox, export_sql.HELD_TABLES)
+
+
+def test_a_joiner_gives_on_streams_what_it_gives_in_batch(spark, awkward_dir, app):
+    joined = changelogs.latest_join_stream(spark, awkward_dir, app, uncovered_order)
+    expected = rows_of(latest_join_custom(spark, awkward_dir))
+    assert_rows(joined.select("side", "seq", *KEY, "result.*"), expected)
 
 
 def test_stateful_steps_can_be_chained(spark, awkward_dir, inbox, app):
@@ -279,10 +343,10 @@ def test_stateful_steps_can_be_chained(spark, awkward_dir, inbox, app):
         counted.append(rows.select("side", "seq", "match_no"), batch)
 
     for part in deliveries():
-        counter = KeyedState(spark, app, KEY, "counter")
-        count = counter.changelog(join.arrival, {"match_no": tally()}, store)
         logs = Logs(spark, write_tables(inbox, part), streaming=True)
-        app.run(join.merge(*join_inputs(logs)), KeyedState(spark, app, KEY).join(join, count))
+        with KeyedState(spark, app, KEY) as joiner, KeyedState(spark, app, KEY, "count") as counter:
+            count = counter.changelog(join.arrival, {"match_no": tally()}, store)
+            app.run(join.merge(*join_inputs(logs)), joiner.join(join, count))
     match_no = "row_number() OVER (PARTITION BY product_key ORDER BY seq, side DESC) AS match_no"
     expected = f"SELECT side, seq, {match_no} FROM ({INNER_UPDATES})"
     assert_matches_sql(counted.read(), awkward_dir, expected)
