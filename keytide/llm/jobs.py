@@ -40,14 +40,14 @@ def token_export(
     vocabulary: str | None = None,
     end_id: int = 2,
 ) -> DataFrame:
-    """Write the corpus as token files to ``output``, and report each document as read back."""
+    """Write the corpus as token files to the new folder ``output``; report what is read back."""
     docs = read_documents(spark, data_dir)
     folder = output or new_folder(spark, "tokens")
     cores = spark.sparkContext.defaultParallelism
     shards = max(cores, input_bytes(docs) // _STORED_BYTES_PER_SHARD)
     loaded = Vocabulary.load(spark, vocabulary or default_vocabulary())
     write_token_files(docs, folder, loaded, end_id=end_id, shards=shards)
-    return _with_checksum(read_token_files(spark, folder))
+    return with_checksum(read_token_files(spark, folder)).drop("ids")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +70,15 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, window: int = 50) -
         return checkpointed(report)
 
 
-def packing_plan(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, data_dir: str, *, vocabulary: str | None = None, end_id: int = 1
+) -> DataFrame:
     """The training sequence, and the place in it, of each piece of each document."""
-    return plan_packing(read_documents(spark, data_dir), vocabulary=vocabulary)
-
-
-def plan_packing(docs: DataFrame, *, vocabulary: str | None = None, end_id: int = 1) -> DataFrame:
-    """``packing_plan`` for any documents."""
-    loaded = Vocabulary.load(docs.sparkSession, vocabulary or default_vocabulary())
-    pieces = _with_checksum(cut_pieces(docs, loaded, end_id=end_id))
-    with Scratch(docs.sparkSession) as scratch:
-        return checkpointed(pack_pieces(pieces, scratch))
+    loaded = Vocabulary.load(spark, vocabulary or default_vocabulary())
+    pieces = with_checksum(cut_pieces(read_documents(spark, data_dir), loaded, end_id=end_id))
+    with Scratch(spark) as scratch:
+        pieces = scratch.keep(pieces.drop("ids"))
+        return checkpointed(pack_pieces(pieces, pieces.count()))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +151,6 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_checksum(tokens: DataFrame) -> DataFrame:
-    return tokens.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def with_checksum(tokens: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a reader can tell that it got the right ``ids``."""
+    return tokens.withColumn("ids_crc32", F.crc32("ids"))

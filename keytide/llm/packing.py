@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from keytide.llm.arrays import text_slices
 from keytide.llm.documents import identified_texts
 from keytide.llm.tokenizing import ID_BYTES, Encoder, Vocabulary
-from keytide.scratch import Scratch
 
 _PIECE = pa.schema(
     {
@@ -72,18 +71,20 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, scratch: Scratch, capacity: Capacity = Capacity(), *, pool_size: int = 8192
+    pieces: DataFrame, most_pieces: int, capacity: Capacity = Capacity(), *, pool_size: int = 8192
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
-    Pieces are dealt by hash into pools of about ``pool_size`` that are packed independently. Each
-    pool has the same mix of lengths as the corpus, so this costs about one sequence per pool.
+    Pieces are dealt by hash into pools that are packed independently: so many that each gets about
+    ``pool_size`` if there are ``most_pieces``. Each pool has the same mix of lengths as the corpus,
+    so this costs about one sequence per pool.
+
     Other columns are carried along, except ones named like the two results. Equal lengths are
     placed in order of id. A piece whose attention alone is over the capacity gets a sequence of
     its own; a length that is null, not positive or over the capacity is an error.
     """
-    pieces = scratch.keep(pieces.drop("sequence_id", "offset"))
-    pools = max(1, -(-pieces.count() // pool_size))
+    pieces = pieces.drop("sequence_id", "offset")
+    pools = max(1, -(-most_pieces // pool_size))
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -97,6 +98,19 @@ def pack_pieces(
     return by_pool.applyInArrow(pack_pool, placed)
 
 
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, capacity: Capacity = Capacity()
+) -> DataFrame:
+    """``cut_pieces`` and ``pack_pieces`` in one pass, with the ids shuffled once and never stored.
+
+    A token has at least one byte, so the sizes of the texts bound the number of pieces.
+    """
+    bound = F.expr(f"coalesce(sum(octet_length(text) DIV {capacity.tokens} + 1), 0)")
+    (most_pieces,) = identified_texts(docs).agg(bound).first()
+    pieces = cut_pieces(docs, vocabulary, end_id=end_id, length=capacity.tokens)
+    return pack_pieces(pieces, most_pieces, capacity)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

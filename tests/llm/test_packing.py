@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from keytide.llm.jobs import packing_plan
-from keytide.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
+from keytide.llm.packing import Capacity, assemble_sequences, best_fit, pack_documents, pack_pieces
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, identified, odd_rows
 
@@ -47,8 +47,8 @@ def test_odd_and_repeated_rows_can_be_read_from_their_sequences(
     spark, scratch, vocabulary, token_ids
 ):
     rows = [*odd_rows(), (50, "a " * 63), (51, "a " * 64), (52, "same"), (52, "same")]
-    pieces = cut_pieces(documents(spark, rows), vocabulary, end_id=1, length=64)
-    placed = scratch.keep(pack_pieces(pieces, scratch, Capacity(tokens=64), pool_size=500))
+    docs = documents(spark, rows)
+    placed = scratch.keep(pack_documents(docs, vocabulary, end_id=1, capacity=Capacity(tokens=64)))
     expected = list(pieces_of(rows, token_ids, 64))
     assert_rows(placed.drop("sequence_id", "offset"), expected)
     checked_sequences(placed, Capacity(tokens=64))
@@ -71,7 +71,7 @@ def test_every_capacity_holds_across_pools(spark, scratch, capacity):
         [(doc_id, 0, length, "clash") for doc_id, length in enumerate(lengths)],
         "doc_id bigint, piece int, length bigint, offset string",
     )
-    sequences = checked_sequences(pack_pieces(pieces, scratch, capacity, pool_size=2000), capacity)
+    sequences = checked_sequences(pack_pieces(pieces, 6000, capacity, pool_size=2000), capacity)
     assert sorted(sum(sequences, [])) == sorted(lengths)
     if capacity == Capacity():
         assert len(sequences) <= 1.003 * sum(lengths) / 4096
@@ -90,5 +90,5 @@ def test_impossible_lengths_are_refused(length):
         best_fit(np.array([length]), Capacity())
 
 
-def test_an_empty_table_gives_no_rows(spark, scratch, vocabulary):
-    assert_rows(pack_pieces(cut_pieces(documents(spark, []), vocabulary, end_id=1), scratch), [])
+def test_an_empty_table_gives_no_rows(spark, vocabulary):
+    assert_rows(pack_documents(documents(spark, []), vocabulary, end_id=1), [])

@@ -18,7 +18,7 @@ def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, small_dir
     clean = [" ".join(english[start::7][:3000]) for start in range(6)]
     item = " ".join(english[6::7][:30])
     planted = {
-        -1: clean[0].upper(),
+        -1: clean[0].encode().upper().decode(),
         10: f"  {clean[1]}".replace(" ", "\n"),
         11: " ".join([*english[::11][:200], item]),
         12: None,
@@ -33,7 +33,7 @@ def test_each_planted_fault_is_removed_and_clean_documents_stay(spark, small_dir
     before = set(Path(shared_folder(spark)).glob("keytide/scratch-*"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in packed.collect()} == set(range(6))
-    assert len(set(Path(shared_folder(spark)).glob("keytide/scratch-*")) - before) == 1
+    assert set(Path(shared_folder(spark)).glob("keytide/scratch-*")) == before
 
 
 @pytest.mark.parametrize("stage", FILTERS.values(), ids=FILTERS)
