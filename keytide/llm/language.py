@@ -109,10 +109,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, *, least_share: float = 0.5
+    docs: DataFrame, model: LanguageModel, *, least_share: float = 0.25
 ) -> DataFrame:
     """The rows, with or without an id, of which at least ``least_share`` is in learned languages.
 
+    The default is low because one address or key can be half of a short and otherwise sound text.
     A model that was trained on nothing has no ground to reject a text that has a letter.
     """
     if not model.languages:
