@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from keytide.llm.contamination import drop_contaminated
 from keytide.llm.documents import read_documents
 from keytide.llm.exact_copies import drop_copies
-from keytide.llm.jobs import learn_languages, plan_packing, read_benchmark
+from keytide.llm.jobs import learn_languages, read_benchmark, with_checksum
 from keytide.llm.language import keep_known_languages
+from keytide.llm.packing import pack_documents
 from keytide.llm.simhash import drop_near_copies
-from keytide.scratch import Scratch
+from keytide.llm.tokenizing import Vocabulary, default_vocabulary
+from keytide.scratch import Scratch, new_folder
+from keytide.sources.stored_table import save_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or are mostly in none of the labelled languages."""
+    """Drop documents that have no letter, or hardly any text in one of the labelled languages."""
     return keep_known_languages(docs, learn_languages(docs))
 
 
@@ -38,8 +41,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of at most 4096, with one row per piece of a document."""
-    return plan_packing(docs)
+    """Place every token in a sequence of at most 4096, in a row with the ``ids`` of each piece."""
+    vocabulary = Vocabulary.load(spark, default_vocabulary())
+    return with_checksum(pack_documents(docs, vocabulary, end_id=1))
 
 
 STAGES = [
@@ -51,15 +55,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to table ``documents``.
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to table ``documents``, and store the result as ``<output>/packed``.
 
     Each stage reads its predecessor's result as Parquet from the shared folder, so a lost executor
-    costs part of one stage at most. Only the last result is left there.
+    costs part of one stage at most. Those tables are removed at the end.
     """
+    output = output or new_folder(spark, "corpus_pipeline")
     *filters, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
     with Scratch(spark) as between:
         for _, stage in filters:
             docs = between.keep(stage(spark, docs, sf_dir))
-        return Scratch(spark).keep(last(spark, docs, sf_dir))
+        return save_table(last(spark, docs, sf_dir), f"{output}/packed")
