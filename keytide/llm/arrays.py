@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 # 2**64 divided by the golden ratio, the usual multiplier for multiplicative hashing.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total length."""
@@ -70,6 +73,16 @@ def text_slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[slice,
         yield rows, texts[rows].cast(pa.large_binary()).to_pylist()
 
 
+def split_words(text: bytes, limit: int = 1 << 16) -> Iterator[list[bytes]]:
+    """``text.split()`` in parts of about ``limit`` bytes, as words take many times their length."""
+    start = 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + limit)
+        end = gap.end() if gap else len(text)
+        yield text[start:end].split()
+        start = end
+
+
 def lists_of(counts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
     """An array of lists of structs; list ``i`` takes the next ``counts[i]`` rows of ``fields``."""
     items = pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytide.llm.documents import text_or_empty
+from keytide.llm.documents import evaluated_once, text_or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -76,8 +76,7 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
 
         return F.transform(loss_mask, text_at)
 
-    # The array of one element has the conversation encoded once rather than for each span.
-    return F.transform(F.array(formatted.cast("binary")), texts_in)[0]
+    return evaluated_once(formatted.cast("binary"), texts_in)
 
 
 def audit_conversations(conversations: DataFrame) -> DataFrame:

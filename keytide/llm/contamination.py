@@ -44,26 +44,14 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    words = identified_texts(docs).select("doc_id", _words())
+    texts = identified_texts(docs)
     wordings = items.select("item_id", text_or_empty()).select("item_id", _words())
     wordings = wordings.withColumn("wording", F.sha2(F.concat_ws(" ", "words"), 256))
     sets = scratch.keep(_shingle_sets(wordings, shingle_words, threshold))
     signatures = scratch.keep(_signatures(sets, threshold))
 
-    candidates = scratch.keep(_candidates(words, signatures, shingle_words))
-    pairs = candidates.agg(F.sum(F.size("wordings"))).first()[0] or 0
-    suspects = identified_texts(docs).join(broadcast_if_small(candidates, 10 * pairs), "doc_id")
-    suspects = suspects.select("doc_id", "wordings", _words()).select(
-        "doc_id", "wordings", _distinct_shingles(shingle_words).alias("found")
-    )
-    size = sets.agg(F.sum(F.octet_length(F.concat_ws(" ", "shingles")))).first()[0] or 0
-    compared = suspects.select("doc_id", "found", F.explode("wordings").alias("wording")).join(
-        broadcast_if_small(sets.select("wording", "shingles", "needed"), size // 4), "wording"
-    )
-    shared = F.size(F.array_intersect("found", "shingles"))
-    verified = compared.where(shared >= F.col("needed")).select(
-        "doc_id", "wording", (shared / F.size("shingles")).alias("containment")
-    )
+    candidates = scratch.keep(_candidates(texts, signatures, shingle_words))
+    verified = _verify(candidates, texts, sets, shingle_words)
     named = verified.join(wordings.select("wording", "item_id"), "wording")
     return named.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
@@ -93,18 +81,14 @@ def _spelled(shingle: Column, width: int) -> Column:
     return F.concat_ws(" ", *(shingle[f"w{at}"] for at in range(width)))
 
 
-def _distinct_shingles(width: int) -> Column:
-    return F.array_distinct(F.transform(_shingles(width), lambda words: _spelled(words, width)))
-
-
 def _needed(size: Column, threshold: float) -> Column:
     return F.ceil(size * F.lit(Decimal(str(threshold)))).cast("int")
 
 
 def _shingle_sets(wordings: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each distinct wording with its ``shingles``, how many are ``needed``, and its partition."""
-    sets = wordings.dropDuplicates(["wording"])
-    sets = sets.select("wording", _distinct_shingles(width).alias("shingles"))
+    shingles = F.array_distinct(F.transform(_shingles(width), lambda run: _spelled(run, width)))
+    sets = wordings.dropDuplicates(["wording"]).select("wording", shingles.alias("shingles"))
     size = F.size("shingles")
     return sets.where(size > 0).withColumns(
         {
@@ -134,8 +118,8 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(words: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and the ``wordings`` of whose signatures the document has enough."""
+def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+    """Each ``doc_id`` and ``wording`` of whose signature the document has enough."""
     # One row for each power of two.
     partitions = signatures.groupBy("size_bound").agg(F.min("needed"), F.max("hash"), F.count("*"))
     partitions = partitions.toDF("size_bound", "needed", "ceiling", "hashes").collect()
@@ -144,6 +128,7 @@ def _candidates(words: DataFrame, signatures: DataFrame, width: int) -> DataFram
     ceilings = [F.when(size >= part.needed, F.lit(part.ceiling)) for part in partitions]
     ceiling = F.array_max(F.array(*ceilings).cast("array<bigint>"))
 
+    words = texts.select("doc_id", _words())
     sized = words.select("doc_id", "words", size.alias("size"), ceiling.alias("ceiling"))
     shingles = sized.select("doc_id", "size", "ceiling", F.explode(_shingles(width)).alias("words"))
     hashed = shingles.withColumn("hash", F.xxhash64(_spelled(F.col("words"), width)))
@@ -152,4 +137,25 @@ def _candidates(words: DataFrame, signatures: DataFrame, width: int) -> DataFram
     index = broadcast_if_small(signatures, 12 * sum(part.hashes for part in partitions))
     met = sketches.join(index, "hash").where("size >= needed")
     counted = met.groupBy("doc_id", "wording", "hits").count().where("count >= hits")
-    return counted.groupBy("doc_id").agg(F.collect_list("wording").alias("wordings"))
+    return counted.select("doc_id", "wording")
+
+
+def _verify(candidates: DataFrame, texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """The candidates with enough shared shingles, and their ``containment``.
+
+    Shingles are joined one by one, so a document that holds a whole benchmark is read only once.
+    """
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    wanted = sets.select("wording", "needed", size, shingle)
+    (wanted_values,) = wanted.selectExpr("sum(octet_length(shingle) DIV 8 + 16)").first()
+    wanted = broadcast_if_small(wanted, wanted_values or 0)
+
+    ids = broadcast_if_small(candidates.select("doc_id"), candidates.count())
+    suspects = texts.join(ids, "doc_id", "left_semi").select("doc_id", _words())
+    runs = suspects.select("doc_id", F.explode(_shingles(width)).alias("run"))
+    found = runs.select("doc_id", _spelled(F.col("run"), width).alias("shingle"))
+    found = found.join(wanted, "shingle", "left_semi")
+
+    shared = candidates.join(wanted, "wording").join(found, ["doc_id", "shingle"], "left_semi")
+    counted = shared.groupBy("doc_id", "wording", "needed", "size").count().where("count >= needed")
+    return counted.selectExpr("doc_id", "wording", "count / size AS containment")

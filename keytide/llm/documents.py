@@ -1,8 +1,9 @@
-"""Read documents, and select them by id."""
+"""Read documents, handle their texts and select them by id."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, but a long ``value`` is not computed or copied anew inside a loop there."""
+    return F.transform(F.array(value), use)[0]
+
+
 def broadcast_if_small(rows: DataFrame, values: int) -> DataFrame:
     """Hint a broadcast of ``rows`` if the counted number of ``values`` in them allows it."""
     return F.broadcast(rows) if values <= MOST_BROADCAST_VALUES else rows

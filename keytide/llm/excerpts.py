@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytide.llm.arrays import (
@@ -33,6 +33,7 @@ from keytide.llm.arrays import (
     text_slices,
     words_at_each_byte,
 )
+from keytide.llm.documents import evaluated_once
 from keytide.llm.parcels import PARCELS, Parcels
 
 # Consecutive windows of a document with one anchor. The lowest bit of a key or home marks it as
@@ -86,15 +87,13 @@ def locate_excerpts(texts: DataFrame, window: int, buckets: int, routing: Routin
 
 def cut_excerpts(texts: DataFrame, located: DataFrame) -> DataFrame:
     """One row per excerpt: ``doc_id``, ``home``, ``start`` and its bytes as ``content``."""
-    excerpts = F.transform(
-        "excerpts",
-        lambda excerpt: F.struct(
-            excerpt["home"].alias("home"),
-            excerpt["start"].alias("start"),
-            F.substring("text", excerpt["start"] + 1, excerpt["length"]).alias("content"),
-        ),
-    )
-    return texts.join(located, "doc_id").select("doc_id", F.inline(excerpts))
+
+    def cut(text: Column, excerpt: Column) -> Column:
+        content = F.substring(text, excerpt["start"] + 1, excerpt["length"])
+        return excerpt.dropFields("length").withField("content", content)
+
+    rows = evaluated_once(F.col("text"), lambda text: F.transform("excerpts", partial(cut, text)))
+    return texts.join(located, "doc_id").select("doc_id", F.inline(rows))
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[np.ndarray]]:

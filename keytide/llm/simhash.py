@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keytide.llm.arrays import changes, runs, text_slices
+from keytide.llm.arrays import changes, runs, split_words, text_slices
 from keytide.llm.bit_slices import close_pairs
 from keytide.llm.documents import identified_texts, without_ids
 from keytide.llm.groups import with_group_totals, with_lookup
@@ -27,7 +27,6 @@ from keytide.operators.components import connected_components
 from keytide.scratch import Scratch
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprints(docs: DataFrame, *, shingle_words: int = 3) -> DataFrame:
@@ -83,16 +82,17 @@ def drop_near_copies(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2
         return without_ids(docs, groups.where("doc_id <> component_id"))
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    width = max(1, min(shingle_words, len(words)))
-    shingles = len(words) - width + 1
-    votes = np.zeros(64, np.int64)
-    for start in range(0, shingles, _SHINGLES_AT_ONCE):
-        columns = (words[at : at + _SHINGLES_AT_ONCE] for at in range(start, start + width))
-        hashes = map(xxh64_intdigest, map(b" ".join, zip(*columns)), repeat(_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, "<u8").view(np.uint8), bitorder="little")
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+def _fingerprint(text: bytes, width: int) -> bytes:
+    votes, shingles, words = np.zeros(64, np.int64), 0, []
+    for more in split_words(text.lower()):
+        words += more
+        joined = map(b" ".join, zip(*(words[at:] for at in range(width))))
+        hashes = np.fromiter(map(xxh64_intdigest, joined, repeat(_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little")
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        shingles, words = shingles + len(hashes), words[len(hashes) :]
+    if words and not shingles:
+        return xxh64_intdigest(b" ".join(words), _SEED).to_bytes(8, "little")
     return np.packbits(2 * votes > shingles, bitorder="little").tobytes()
 
 

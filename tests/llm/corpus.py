@@ -6,8 +6,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +51,6 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> Dat
     return docs.select("*", *(F.lit("other").alias(name) for name in CLASHING_COLUMNS))
 
 
-def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "conversations"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(sql).to_arrow_table()
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -8,8 +8,8 @@ from keytide.llm.contamination import drop_contaminated, find_contamination
 from keytide.llm.jobs import contamination_report
 from keytide.llm.jobs_sql import CONTAINED_ITEMS
 from keytide.scratch import Scratch
-from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import assert_built_in, documents, identified, odd_rows, prose, run_corpus_sql
+from tests.comparing import assert_rows, rows_of, run_sql
+from tests.llm.corpus import assert_built_in, documents, identified, odd_rows, prose
 
 
 def benchmark(spark, items):
@@ -56,7 +56,7 @@ def test_the_sample_corpus_matches_sql_without_python(spark, medium_dir, monkeyp
         return keep(scratch, rows)
 
     monkeypatch.setattr(Scratch, "keep", check_and_keep)
-    expected = rows_of(run_corpus_sql(medium_dir, CONTAINED_ITEMS))
+    expected = rows_of(run_sql(medium_dir, CONTAINED_ITEMS))
     assert any(contaminated for _, contaminated, *_ in expected)
     assert_rows(contamination_report(spark, medium_dir), expected)
 

@@ -9,8 +9,8 @@ from keytide.llm.bloom import possibly_repeated
 from keytide.llm.exact_copies import drop_copies, mark_copies
 from keytide.llm.jobs import exact_copies
 from keytide.llm.jobs_sql import COPY_GROUPS
-from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import documents, identified, odd_rows, run_corpus_sql
+from tests.comparing import assert_rows, rows_of, run_sql
+from tests.llm.corpus import documents, identified, odd_rows
 
 
 def marks(rows):
@@ -25,7 +25,7 @@ def marks(rows):
 
 
 def test_the_sample_corpus_matches_sql(spark, medium_dir):
-    expected = rows_of(run_corpus_sql(medium_dir, COPY_GROUPS))
+    expected = rows_of(run_sql(medium_dir, COPY_GROUPS))
     assert_rows(exact_copies(spark, medium_dir), expected)
 
 
