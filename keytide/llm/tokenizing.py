@@ -24,14 +24,20 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+_WORD_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 _CONTROL_TOKEN = re.compile(r"<\|\w+\|>")
-_WORD_AND_STOP = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
+
+# Latin, Greek and Cyrillic letters, each of which that preparation treats on its own.
+_SIMPLE_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]"
+_SIMPLE_WORD_AND_REST = re.compile(rf"({_SIMPLE_LETTER}+)((?![A-Za-z])[\x00-\x7F].*)?", re.DOTALL)
 
 # Together these keep a task's remembered words under 150 MB.
 _MOST_REMEMBERED_WORDS = 500_000
@@ -64,7 +70,8 @@ class Vocabulary:
 class Encoder(dict):
     """One task's tokenizer. As a dictionary it remembers the ids of the words it has met.
 
-    Most words of a corpus are repeats, so this is several times faster than encoding whole texts.
+    Most words of a corpus are repeats, and a new one of simple letters can go straight to the
+    tokenizer's model. Together that is several times faster than encoding whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary, end_id: int):
@@ -72,7 +79,10 @@ class Encoder(dict):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = vocabulary.by_word
-        self._end = struct.pack("<I", end_id)
+        self._end = _packed([end_id])
+        self._split_word = self._tokenizer.model.tokenize
+        letters = re.findall(_SIMPLE_LETTER, "".join(map(chr, range(0x500))))
+        self._spelling = {ord(each): self._prepare(each) for each in letters if self._by_word}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text, followed by the end id."""
@@ -83,25 +93,36 @@ class Encoder(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(word) > _LONGEST_REMEMBERED_WORD:
             return self._tokenize(word)
-        if parts := _WORD_AND_STOP.fullmatch(word):
-            ids = self[parts[1]] + self[parts[2]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
+        parts = _SIMPLE_WORD_AND_REST.fullmatch(word.decode(errors="replace"))
+        if parts is None:
             ids = self._tokenize(word)
+        elif parts[2]:
+            ids = self[parts[1].encode()] + self[parts[2].encode()]
+        else:
+            tokens = self._split_word(parts[1].translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
         if len(self) >= _MOST_REMEMBERED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
+    def _prepare(self, letter: str) -> str:
+        normalized = self._tokenizer.normalizer.normalize_str(letter)
+        ((spelled, _),) = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        return spelled
+
     def _tokenize(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return _packed(encoding.ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _by_word(definition: dict) -> bool:
     return (
         (definition.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])[:1] == [_WORD_SPLIT]
+        and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
         and all(_CONTROL_TOKEN.fullmatch(token["content"]) for token in definition["added_tokens"])
     )

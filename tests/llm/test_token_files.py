@@ -79,6 +79,9 @@ def test_encoding_word_by_word_changes_no_id(vocabulary, token_ids):
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == [*token_ids(text), 2]
 
     agrees()
+    alphabets = " ".join(f"{each} x{each}{each}Y{each}," for each in map(chr, range(0x600)))
+    ids = np.frombuffer(encoder.encode(alphabets.encode()), "<u4")
+    assert ids.tolist() == [*token_ids(alphabets), 2]
 
 
 def test_a_vocabulary_that_keeps_white_space_gets_whole_texts(spark):
