@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from keytide.llm.arrays import split_words
+
 # Ids travel between operators as binary values: unsigned little-endian integers of this type.
 ID_TYPE = "<u4"
 ID_BYTES = 4
@@ -86,9 +88,10 @@ class Encoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text, followed by the end id."""
-        if self._by_word:
-            return b"".join(map(self.__getitem__, text.split())) + self._end
-        return self._tokenize(text) + self._end
+        if not self._by_word:
+            return self._tokenize(text) + self._end
+        parts = (b"".join(map(self.__getitem__, words)) for words in split_words(text))
+        return b"".join([*parts, self._end])
 
     def __missing__(self, word: bytes) -> bytes:
         if len(word) > _LONGEST_REMEMBERED_WORD:
