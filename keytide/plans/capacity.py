@@ -20,7 +20,7 @@ HLL_PRECISION = 14
 # Quantile ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# One task merges the frequent-items sketches, so their number must not grow with the input.
+# No task merges more frequent-items sketches than this; more are first merged in groups.
 _MOST_SKETCHES = 4096
 
 
@@ -86,8 +86,15 @@ def hot_keys_approx(
     tracked = max(reportable, math.ceil(3.5 / (error / 2)))
     logs = Logs(spark, data_dir)
     keys = merge_sides({side: logs.raw(side) for side in SIDES}).where("product_key IS NOT NULL")
-    sketch = keys.coalesce(_MOST_SKETCHES).selectExpr(
-        f"approx_top_k(product_key, {reportable}, {tracked}) AS top", "count(*) AS total_records"
+    tasks = keys.rdd.getNumPartitions()
+    group = [F.spark_partition_id() % _MOST_SKETCHES] if tasks > _MOST_SKETCHES else []
+    sketches = keys.groupBy(*group).agg(
+        F.expr(f"approx_top_k_accumulate(product_key, {tracked}) AS sketch"),
+        F.expr("count(*) AS records"),
+    )
+    sketch = sketches.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reportable}) AS top",
+        "sum(records) AS total_records",
     )
     estimates = sketch.selectExpr("inline(top) AS (product_key, approx_records)", "total_records")
     return estimates.where(F.col("approx_records") >= F.col("total_records") * (share - error / 2))

@@ -38,7 +38,9 @@ def query(data_dir, select):
     return rows_of(run_sql(data_dir, f"WITH {LOGS} {select}"))
 
 
-def test_hot_keys(spark, data_dir):
+@pytest.mark.parametrize("most_sketches", [4096, 1])
+def test_hot_keys(spark, monkeypatch, data_dir, most_sketches):
+    monkeypatch.setattr(capacity, "_MOST_SKETCHES", most_sketches)
     keys = query(data_dir, "SELECT product_key FROM logged WHERE product_key IS NOT NULL")
     exact, total = Counter(key for (key,) in keys), len(keys)
     reported = rows_of(capacity.hot_keys_approx(spark, data_dir))
