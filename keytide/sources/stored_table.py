@@ -121,7 +121,9 @@ class StoredTable:
                 self._files.rename(f"{self.path}/{name}", f"{self.path}/{_SUPERSEDED}/{name}")
         self._written &= {self._head.number}
 
-    def start_over(self, rows: DataFrame, batch: BatchId, *, notes: Mapping | None = None) -> None:
+    def start_over(
+        self, rows: DataFrame, batch: BatchId | None = None, *, notes: Mapping | None = None
+    ) -> None:
         """Like ``replace``, once per ``batch``, but earlier commits stay for their readers."""
         self._write(rows, batch, replaces=True, notes=notes)
 

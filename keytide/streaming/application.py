@@ -85,13 +85,13 @@ class Application:
 
         def process(rows: DataFrame, batch: BatchId) -> None:
             nonlocal idle
+            idle = False
             try:
                 with busy:
                     handle(rows, batch)
             except (InvalidRecordError, QueryStopped) as error:
                 own_errors.append(error)
                 raise
-            idle = False
 
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         query = self.start(stream, process, mode, **trigger)

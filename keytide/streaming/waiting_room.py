@@ -77,6 +77,7 @@ class WaitingRoom:
         if not self._progress().has_output:
             self._table.note(asdict(replace(self._progress(), releasing=_NOTHING, has_output=True)))
             self._finish_release()
+        self._clear_if_empty()
 
     def admit(self, records: DataFrame, batch: BatchId) -> None:
         """Store a micro-batch and, when following, release what every feed has passed."""
@@ -124,6 +125,14 @@ class WaitingRoom:
             self._table.discard_own_commits()
         return [feed for feed, _, _ in spans]
 
+    def _clear_if_empty(self) -> None:
+        """Free the released records now, since a later run may not remove what this one wrote."""
+        progress = self._progress()
+        if progress.waiting is None and self._handled == self._table.head().number:
+            notes = asdict(replace(progress, releasing=None))
+            self._table.start_over(self._table.read().limit(0), notes=notes)
+            self._table.discard_own_commits()
+
     def _release_if_idle(self) -> None:
         if time.monotonic() - self._busy_until >= self._app.patience:
             self._release(before=None)

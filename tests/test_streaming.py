@@ -186,6 +186,7 @@ def test_a_batch_whose_cache_is_lost_is_recomputed_to_the_same(spark, monkeypatc
 def test_a_restart_adds_nothing_and_a_new_id_starts_afresh(spark, awkward_dir, app):
     once = changelogs.atp_updates_stream(spark, awkward_dir, app).count()
     assert changelogs.atp_updates_stream(spark, awkward_dir, app).count() == once
+    assert spark.read.parquet(f"{app.home(spark)}/waiting/commit-*").isEmpty()
 
     successor = Application("successor", app.output, app.checkpoints)
     both = changelogs.atp_updates_stream(spark, awkward_dir, successor)
