@@ -43,6 +43,9 @@ _GRAMS_AT_ONCE = 1 << 17
 _ITERATIONS = 12
 _LETTER = r"\p{L}"
 
+# The share of any language's n-grams that are names, keys and typing errors, however much is known.
+_NOISE = 0.03
+
 # Lower-cases ASCII letters, blanks all other ASCII and leaves the bytes of other characters.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
 _MARGIN = b" " * (_GRAM - 1)
@@ -171,6 +174,7 @@ def _log_ratios(counts: np.ndarray) -> np.ndarray:
     counts[:, 0] = 0
     kinds = np.count_nonzero(counts, axis=1, keepdims=True) + 1
     ratios = (counts * _BUCKETS + kinds) / (counts.sum(axis=1, keepdims=True) + kinds)
+    ratios = (1 - _NOISE) * ratios + _NOISE
     ratios[:, 0] = 1
     # Each byte is part of several n-grams, but is evidence only once.
     return (np.log(ratios) / _GRAM).astype(np.float32)

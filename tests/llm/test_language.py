@@ -77,6 +77,12 @@ def test_the_filter_keeps_known_and_mixed_texts_only(spark, model):
     assert_rows(keep_known_languages(docs, model), rows_of(documents(spark, kept)))
 
 
+def test_a_typing_error_does_not_cost_a_short_text_its_language(spark):
+    rows = [(1, f"{sentence('aa', 400)} " * 3000, "aa"), (2, "kalo miqxwnu ta", None)]
+    docs = documents(spark, rows, ", lang string")
+    assert keep_known_languages(docs.where("doc_id = 2"), train_languages(docs)).count() == 1
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")], ", lang string")
     assert_rows(identify_languages(docs, train_languages(docs)).select("lang_pred"), [("yy",)] * 2)
