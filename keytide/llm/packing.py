@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytide.llm.arrays import text_slices
-from keytide.llm.documents import identified_texts
+from keytide.llm.documents import broadcast_if_small, identified_texts
 from keytide.llm.tokenizing import ID_BYTES, Encoder, Vocabulary
+from keytide.scratch import checkpointed
+from keytide.session import session_settings
+
+# Leaves a task's memory to the tokenizer; by default it is handed 64 MB of text at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _PIECE = pa.schema(
     {
@@ -71,20 +76,19 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, most_pieces: int, capacity: Capacity = Capacity(), *, pool_size: int = 8192
+    pieces: DataFrame, count: int, capacity: Capacity = Capacity(), *, pool_size: int = 8192
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
-    Pieces are dealt by hash into pools that are packed independently: so many that each gets about
-    ``pool_size`` if there are ``most_pieces``. Each pool has the same mix of lengths as the corpus,
-    so this costs about one sequence per pool.
+    The ``count`` pieces are dealt by hash into pools of about ``pool_size``, which are packed
+    independently. Each has the corpus's mix of lengths, so this costs about a sequence per pool.
 
     Other columns are carried along, except ones named like the two results. Equal lengths are
     placed in order of id. A piece whose attention alone is over the capacity gets a sequence of
     its own; a length that is null, not positive or over the capacity is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pools = max(1, -(-most_pieces // pool_size))
+    pools = max(1, -(-count // pool_size))
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -101,14 +105,17 @@ def pack_pieces(
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, *, end_id: int, capacity: Capacity = Capacity()
 ) -> DataFrame:
-    """``cut_pieces`` and ``pack_pieces`` in one pass, with the ids shuffled once and never stored.
+    """The rows of ``cut_pieces`` with their places from ``pack_pieces``.
 
-    A token has at least one byte, so the sizes of the texts bound the number of pieces.
+    Only the lengths go to the pools. The ids wait in a checkpoint and are joined to their places.
     """
-    bound = F.expr(f"coalesce(sum(octet_length(text) DIV {capacity.tokens} + 1), 0)")
-    (most_pieces,) = identified_texts(docs).agg(bound).first()
-    pieces = cut_pieces(docs, vocabulary, end_id=end_id, length=capacity.tokens)
-    return pack_pieces(pieces, most_pieces, capacity)
+    cut = cut_pieces(docs, vocabulary, end_id=end_id, length=capacity.tokens)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        pieces = checkpointed(cut.withColumn("row", F.monotonically_increasing_id()))
+    lengths = checkpointed(pieces.select("row", "doc_id", "piece", "length"))
+    count = lengths.count()
+    places = checkpointed(pack_pieces(lengths, count, capacity).drop("doc_id", "piece", "length"))
+    return pieces.join(broadcast_if_small(places, 3 * count), "row").drop("row")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
