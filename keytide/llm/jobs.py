@@ -1,6 +1,6 @@
-"""Each operator on the whole ``documents`` table of a data folder, with its usual settings.
+"""Each operator on a whole table of a data folder, with its usual settings.
 
-The results are audit tables: per document what was found, with digests in place of texts and ids,
+Most results are audit tables: per document what was found, with digests in place of texts and ids,
 so that two runs or two versions of a corpus can be compared cheaply.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.llm.chat_template import audit_conversations, format_conversations
 from keytide.llm.contamination import find_contamination
 from keytide.llm.documents import ascii_lower, identified_texts, read_documents
 from keytide.llm.exact_copies import mark_copies
@@ -17,15 +18,20 @@ from keytide.llm.licenses import scan_licenses
 from keytide.llm.packing import cut_pieces, pack_pieces
 from keytide.llm.personal_data import find_personal_data
 from keytide.llm.repeats import remove_repeats
+from keytide.llm.reply_trees import threaded_paths
 from keytide.llm.simhash import fingerprints, group_fingerprints
 from keytide.llm.token_files import read_token_files, write_token_files
 from keytide.llm.tokenizing import Vocabulary, default_vocabulary
 from keytide.scratch import Scratch, checkpointed, input_bytes, new_folder
+from keytide.session import session_settings
 from keytide.sources.tables import table_path
 
 _STORED_BYTES_PER_SHARD = 32 << 20
 _COUNTED_KINDS = ("email", "ip", "card", "phone")
 
+# Lets a join on conversation and message leave the texts where their conversation already is.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, to decide whether it may be used."""
@@ -133,6 +139,26 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fillna({"contaminated": False, "n_items": 0, "containment": 0.0, "items": ""})
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversations`` as training texts, with a loss mask over what the assistant says."""
+    turns = spark.read.parquet(table_path(data_dir, "conversations"))
+    with Scratch(spark) as scratch:
+        return _gathered_once(format_conversations(threaded_paths(turns, scratch)))
+
+
+def audit_chat_formatting(turns: DataFrame) -> DataFrame:
+    """Format the conversations in ``turns`` and report what is read back from each."""
+    with Scratch(turns.sparkSession) as scratch:
+        formatted = format_conversations(threaded_paths(turns, scratch))
+        return _gathered_once(audit_conversations(formatted))
+
+
+def _gathered_once(conversations: DataFrame) -> DataFrame:
+    """Compute ``conversations`` now; threading, joining and formatting share a shuffle of texts."""
+    with session_settings(conversations.sparkSession, _JOIN_IN_PLACE):
+        return checkpointed(conversations)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts of the four commonest kinds."""
 

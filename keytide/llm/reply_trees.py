@@ -43,12 +43,31 @@ def best_paths(messages: DataFrame, scratch: Scratch, *, branches: int = 1) -> D
     whose parents lead into a circle, is on no path. Of rows with the same ids, the one with the
     highest score counts.
     """
-    fields = F.struct(F.col("score").cast("double").alias("score"), "parent_id", "role", "text")
+    return _with_contents(_rank_paths(messages, scratch, branches), messages)
+
+
+def threaded_paths(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``best_paths`` of ``thread_turns``.
+
+    Texts decide which of two equal turns comes first but not the shape of the thread, so the
+    paths are found without reading them.
+    """
+    outline = thread_turns(turns.withColumns({"role": F.lit(""), "text": F.lit("")}))
+    return _with_contents(_rank_paths(outline, scratch, 1), thread_turns(turns))
+
+
+def _distinct_messages(messages: DataFrame, *contents: str) -> DataFrame:
+    """One row per message. The ``contents`` only break ties, so they never change the tree."""
+    fields = F.struct(F.col("score").cast("double").alias("score"), "parent_id", *contents)
     distinct = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.max(fields).alias("row"))
-    messages = scratch.keep(distinct.select(*_MESSAGE, "row.*"))
+    return distinct.select(*_MESSAGE, "row.*")
+
 
-    parents = messages.selectExpr("conv_id", "message_id AS parent_id", "true AS has_parent")
-    nodes = messages.drop("role", "text").join(parents, ["conv_id", "parent_id"], "left")
+def _rank_paths(messages: DataFrame, scratch: Scratch, branches: int) -> DataFrame:
+    """The rows of ``best_paths`` without ``role`` and ``text``."""
+    links = _distinct_messages(messages)
+    parents = links.selectExpr("conv_id", "message_id AS parent_id", "true AS has_parent")
+    nodes = links.join(parents, ["conv_id", "parent_id"], "left")
     nodes = scratch.keep(nodes.fillna({"has_parent": False}))
     steps = _climb_from_leaves(nodes, scratch)
 
@@ -60,11 +79,17 @@ def best_paths(messages: DataFrame, scratch: Scratch, *, branches: int = 1) -> D
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("turns"), "leaf_id")
     ranked = paths.where("NOT endless").withColumn("branch", F.row_number().over(best_first))
     chosen = steps.join(ranked.where(F.col("branch") <= branches), _PATH)
-    return chosen.join(messages.drop("score"), _MESSAGE).selectExpr(
-        "conv_id", "branch", "score", "turns - 1 - height AS turn", "message_id", "role", "text"
+    return chosen.selectExpr(
+        "conv_id", "branch", "score", "turns - 1 - height AS turn", "message_id"
     )
 
 
+def _with_contents(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    # Texts are never broadcast, however well they were compressed on disk.
+    contents = _distinct_messages(messages, "role", "text").drop("score").hint("merge")
+    return contents.join(paths, _MESSAGE).select(*paths.columns, "role", "text")
+
+
 def _climb_from_leaves(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each leaf with itself and each ancestor, and that message's ``height`` above the leaf.
 

@@ -1,12 +1,15 @@
 """Reply trees and the chat template. All messages here are made up for the tests."""
 
 import random
+import re
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
+from keytide.llm import jobs
 from keytide.llm.chat_template import format_conversations, masked_texts, parse_turns
-from keytide.llm.reply_trees import best_paths, thread_turns
+from keytide.llm.reply_trees import best_paths, thread_turns, threaded_paths
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, assert_built_in
 
@@ -67,10 +70,15 @@ def test_a_long_chain_ends_and_circles_lead_nowhere(spark, scratch):
     assert paths_of(chosen) == {(1, 1): list(range(129)), (2, 1): [5]}
 
 
-def test_every_row_is_a_turn_in_a_defined_order(spark, scratch):
+def paths_of_the_threads(turns, scratch):
+    return best_paths(thread_turns(turns), scratch)
+
+
+@pytest.mark.parametrize("find_paths", [threaded_paths, paths_of_the_threads])
+def test_every_row_is_a_turn_in_a_defined_order(spark, scratch, find_paths):
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "b")]
     rows += [(1, 5, None, "c"), (1, -2, "assistant", None), (None, 0, "user", "nowhere")]
-    turns = best_paths(thread_turns(spark.createDataFrame(rows, TURNS)), scratch)
+    turns = find_paths(spark.createDataFrame(rows, TURNS), scratch)
     in_order = ["assistant\n", "\nc", "user\nb", "user\nb", "user\nlast"]
     expected = "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in in_order)
     assert_rows(format_conversations(turns).select("formatted"), [(expected,)])
@@ -99,5 +107,29 @@ def test_any_text_and_role_come_back_and_only_assistants_are_masked(spark):
             assert row.formatted[span.start : span.end] == by_bytes
 
 
+def test_a_message_stored_twice_has_the_text_of_the_row_that_shapes_the_tree(spark, scratch):
+    rows = [(1, 1, None, 0.0, "question"), (1, 2, 1, 5.0, "better"), (1, 2, None, 1.0, "worse")]
+    stored = spark.createDataFrame(rows, f"{MESSAGES}, text string").withColumn("role", F.lit(""))
+    chosen = best_paths(stored, scratch, branches=2).select("branch", "score", "turn", "text")
+    assert_rows(chosen, [(1, 2.5, 0, "question"), (1, 2.5, 1, "better")])
+
+
+def exchanged_columns(plan):
+    if "Exchange" in plan.nodeName():
+        yield re.findall(r"(\w+)#", plan.output().toString())
+    for place in range(plan.children().size()):
+        yield from exchanged_columns(plan.children().apply(place))
+
+
+def test_transcripts_move_each_text_once(spark, small_dir, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(
+        jobs, "checkpointed", lambda rows: rows._jdf.queryExecution().executedPlan()
+    )
+    exchanges = exchanged_columns(jobs.chat_transcripts(spark, small_dir))
+    assert sum(bool({"text", "block"} & set(columns)) for columns in exchanges) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark, scratch):
     assert format_conversations(best_paths(messages(spark, []), scratch)).collect() == []
