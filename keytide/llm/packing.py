@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from keytide.llm.arrays import text_slices
 from keytide.llm.documents import broadcast_if_small, identified_texts
 from keytide.llm.tokenizing import ID_BYTES, Encoder, Vocabulary
+from keytide.operators.keyed import number_records
 from keytide.scratch import checkpointed
 from keytide.session import session_settings
 
@@ -82,6 +83,7 @@ def pack_pieces(
 
     The ``count`` pieces are dealt by hash into pools of about ``pool_size``, which are packed
     independently. Each has the corpus's mix of lengths, so this costs about a sequence per pool.
+    Pieces that repeat an id go to successive pools, so no id can overfill one.
 
     Other columns are carried along, except ones named like the two results. Equal lengths are
     placed in order of id. A piece whose attention alone is over the capacity gets a sequence of
@@ -90,16 +92,25 @@ def pack_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     pools = max(1, -(-count // pool_size))
 
-    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+    def pack_pool(key: tuple[pa.Scalar, ...], dealt: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        pool = pool.sort_by(order)
+        pool = pa.Table.from_struct_array(dealt["row"]).sort_by(order)
         sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
         pool = pool.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
         return pool.append_column("offset", pa.array(offsets))
 
     placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    by_pool = pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)))
-    return by_pool.applyInArrow(pack_pool, placed)
+    return _deal(pieces, pools).groupBy("pool").applyInArrow(pack_pool, placed)
+
+
+def _deal(pieces: DataFrame, pools: int) -> DataFrame:
+    """Each of the ``pieces`` as struct ``row``, with the number of its ``pool``."""
+    name = ["doc_id", "piece"]
+    rows = pieces.select(*name, "length", F.struct("*").alias("row"))
+    rows = checkpointed(rows.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = number_records(rows, name, ["length", "serial"], "copy")
+    first_pool = F.pmod(F.xxhash64(*name), F.lit(pools))
+    return numbered.select("row", ((first_pool + F.col("copy") - 1) % pools).alias("pool"))
 
 
 def pack_documents(

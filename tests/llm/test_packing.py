@@ -1,7 +1,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -77,6 +77,17 @@ def test_every_capacity_holds_across_pools(spark, scratch, capacity):
         assert len(sequences) <= 1.003 * sum(lengths) / 4096
 
 
+def test_an_id_on_half_of_the_rows_overfills_no_pool(spark, scratch, tiny_stretches):
+    rows = [(number if number % 2 else 7, 0, 1 + number % 3 * 500, "x") for number in range(1999)]
+    rows.append((None, 0, 9, "no id"))
+    pieces = spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint, pool string")
+    placed = scratch.keep(pack_pieces(pieces, len(rows), pool_size=200))
+    assert_rows(placed.drop("sequence_id", "offset"), rows)
+    checked_sequences(placed)
+    pool_sizes = Counter(row.sequence_id % 10 for row in placed.collect())
+    assert max(pool_sizes.values()) < 250
+
+
 def test_the_weights_choose_among_the_sequences_that_fit():
     lengths = np.array([8, 3, 3, 1])
     by_tokens = best_fit(lengths, Capacity(tokens=10, documents=3, weights=(1, 0, 0)))
