@@ -1,4 +1,4 @@
-"""Run a corpus job on the tables in a folder, and store its report as ``<output>/<job>``."""
+"""Run a corpus job on the tables in a folder, and store its result as ``<output>/<job>``."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ JOBS = (
     jobs.near_copies,
     jobs.repeated_passages,
     jobs.contamination_report,
+    jobs.chat_transcripts,
     jobs.packing_plan,
     jobs.token_export,
 )

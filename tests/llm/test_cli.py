@@ -6,3 +6,11 @@ def test_a_job_stores_its_files_and_its_report(spark, small_dir, sample_texts, t
     cli.main(["token_export", "--input", small_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/token_export/commit-*").count() == len(sample_texts)
     assert read_token_files(spark, f"{tmp_path}/tokens").count() == len(sample_texts)
+
+
+def test_transcripts_hold_every_turn(spark, small_dir, tmp_path):
+    cli.main(["chat_transcripts", "--input", small_dir, "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/chat_transcripts/commit-*").collect()
+    turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    assert sum(row.formatted.count("<|im_start|>") for row in stored) == turns.count()
+    assert sum(len(row.loss_mask) for row in stored) == turns.where("role = 'assistant'").count()
