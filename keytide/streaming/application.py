@@ -65,6 +65,10 @@ class Application:
         """The folder for this application's positions and state."""
         return f"{self.checkpoints or shared_folder(spark) + '/keytide/applications'}/{self.id}"
 
+    def is_running(self, spark: SparkSession) -> bool:
+        """Whether the query that ``run`` started in this session still takes input."""
+        return any(query.name == self.id for query in spark.streams.active)
+
     def run(
         self,
         stream: DataFrame,

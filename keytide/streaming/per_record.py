@@ -11,17 +11,20 @@ that is retried sees the same state as before and adds nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytide.operators.aggregates import Aggregates, greatest, latest
+from keytide.operators.aggregates import Aggregate, Aggregates, greatest, latest
 from keytide.operators.fold import STATE, Fold, fold_changelog
-from keytide.operators.keyed import changelog, snapshot
+from keytide.operators.keyed import changelog, running, snapshot
 from keytide.operators.latest_join import LatestJoin
 from keytide.operators.sides import SIDE, SIDE_RANK
+from keytide.operators.stretches import STRETCH, Stretches, find_stretches
 from keytide.scratch import cached
+from keytide.session import session_settings
 from keytide.sources.quarantine import Quarantine
 from keytide.sources.stored_table import BatchId
 from keytide.streaming.application import Application, Handler
@@ -30,6 +33,9 @@ from keytide.streaming.waiting_room import BEHIND, WaitingRoom
 
 _APPLIED = "_applied"
 
+# By default a cached table keeps every shuffle partition, however few rows it has.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 class KeyedState(SavedStates):
     """Per-key state of an application, and the micro-batch handlers that advance it.
@@ -57,14 +63,30 @@ class KeyedState(SavedStates):
     def changelog(
         self, order: Sequence[str], aggregates: Aggregates, emit: Handler, *, before: bool = False
     ) -> Handler:
-        """Pass each batch's changelog to ``emit``."""
-        remembered = {**aggregates, _APPLIED: greatest(F.struct(*order))}
-
-        def advance(records: DataFrame, saved: DataFrame | None, batch: BatchId) -> None:
-            emit(changelog(records, self.keys, order, aggregates, saved, before=before), batch)
-            self.update(snapshot(records, self.keys, remembered, saved), batch)
+        """Pass each batch's changelog to ``emit``.
 
-        return self._handler(order, advance)
+        A batch is reduced once, to a row per key or per stretch of a hot key. The keys to look up,
+        the state that each stretch starts from and the new states all come from those rows.
+        """
+        remembered = {**aggregates, _APPLIED: greatest(F.struct(*order))}
+        merging = {name: Aggregate(F.col(name), each.combine) for name, each in remembered.items()}
+
+        def advance(records: DataFrame, batch: BatchId) -> None:
+            rows, groups = records.drop(BEHIND), self.keys
+            stretches = find_stretches(rows, self.keys, order)
+            if stretches:
+                rows, groups = stretches.label(rows), (*self.keys, STRETCH)
+            with _cached_compactly(snapshot(rows, groups, remembered)) as totals:
+                saved = self.lookup(totals, batch, reduced=True)
+                self._report_late(records, saved, order, batch)
+                starts = self._starts(stretches, aggregates, totals, saved) if stretches else saved
+                states = changelog(
+                    rows, groups, order, aggregates, starts, before=before, stretches=Stretches()
+                )
+                emit(states.drop(STRETCH), batch)
+                self.update(snapshot(totals, self.keys, merging, saved), batch)
+
+        return self._handler(advance)
 
     def join(self, join: LatestJoin, emit: Handler) -> Handler:
         """Take batches of ``join.merge(left, right)`` and pass the join's results to ``emit``."""
@@ -81,30 +103,47 @@ class KeyedState(SavedStates):
         """Pass each batch's records to ``emit`` with the fold's ``state`` after each."""
         ends = {"last": latest(STATE, order, sortable=False), _APPLIED: greatest(F.struct(*order))}
 
-        def advance(records: DataFrame, saved: DataFrame | None, batch: BatchId) -> None:
-            with cached(fold_changelog(records, self.keys, order, value, fold, saved)) as steps:
+        def advance(records: DataFrame, batch: BatchId) -> None:
+            saved = self.lookup(records, batch)
+            self._report_late(records, saved, order, batch)
+            rows = records.drop(BEHIND)
+            with cached(fold_changelog(rows, self.keys, order, value, fold, saved)) as steps:
                 emit(steps, batch)
                 states = snapshot(steps, self.keys, ends, saved)
                 self.update(states.withColumn(STATE, F.col("last.value")).drop("last"), batch)
 
-        return self._handler(order, advance)
+        return self._handler(advance)
 
-    def _handler(
-        self, order: Sequence[str], advance: Callable[[DataFrame, DataFrame | None, BatchId], None]
-    ) -> Handler:
+    def _handler(self, advance: Handler) -> Handler:
         def handle(records: DataFrame, batch: BatchId) -> None:
-            if self.holds(batch):
-                return
-            saved = self.lookup(records, batch)
-            if BEHIND in records.columns and self.sent.head() is not None:
-                self._report_late(records.where(BEHIND), saved, order, batch)
-            advance(records.drop(BEHIND), saved, batch)
+            if not self.holds(batch):
+                advance(records, batch)
 
         return handle
 
+    def _starts(
+        self,
+        stretches: Stretches,
+        aggregates: Aggregates,
+        totals: DataFrame,
+        saved: DataFrame | None,
+    ) -> DataFrame:
+        """The state before each stretch: its key's saved one plus the earlier stretches' totals."""
+        # A saved row has no stretch, so it sorts ahead of its key's totals.
+        known = totals if saved is None else totals.unionByName(saved, allowMissingColumns=True)
+        earlier = running(aggregates, Window.partitionBy(*self.keys).orderBy(STRETCH), up_to=-1)
+        cut = known.where(stretches.is_hot).select(*self.keys, STRETCH, *earlier)
+        if saved is None:
+            return cut
+        uncut = saved.where(~stretches.is_hot).withColumn(STRETCH, F.lit(0))
+        return cut.unionByName(uncut.drop(_APPLIED), allowMissingColumns=True)
+
     def _report_late(
-        self, behind: DataFrame, saved: DataFrame | None, order: Sequence[str], batch: BatchId
+        self, records: DataFrame, saved: DataFrame | None, order: Sequence[str], batch: BatchId
     ) -> None:
+        if BEHIND not in records.columns or self.sent.head() is None:
+            return
+        behind = records.where(BEHIND)
         if behind.isEmpty():
             return
         # A key without state may have been forgotten, and then it cannot be cleared of doubt.
@@ -136,3 +175,12 @@ def run_latest_join(
     with KeyedState(spark, app, join.keys, forget=join.is_empty(), strict=strict) as state:
         room = WaitingRoom(spark, app, join.sides, position, state.join(join, emit))
         room.run(join.merge(left, right))
+
+
+@contextmanager
+def _cached_compactly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, in as many partitions as the size of ``rows`` calls for."""
+    with ExitStack() as block:
+        with session_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+            block.enter_context(cached(rows))
+        yield rows

@@ -54,12 +54,17 @@ class Relay:
             raise QueryStopped(self._query.name)
         self.sent.discard_own_commits()
 
+    def stop(self) -> None:
+        """End the query, if it runs. Rows sent from now on wait for the next ``catch_up``."""
+        if self._query is not None:
+            self._query.stop()
+            self._query = None
+
     def __enter__(self) -> Relay:
         return self
 
     def __exit__(self, kind, error, trace) -> bool:
-        if self._query is not None:
-            self._query.stop()
+        self.stop()
         return isinstance(error, QueryStopped)
 
 

@@ -37,6 +37,7 @@ class SavedStates(Relay):
     ):
         super().__init__(spark, app, name, _keep if forget is None else _keep_or_drop, self._answer)
         self.keys, self.forget = tuple(keys), forget
+        self._app = app
         self._answers = StoredTable(spark, f"{app.home(spark)}/{name}-answers")
         self._asking: BatchId | None = None
 
@@ -44,16 +45,27 @@ class SavedStates(Relay):
         """Whether this batch has made its update."""
         return self.sent.holds(batch)
 
-    def lookup(self, records: DataFrame, batch: BatchId) -> DataFrame | None:
-        """The rows of the keys in ``records`` as earlier batches left them, if there are any."""
+    def lookup(
+        self, records: DataFrame, batch: BatchId, *, reduced: bool = False
+    ) -> DataFrame | None:
+        """The rows of the keys in ``records`` as earlier batches left them, if there are any.
+
+        A key is answered once however often it is asked for, so records that are already
+        ``reduced`` to about one per key are sent without a shuffle.
+        """
         if self.sent.head() is None:
             return None
         self._asking = batch
         asked = F.lit(batch.number).cast("bigint").alias("asked")
-        questions = records.select(F.struct(*self.keys).alias("key"), asked).distinct()
+        questions = records.select(F.struct(*self.keys).alias("key"), asked)
+        questions = questions if reduced else questions.distinct()
         shaped = self.sent.read().limit(0).unionByName(questions, allowMissingColumns=True)
         self.send(shaped, BatchId(f"{batch.application}:lookup", batch.number))
         self.catch_up()
+        if not self._app.is_running(self.sent.spark):
+            # No batch follows. The next run applies this one's update together with its own
+            # lookup; a query left running would start on the update, be cut off and repeat it.
+            self.stop()
         return self._answers.read() if self._answers.holds(batch) else None
 
     def update(self, states: DataFrame, batch: BatchId) -> None:

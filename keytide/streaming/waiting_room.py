@@ -151,11 +151,13 @@ class WaitingRoom:
                 has_output=True,
             )
             self._table.note(asdict(after))
-            self._finish_release()
+            self._finish_release(in_order=progress.released is None or first > progress.released)
 
-    def _finish_release(self) -> None:
+    def _finish_release(self, in_order: bool = False) -> None:
         head, span = self._table.head(), self._progress().releasing
         if span is not None and head.number != self._handled:
             batch = BatchId(self._app.signature(self._table.spark), head.number)
-            self._handle(self._rows(span).drop(_POSITION), batch)
+            rows = self._rows(span).drop(_POSITION)
+            # With a constant in the column, looking for records that are behind reads nothing.
+            self._handle(rows.withColumn(BEHIND, F.lit(False)) if in_order else rows, batch)
             self._handled = head.number
