@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.operators.keyed import number_records
-from keytide.operators.stretches import find_stretches
+from keytide.operators.stretches import Stretches, find_stretches
 from keytide.schemas import TOPIC_COLUMNS, TOPIC_SCHEMA
 from keytide.sources.codec import Codec, codec_of, decode, encode
 from keytide.sources.stored_table import BatchId, StoredTable
@@ -62,7 +63,11 @@ class TopicFolder:
 
     def read_numbered(self, position: str) -> DataFrame:
         """The decoded records, with column ``position`` counting each key's records from 1."""
-        numbered = number_records(self.read(), ["record_key"], ["record_offset"], position)
+        records, keys, order = self.read(), ["record_key"], ["record_offset", "topic_partition"]
+        stretches = find_stretches(records, keys, order)
+        if stretches:
+            stretches = replace(stretches, is_hot=self._may_be_hot(stretches) & stretches.is_hot)
+        numbered = number_records(records, keys, ["record_offset"], position, stretches)
         return decode(numbered, self.codec)
 
     def read_latest(self) -> DataFrame:
@@ -70,6 +75,16 @@ class TopicFolder:
         last_value = F.max_by("record_value", "record_offset").alias("record_value")
         return decode(self.read().groupBy("record_key").agg(last_value), self.codec)
 
+    def _may_be_hot(self, stretches: Stretches) -> Column:
+        """A condition by which Parquet can skip the partitions that hold no hot key.
+
+        A key's records all lie in the partition that its cuts name. Only those without a key can
+        lie anywhere.
+        """
+        named = F.array_distinct(F.concat(*stretches.levels)["topic_partition"])
+        (partitions,) = self._stored.spark.sql("VALUES (0)").select(named).first()
+        return F.col("topic_partition").isin(partitions) | F.isnull("record_key")
+
     def _records(
         self, log: DataFrame, order: Sequence[str], starts: list[int], like: DataFrame | None = None
     ) -> DataFrame:
