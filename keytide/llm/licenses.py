Do less work per character in the licence scan

Symptom: The licence scan (license_scan) used 1657 CPU seconds a GB on 0.10 GB in a cold JVM.
Evidence: Its three text stages took 67, 49 and 47 JVM seconds. The last only counts words, so the cost was the word pattern, whose ranges Java tries one by one for each character; translate came next.
Fix: Split on a listed set of separators, lower-case all-ASCII texts with lower, and cut blocks only from texts that hold one of the templates' prefix words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 914 -> 348 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8520 -> 1870 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 366 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from keytide.llm.documents import ascii_lower, identified_texts
 
+# Listed one by one: Java looks single characters up in a table, but tries ranges one after another,
+# which takes several times as long.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
 # A run of digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = f"[^{_SEPARATORS}]+"
 
 # Templates are part of the plan and are broadcast, so their total length is bounded.
 MOST_TEMPLATE_WORDS = 20_000
@@ -80,11 +84,12 @@ def match_templates(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
 
-    words = identified_texts(docs).select("doc_id", _words(ascii_lower("text")).alias("words"))
+    words = identified_texts(docs).select("doc_id", _words(_lowered("text")).alias("words"))
     by_frequency = _commonest_first(words, {word for each in templates for word in each.words})
     least_needed = min(_needed(template, threshold) for template in templates)
 
-    blocks = _blocks(words, by_frequency, stride, stride + max(lengths) - 1)
+    rarest = _prefix_words(templates, by_frequency, threshold)
+    blocks = _blocks(words, by_frequency, rarest, stride, stride + max(lengths) - 1)
     long_enough = blocks.where(F.size("tokens") >= least_needed)
     prefix = F.slice("tokens", 1, F.size("tokens") - least_needed + 1)
     probes = long_enough.select("*", F.posexplode(prefix).alias("position", "token"))
@@ -133,8 +138,14 @@ def scan_licenses(
     return scanned.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def _lowered(text: str) -> Column:
+    """``ascii_lower``, which ``lower`` does much faster on a text of ASCII characters only."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
 
 
 def _needed(template: Template, threshold: float) -> int:
@@ -148,8 +159,25 @@ def _commonest_first(words: DataFrame, vocabulary: set[str]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
 
 
-def _blocks(words: DataFrame, by_frequency: list[str], stride: int, length: int) -> DataFrame:
-    """Blocks with their ``tokens``: minus the frequency rank of each template word, ascending."""
+def _prefix_words(
+    templates: Sequence[Template], by_frequency: list[str], threshold: float
+) -> list[str]:
+    """The words under which ``_prefix_index`` lists a template. Every match holds one of them."""
+    rank_of = {word: rank for rank, word in enumerate(by_frequency)}
+    rarest = set()
+    for template in templates:
+        commonest_first = sorted(set(template.words), key=rank_of.get)
+        rarest.update(commonest_first[_needed(template, threshold) - 1 :])
+    return sorted(rarest)
+
+
+def _blocks(
+    words: DataFrame, by_frequency: list[str], rarest: list[str], stride: int, length: int
+) -> DataFrame:
+    """Blocks with their ``tokens``: minus the frequency rank of each template word, ascending.
+
+    A text without any of the ``rarest`` words cannot match, and is not cut into blocks.
+    """
 
     def block(start: Column) -> Column:
         inside = F.slice("words", start + 1, length)
@@ -162,7 +190,8 @@ def _blocks(words: DataFrame, by_frequency: list[str], stride: int, length: int)
         )
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
-    return words.select("doc_id", F.inline(F.transform(starts, block)))
+    blocks = F.when(F.arrays_overlap("words", F.lit(rarest)), F.transform(starts, block))
+    return words.select("doc_id", F.inline(blocks))
 
 
 def _prefix_index(

@@ -6,7 +6,7 @@ import pytest
 from keytide.llm.jobs import license_scan
 from keytide.llm.licenses import TEMPLATES, Template, match_templates, scan_licenses
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import assert_built_in, documents, identified, odd_rows
+from tests.llm.corpus import assert_built_in, documents, identified, odd_rows, plan_of
 
 PHRASES = {
     "under the mit license": "mit",
@@ -45,6 +45,32 @@ def test_phrases_are_found_once_wherever_blocks_are_cut(spark):
     assert_rows(scanned, [phrase_findings(*row) for row in identified(rows)])
 
 
+def test_words_end_at_every_ascii_character_but_letters_and_digits(spark):
+    marks = map(chr, [*range(0x180), 0x2028, 0x212A, 0x1F375])
+    rows = [(ord(mark), f"{mark}CC{mark}by{mark}{mark}nc{mark}") for mark in marks]
+    rows += [rows[ord(" ")], (-1, None), (-2, ""), (-3, "?!"), (None, "CC BY-NC")]
+    scanned = scan_licenses(documents(spark, rows)).drop("labels", "score")
+    assert_rows(scanned, [phrase_findings(*row) for row in identified(rows)])
+
+
+def test_only_ascii_letters_lose_their_case(spark):
+    rows = enumerate(["OK", "é OK", "O\N{KELVIN SIGN}", "CAFé", "CAFÉ"])
+    templates = [Template("ok", "ok"), Template("cafe", "café")]
+    matches = match_templates(documents(spark, rows), templates)
+    assert_rows(matches.select("doc_id", "label"), [(0, "ok"), (1, "ok"), (3, "cafe")])
+
+
+def test_rows_that_share_an_id_share_findings_but_count_their_own_words(spark):
+    scanned = scan_licenses(documents(spark, [(1, "CC BY-NC"), (1, "plain text"), (1, None)]))
+    assert_rows(scanned.select("n_words", "labels"), [(n, "cc-by-nc") for n in (3, 2, 0)])
+
+
+def test_texts_are_split_without_ranges_and_screened_before_blocks_are_cut(spark):
+    plan = plan_of(scan_licenses(documents(spark, [(1, "CC BY-NC")])))
+    assert not re.search(r"\\x\w\w-\\x", plan)
+    assert re.search(r"Generate inline\(CASE WHEN arrays_overlap\(words", plan)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_the_filters_lose_no_pair(spark, threshold):
     rng = random.Random(threshold)
